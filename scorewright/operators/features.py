@@ -35,10 +35,17 @@ def entity_of(code: str | Column) -> Column:
     return F.when(c.isin(P.ENTITY_CODES["A"]), "A").when(c.isin(P.ENTITY_CODES["B"]), "B")
 
 
+def _entity_exprs(c: _Cols) -> None:
+    c["Entite"] = entity_of(c["ZCOM_SE_NSOC"])
+
+
 def _cohort_exprs(c: _Cols) -> None:
     act = c[P.ACTIVATION_DATE]
     c["Gen_Demande"] = month_from_yyyymmdd(c[P.APPLICATION_DATE])
     c["Gen_Active"] = F.when(act == P.NEVER_ACTIVE, F.lit(None).cast("date")).otherwise(month_from_yyyymmdd(act))
+
+
+def _horizon_exprs(c: _Cols) -> None:
     c["Horizon_Activ"] = months_apart(c["Gen_Active"], c["Gen_Demande"])
 
 
@@ -48,6 +55,10 @@ def _decision_exprs(c: _Cols) -> None:
     for name, codes in P.DECISION_CODES.items():
         dec = F.when(s.isin(codes), name) if dec is None else dec.when(s.isin(codes), name)
     c["Decision_Finale"] = dec
+
+
+def _decision_flag_exprs(c: _Cols) -> None:
+    dec = c["Decision_Finale"]
     for flag in ("ACP", "SS", "REF"):
         c[flag] = dec.eqNullSafe(flag).cast("int")
     c["Flag_Finance"] = dec.eqNullSafe("ACP").cast("int")
@@ -92,14 +103,29 @@ def _budget_exprs(c: _Cols) -> None:
 
     c["Mrev_Tit"] = active_income("MCLICCSP__1", "MCLIMRESS__1")
     c["Mrev_Cj"] = active_income("MCLICCSP__2", "MCLIMRESS__2")
-    c["Ressource"] = total(c["MCLFMALLOCFAM"], c["MCLFMALLOCLOG"], c["Mrev_Tit"], c["Mrev_Cj"])
     c["Charge"] = total(c["MCLFMFRAISGARD"], c["MCPFMMENSRES1"], c["MCPFMMENSRES2"])
+    c["DMA"] = c["MDCOMDMA"].cast("double") / 100
+    c["Mdecouvert"] = c["MDPRMDECO"].cast("double") / 100
+
+
+def _resources_exprs(c: _Cols) -> None:
+    def total(*vs):
+        out = F.lit(0.0)
+        for v in vs:
+            out = out + F.coalesce(nan_to_null(v), F.lit(0.0))
+        return out
+
+    c["Ressource"] = total(c["MCLFMALLOCFAM"], c["MCLFMALLOCLOG"], c["Mrev_Tit"], c["Mrev_Cj"])
+
+
+def _rav_exprs(c: _Cols) -> None:
     c["RAV"] = c["Ressource"] - c["Charge"]
-    c["Ratio_Ress_RAV"] = signed_ratio(c["Ressource"], c["RAV"])
     c["Tx_Edt"] = signed_ratio(c["Charge"], c["Ressource"])
+
+
+def _ratio_exprs(c: _Cols) -> None:
+    c["Ratio_Ress_RAV"] = signed_ratio(c["Ressource"], c["RAV"])
     c["RAV_Rev"] = signed_ratio(c["RAV"], c["Mrev_Tit"] + c["Mrev_Cj"])
-    c["DMA"] = c["MDCOMDMA"].cast("double") / 100
-    c["Mdecouvert"] = c["MDPRMDECO"].cast("double") / 100
 
 
 def _birth_year(v: Column) -> Column:
@@ -109,7 +135,6 @@ def _birth_year(v: Column) -> Column:
 
 
 def _age_exprs(c: _Cols) -> None:
-    y = F.year(c["Gen_Demande"]).cast("double")
     c["Dnais_Tit"] = _birth_year(c["MCLIDNAIS__1"])
     c["Dnais_Cj"] = _birth_year(c["MCLIDNAIS__2"])
     c["Ancprof_Tit"] = full_year(c["MCLICANCPROF__1"].try_cast("double"), P.YEAR_PIVOT)
@@ -117,6 +142,11 @@ def _age_exprs(c: _Cols) -> None:
     c["Ancbanc_Tit"] = full_year(c["MBQRBOUVCPTE__1"], P.YEAR_PIVOT)
     c["Ancbanc_Cj"] = full_year(c["MBQRBOUVCPTE__2"], P.YEAR_PIVOT)
     c["Anchab"] = full_year(c["MCLFCANCHAB1"], P.YEAR_PIVOT)
+    c["Nb_Enf"] = nan_to_null(c["MCLFBENF"].try_cast("double"))
+
+
+def _seniority_exprs(c: _Cols) -> None:
+    y = F.year(c["Gen_Demande"]).cast("double")
     c["Age_Tit"] = y - c["Dnais_Tit"]
     c["Age_Cj"] = y - c["Dnais_Cj"]
     c["Ancien_Prof_Tit"] = y - c["Ancprof_Tit"]
@@ -124,16 +154,23 @@ def _age_exprs(c: _Cols) -> None:
     c["Ancien_Banc_Tit"] = y - c["Ancbanc_Tit"]
     c["Ancien_Banc_Cj"] = y - c["Ancbanc_Cj"]
     c["Ancien_Habit"] = y - c["Anchab"]
-    c["Nb_Enf"] = nan_to_null(c["MCLFBENF"].try_cast("double"))
 
 
-def _append(df: DataFrame, *steps) -> DataFrame:
-    """One projection appending (or replacing) every column the steps derive."""
-    c = _Cols()
-    for step in steps:
-        step(c)
-    kept = [col(n) for n in df.columns if n not in c]
-    return df.select(*kept, *[e.alias(n) for n, e in c.items()])
+def _append(df: DataFrame, *stages) -> DataFrame:
+    """Append (or replace) the derived columns, one projection per stage.
+
+    Each stage is a step or a tuple of steps; a stage reads the columns of the
+    previous ones by name, so no derived expression is copied into its
+    consumers, and Catalyst keeps the stages apart where merging them would
+    evaluate an expression twice."""
+    for stage in stages:
+        steps = stage if isinstance(stage, tuple) else (stage,)
+        c = _Cols()
+        for step in steps:
+            step(c)
+        kept = [col(n) for n in df.columns if n not in c]
+        df = df.select(*kept, *[e.alias(n) for n, e in c.items()])
+    return df
 
 
 def application_key(df: DataFrame, name: str = "Nodos") -> DataFrame:
@@ -147,12 +184,12 @@ def entity(df: DataFrame) -> DataFrame:
 
 def cohort_months(df: DataFrame) -> DataFrame:
     """Application and activation months (first day), and the months between them."""
-    return _append(df, _cohort_exprs)
+    return _append(df, _cohort_exprs, _horizon_exprs)
 
 
 def decision(df: DataFrame) -> DataFrame:
     """Final decision (ACP financed, SS cancelled, REF refused) and its flags."""
-    return _append(df, _decision_exprs)
+    return _append(df, _decision_exprs, _decision_flag_exprs)
 
 
 def status_flags(df: DataFrame) -> DataFrame:
@@ -182,13 +219,13 @@ def occupation_classes(df: DataFrame) -> DataFrame:
 def budget(df: DataFrame) -> DataFrame:
     """Active incomes, resources, charges, income left after charges (RAV),
     affordability ratios and amounts in currency units."""
-    return _append(df, _budget_exprs)
+    return _append(df, _budget_exprs, _resources_exprs, _rav_exprs, _ratio_exprs)
 
 
 def ages(df: DataFrame) -> DataFrame:
     """Ages, job and bank seniority, years at address and number of children
     (uses the application year of ``TDPRDCREAT``)."""
-    return _append(df, lambda c: (_cohort_exprs(c), _age_exprs(c)))
+    return _append(df, (_cohort_exprs, _age_exprs), _seniority_exprs)
 
 
 def engineer_features(df: DataFrame) -> DataFrame:
@@ -197,5 +234,10 @@ def engineer_features(df: DataFrame) -> DataFrame:
     and status flags, labels, occupation classes, budget and ratios, ages and
     seniorities."""
     return _append(
-        df, _key_exprs, lambda c: c.__setitem__("Entite", entity_of(c["ZCOM_SE_NSOC"])), _cohort_exprs,
-        _decision_exprs, _status_exprs, _label_exprs, _occupation_exprs, _budget_exprs, _age_exprs)
+        df,
+        (_key_exprs, _entity_exprs, _cohort_exprs, _decision_exprs, _status_exprs, _label_exprs, _occupation_exprs,
+         _budget_exprs, _age_exprs),
+        (_horizon_exprs, _decision_flag_exprs, _resources_exprs, _seniority_exprs),
+        _rav_exprs,
+        _ratio_exprs,
+    )

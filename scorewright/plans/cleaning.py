@@ -50,8 +50,25 @@ def preprocessor(spark: SparkSession, data_dir: str) -> C.PreprocessorModel:
 
 
 def encoded(spark: SparkSession, data_dir: str, window: str = "model") -> DataFrame:
-    """Encoded rows of a window: stored preprocessing applied to its eligible rows."""
-    return preprocessor(spark, data_dir).transform(model_rows(spark, data_dir, window))
+    """Encoded rows of a window: stored preprocessing applied to its eligible
+    rows; key, label, dates, numeric modelling columns and dummies only."""
+    return spark.read.parquet(_memo(spark, data_dir, f"encoded_{window}", lambda: _write_encoded(
+        spark, data_dir, window)))
+
+
+def _write_encoded(spark: SparkSession, data_dir: str, window: str) -> str:
+    """Write the encoded window once per session to the shared folder: the
+    model jobs read it many times, and the written table cuts a long lineage
+    (features, cleaning, encoding) that would otherwise be re-planned and
+    recomputed by every fit and scoring pass."""
+    pre = preprocessor(spark, data_dir)
+    rows = model_rows(spark, data_dir, window).select(
+        *P.KEY, "BP", *P.MODEL_DATES, *P.MODEL_NUMERIC, *P.CATEGORICAL)
+    out = pre.transform(rows).select(*P.KEY, "BP", *P.MODEL_DATES, *P.MODEL_NUMERIC,
+                                     *[col(d) for _, _, d in pre.state.dummies()])
+    path = output_path(spark, data_dir, f"encoded_{window}")
+    write_table(out, path)
+    return path
 
 
 # ---------------------------------------------------------------- registered jobs

@@ -59,6 +59,7 @@ BIRTH_YEAR_RANGE = (1678, 2262)
 # Arrears history: first month on book at which stage j / litigation was reached.
 HMIN_STAGE = "HMIN_R{}_min"
 HMIN_CTX = "HMIN_CTX_min"
+HMIN_COLUMNS = [f"HMIN_R{j}_min" for j in range(1, 7)] + ["HMIN_CTX_min"]
 MONTHS_OBSERVED = "NB_MOIS_OBS"
 LABEL_STAGE = 3
 LABEL_HORIZON = 12
