@@ -52,17 +52,19 @@ def shared_dir(spark: SparkSession) -> str:
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
+    app_id = spark.sparkContext.applicationId
+    if app_id in _LOCAL_DIRS:
+        return _LOCAL_DIRS[app_id]
     ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
-        return ctx_dir.rstrip("/")
+        _LOCAL_DIRS[app_id] = ctx_dir.rstrip("/")
+        return _LOCAL_DIRS[app_id]
     if not _is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
-    app_id = spark.sparkContext.applicationId
-    if app_id not in _LOCAL_DIRS:
-        _LOCAL_DIRS[app_id] = tempfile.mkdtemp(prefix="scorewright-")
-        spark.sparkContext.setCheckpointDir(os.path.join(_LOCAL_DIRS[app_id], "checkpoints"))
+    _LOCAL_DIRS[app_id] = tempfile.mkdtemp(prefix="scorewright-")
+    spark.sparkContext.setCheckpointDir(os.path.join(_LOCAL_DIRS[app_id], "checkpoints"))
     return _LOCAL_DIRS[app_id]
 
 

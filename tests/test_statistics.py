@@ -109,3 +109,39 @@ def test_threshold_report_edge(spark):
     r = E.threshold_report(df, "s", "y", [0.5]).first()
     assert (r["tp"], r["tn"], r["fp"], r["fn"]) == (1, 1, 0, 0)
     assert F is not None
+
+
+def test_shapley_values_add_up_and_match_brute_force():
+    import itertools
+
+    import numpy as np
+
+    from scorewright.operators.shap import margins, shapley_matrix
+
+    # Two small made-up trees over three features (weighted log-odds leaves).
+    inf = float("inf")
+    leaves = [
+        (1.0, [0], [-inf], [0.5]), (-1.0, [0, 1], [0.5, -inf], [inf, 2.0]), (2.0, [0, 1], [0.5, 2.0], [inf, inf]),
+        (0.3, [2], [-inf], [1.0]), (-0.7, [2], [1.0], [inf]),
+    ]
+    rng = np.random.default_rng(0)
+    x = rng.uniform(0, 3, size=(4, 3))
+    z = rng.uniform(0, 3, size=(5, 3))
+    phi = shapley_matrix(x, z, leaves)
+    assert np.allclose(phi.sum(axis=1), margins(x, leaves) - margins(z, leaves).mean())
+
+    def value(row, bg, coalition):
+        mixed = np.array([row[i] if i in coalition else bg[i] for i in range(3)])[None, :]
+        return margins(mixed, leaves)[0]
+
+    from math import factorial
+    for r in range(len(x)):
+        for i in range(3):
+            total = 0.0
+            for b in z:
+                others = [j for j in range(3) if j != i]
+                for k in range(3):
+                    for s in itertools.combinations(others, k):
+                        w = factorial(len(s)) * factorial(3 - len(s) - 1) / factorial(3)
+                        total += w * (value(x[r], b, set(s) | {i}) - value(x[r], b, set(s)))
+            assert abs(phi[r, i] - total / len(z)) < 1e-9
