@@ -38,7 +38,7 @@ def score_counts(df: DataFrame, score: str, label: str, by: Sequence[str] = ())
 
 def ranked_counts(counts: DataFrame, by: Sequence[str] = (), buckets: int = SCORE_BUCKETS) -> DataFrame:
     """Add, per distinct score, the positives and negatives strictly below it
-    (``pos_below``, ``neg_below``) and the group totals (``P``, ``N``)."""
+    (``pos_below``, ``neg_below``) and the group totals (``pos_total``, ``neg_total``)."""
     by = list(by)
     c = counts.withColumn("_bk", _bucket(F.col("score"), buckets))
     per_bucket = c.groupBy(*by, "_bk").agg(F.sum("pos").alias("bp"), F.sum("neg").alias("bn"))
@@ -47,7 +47,7 @@ def ranked_counts(counts: DataFrame, by: Sequence[str] = (), buckets: int = SCOR
     offsets = per_bucket.select(
         *by, "_bk",
         F.coalesce(F.sum("bp").over(prev), F.lit(0)).alias("op"), F.coalesce(F.sum("bn").over(prev), F.lit(0)).alias("on"),
-        F.sum("bp").over(whole).alias("P_tot"), F.sum("bn").over(whole).alias("N_tot"))
+        F.sum("bp").over(whole).alias("_pos_total"), F.sum("bn").over(whole).alias("_neg_total"))
     inner = Window.partitionBy(*by, "_bk").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     c = c.withColumns({"ip": F.coalesce(F.sum("pos").over(inner), F.lit(0)),
                        "in_": F.coalesce(F.sum("neg").over(inner), F.lit(0))})
@@ -55,7 +55,7 @@ def ranked_counts(counts: DataFrame, by: Sequence[str] = (), buckets: int = SCOR
     c = c.join(F.broadcast(offsets), [*by, "_bk"])
     return c.select(*by, "score", "pos", "neg",
                     (F.col("op") + F.col("ip")).alias("pos_below"), (F.col("on") + F.col("in_")).alias("neg_below"),
-                    F.col("P_tot").alias("P"), F.col("N_tot").alias("N"))
+                    F.col("_pos_total").alias("pos_total"), F.col("_neg_total").alias("neg_total"))
 
 
 def auc_table(df: DataFrame, score: str, label: str, by: Sequence[str] = (), buckets: int = SCORE_BUCKETS) -> DataFrame:
@@ -63,7 +63,7 @@ def auc_table(df: DataFrame, score: str, label: str, by: Sequence[str] = (), buc
     positive scores higher, ties counting one half; NULL with one class."""
     r = ranked_counts(score_counts(df, score, label, by), by, buckets)
     agg = r.groupBy(*by).agg(
-        F.first("P").alias("n_pos"), F.first("N").alias("n_neg"),
+        F.first("pos_total").alias("n_pos"), F.first("neg_total").alias("n_neg"),
         F.sum(F.col("pos").cast("double") * F.col("neg_below") + 0.5 * F.col("pos") * F.col("neg")).alias("_w"))
     auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_w") / (F.col("n_pos") * F.col("n_neg")))
     return agg.select(*by, F.col("n_pos").cast("bigint"), F.col("n_neg").cast("bigint"), auc.alias("auc"),
@@ -81,8 +81,8 @@ def approx_auc_table(df: DataFrame, score: str, label: str, by: Sequence[str] =
     below = Window.partitionBy(*by).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*by)
     h = h.withColumns({"nb": F.coalesce(F.sum("neg").over(below), F.lit(0)),
-                       "P": F.sum("pos").over(whole), "N": F.sum("neg").over(whole)})
-    agg = h.groupBy(*by).agg(F.first("P").alias("n_pos"), F.first("N").alias("n_neg"),
+                       "pos_total": F.sum("pos").over(whole), "neg_total": F.sum("neg").over(whole)})
+    agg = h.groupBy(*by).agg(F.first("pos_total").alias("n_pos"), F.first("neg_total").alias("n_neg"),
                              F.sum(F.col("pos").cast("double") * F.col("nb") + 0.5 * F.col("pos") * F.col("neg")).alias("_w"))
     auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_w") / (F.col("n_pos") * F.col("n_neg")))
     return agg.select(*by, F.col("n_pos").cast("bigint"), F.col("n_neg").cast("bigint"), auc.alias("auc"),
@@ -93,10 +93,11 @@ def roc_curve(df: DataFrame, score: str, label: str, by: Sequence[str] = (), buc
     """One point per distinct score t: tp / fp = positives / negatives scoring
     at least t, and their rates; every point is kept."""
     r = ranked_counts(score_counts(df, score, label, by), by, buckets)
-    tp = F.col("P") - F.col("pos_below")
-    fp = F.col("N") - F.col("neg_below")
+    tp = F.col("pos_total") - F.col("pos_below")
+    fp = F.col("neg_total") - F.col("neg_below")
     return r.select(*by, F.col("score").alias("threshold"), tp.cast("bigint").alias("tp"), fp.cast("bigint").alias("fp"),
-                    F.when(F.col("P") > 0, tp / F.col("P")).alias("tpr"), F.when(F.col("N") > 0, fp / F.col("N")).alias("fpr"))
+                    F.when(F.col("pos_total") > 0, tp / F.col("pos_total")).alias("tpr"),
+                    F.when(F.col("neg_total") > 0, fp / F.col("neg_total")).alias("fpr"))
 
 
 def threshold_report(df: DataFrame, score: str, label: str, cutoffs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:

@@ -33,16 +33,34 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 def describe(df: DataFrame, columns: Sequence[str] | None = None, method: str = "auto") -> DataFrame:
     """Per numeric column: dtype, n, mean, sample std, min, quartiles, max.
-    NaN counts as null; infinities are values."""
+    NaN counts as null; infinities are values.
+
+    Mean and deviation are taken on values shifted by the column minimum
+    (subtracted in the column's own type), so large integer codes such as
+    16-digit keys keep their precision; the shift comes from one cheap
+    aggregate pass."""
     columns = list(columns or numeric_columns(df))
     spark = df.sparkSession
-    long = long_values(df, columns)
+    fields = {f.name: f.dataType for f in df.schema.fields}
+
+    def clean(c):
+        return nan_to_null(col(c)) if isinstance(fields[c], _FLOATING) else col(c)
+
+    mins = df.agg(*[F.min(clean(c)).alias(f"m{i}") for i, c in enumerate(columns)]).first()
+    shifted = []
+    for i, c in enumerate(columns):
+        m = mins[f"m{i}"]
+        finite = m is not None and not (isinstance(m, float) and m in (float("inf"), float("-inf")))
+        shift = m if finite else 0
+        shifted.append(F.struct(F.lit(c).alias("column"), (clean(c) - F.lit(shift)).cast("double").alias("d"),
+                                F.lit(shift).cast("double").alias("s")))
+    long = df.select(F.inline(F.array(*shifted))).where(F.col("d").isNotNull())
     stats = long.groupBy("column").agg(
-        F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"), F.max("value").alias("max"))
+        F.count("d").alias("n"), (F.first("s") + F.avg("d")).alias("mean"), F.stddev_samp("d").alias("std"))
+    ends = long_values(df, columns).groupBy("column").agg(F.min("value").alias("min"), F.max("value").alias("max"))
     qs = quantile_table(df, columns, [0.25, 0.5, 0.75], method=method)
-    types = spark.createDataFrame([(c, _dtype(df.schema[c].dataType)) for c in columns], "column string, dtype string")
-    out = types.join(stats, "column", "left").join(qs.drop("n"), "column", "left")
+    types = spark.createDataFrame([(c, _dtype(fields[c])) for c in columns], "column string, dtype string")
+    out = types.join(stats, "column", "left").join(ends, "column", "left").join(qs.drop("n"), "column", "left")
     return out.select(
         "column", "dtype", F.coalesce("n", F.lit(0)).alias("n"), "mean",
         F.when(F.col("n") >= 2, F.col("std")).alias("std"), "min",

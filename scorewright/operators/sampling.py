@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from scorewright import presets as P
 from scorewright.functions.expr import col, seeded_hash
 
-RANK_BUCKET_BITS = 12
+RANK_BUCKET_BITS = 16
 
 
 def hash_rank(df: DataFrame, by: Sequence[str], h: str, bits: int = RANK_BUCKET_BITS) -> DataFrame:

@@ -72,11 +72,51 @@ UNION ALL
 SELECT kind, month, 'ALL', count(*) FROM long GROUP BY kind, month
 """
 
-MISSING_REPORT_TEMPLATE = "see missing_report_sql"
-
 ORACLES = {
     "exclusion_waterfall": EXCLUSION_WATERFALL,
     "value_counts": VALUE_COUNTS,
     "decision_mix": DECISION_MIX,
     "cohort_volumes": COHORT_VOLUMES,
 }
+
+
+def missing_report_sql(columns: list[tuple[str, bool]]) -> str:
+    """Missing counts of every (column, is_floating) pair; NaN counts as
+    missing in floating columns."""
+    parts = []
+    for name, fp in columns:
+        cond = f'"{name}" IS NULL' + (f' OR isnan("{name}")' if fp else "")
+        parts.append(f"SELECT '{name}' AS column, count(*) FILTER (WHERE {cond}) AS n_null, count(*) AS n FROM applications")
+    body = "\nUNION ALL\n".join(parts)
+    return (f"WITH m AS ({body})\n"
+            'SELECT "column", n_null, round_even(100.0 * n_null / n, 2) AS pct_null, n_null = 0 AS complete FROM m')
+
+
+def describe_sql(columns: list[tuple[str, str]]) -> str:
+    """Summary statistics of every (numeric column, dtype) pair; NaN is null.
+    Mean and deviation are computed on values shifted by the column minimum
+    in the column's own type, which keeps 16-digit integer keys exact."""
+    parts = []
+    for name, dtype in columns:
+        raw = f'CASE WHEN isnan("{name}") THEN NULL ELSE "{name}" END' if dtype == "double" else f'"{name}"'
+        parts.append(
+            f"SELECT '{name}' AS column, '{dtype}' AS dtype, count(x) AS n, "
+            f"any_value(s) + avg(CAST(x - s AS DOUBLE)) AS mean, stddev_samp(CAST(x - s AS DOUBLE)) AS std, "
+            f"CAST(min(x) AS DOUBLE) AS min, quantile_cont(CAST(x AS DOUBLE), 0.25) AS q25, "
+            f"quantile_cont(CAST(x AS DOUBLE), 0.5) AS median, quantile_cont(CAST(x AS DOUBLE), 0.75) AS q75, "
+            f"CAST(max(x) AS DOUBLE) AS max "
+            f"FROM (SELECT {raw} AS x, min({raw}) OVER () AS s FROM applications) WHERE x IS NOT NULL")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _application_columns() -> list[tuple[str, str]]:
+    from scorewright.sources.tables import APPLICATIONS
+    names = {"LongType": "bigint", "IntegerType": "int", "DoubleType": "double", "StringType": "string"}
+    return [(f.name, names[type(f.dataType).__name__]) for f in APPLICATIONS.fields]
+
+
+MISSING_REPORT = missing_report_sql([(n, t == "double") for n, t in _application_columns()])
+DESCRIBE = describe_sql([(n, t) for n, t in _application_columns() if t in ("bigint", "int", "double")])
+
+ORACLES["missing_report"] = MISSING_REPORT
+ORACLES["describe"] = DESCRIBE

@@ -1,5 +1,7 @@
 """Named jobs on the smallest data folder: schemas, laws and DuckDB oracles."""
 
+import math
+
 import duckdb
 import pytest
 
@@ -14,20 +16,27 @@ def _duck(small_dir):
     return con
 
 
-def _norm(rows):
-    out = []
-    for r in rows:
-        out.append(tuple(round(v, 6) if isinstance(v, float) else v for v in r))
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))
+    if isinstance(a, float) or isinstance(b, float):
+        return a is not None and b is not None and math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def _key(row):
+    return tuple((x is None, x if not isinstance(x, float) else 0.0) for x in row if not isinstance(x, float))
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_oracle(spark, small_dir, name):
     job = {**vars(profiling), **vars(cohorts), **vars(monitoring), **vars(scorecards), **vars(cleaning)}[name]
-    got = job(spark, small_dir)
-    con = _duck(small_dir)
-    want = con.execute(ORACLES[name]).fetchall()
-    assert _norm([tuple(r) for r in got.collect()]) == _norm(want)
+    got = sorted([tuple(r) for r in job(spark, small_dir).collect()], key=lambda r: str(_key(r)))
+    want = sorted([tuple(r) for r in _duck(small_dir).execute(ORACLES[name]).fetchall()], key=lambda r: str(_key(r)))
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert len(g) == len(w)
+        assert all(_same(a, b) for a, b in zip(g, w)), (g, w)
 
 
 def test_waterfall_chains(spark, small_dir):
