@@ -49,7 +49,10 @@ def _builtin(long: DataFrame, probs: Sequence[float], keys: list[str]) -> DataFr
 
 def _distributed(long: DataFrame, probs: Sequence[float], keys: list[str], partitions: int | None) -> DataFrame:
     spark = long.sparkSession
-    counts = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt"))
+    from scorewright.session import materialize
+
+    # Value counts feed the ranks, the partition offsets and the targets.
+    counts = materialize(long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt")))
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = counts.repartitionByRange(n_parts, *keys, "value").withColumn("pid", F.spark_partition_id())
     w_local = Window.partitionBy("pid", *keys).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)

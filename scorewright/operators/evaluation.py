@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from scorewright import presets as P
 from scorewright.functions.expr import col, finite_or_null, nan_to_null
 from scorewright.functions.quantiles import quantile_table
+from scorewright.session import materialize
 
 SCORE_BUCKETS = 1024
 
@@ -40,7 +41,9 @@ def ranked_counts(counts: DataFrame, by: Sequence[str] = (), buckets: int = SCOR
     """Add, per distinct score, the positives and negatives strictly below it
     (``pos_below``, ``neg_below``) and the group totals (``pos_total``, ``neg_total``)."""
     by = list(by)
-    c = counts.withColumn("_bk", _bucket(F.col("score"), buckets))
+    # The distinct-score counts feed both the bucket offsets and the ranks:
+    # materialise them so the scored rows are read once.
+    c = materialize(counts).withColumn("_bk", _bucket(F.col("score"), buckets))
     per_bucket = c.groupBy(*by, "_bk").agg(F.sum("pos").alias("bp"), F.sum("neg").alias("bn"))
     prev = Window.partitionBy(*by).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*by)

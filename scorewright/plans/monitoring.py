@@ -79,10 +79,11 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         col("channel").isin("online", "shadow") & col("score").isNotNull())
     early, late = _early_late(log)
     psi = E.psi_table(early, late, "score", by=["model_version"]).select("model_version", "psi")
-    base = g.where(col("model_version") == BASELINE_VERSION).select(F.col("gini").alias("base"))
-    out = g.join(psi, "model_version", "left").join(F.broadcast(base), how="left")
-    gain = F.when(F.col("base").isNotNull() & (F.col("base") != 0),
-                  100.0 * (F.col("gini") - F.col("base")) / F.abs(F.col("base")))
+    # The baseline's Gini is one number: read it once and apply it as a literal.
+    base_row = g.where(col("model_version") == BASELINE_VERSION).select("gini").first()
+    base = F.lit(base_row["gini"] if base_row else None).cast("double")
+    out = g.join(psi, "model_version", "left")
+    gain = F.when(base.isNotNull() & (base != 0), 100.0 * (F.col("gini") - base) / F.abs(base))
     return out.select("model_version", "gini", gain.alias("gain_pct"), "psi").orderBy(
         F.col("gini").desc(), F.col("model_version"))
 

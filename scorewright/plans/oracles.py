@@ -120,3 +120,106 @@ DESCRIBE = describe_sql([(n, t) for n, t in _application_columns() if t in ("big
 
 ORACLES["missing_report"] = MISSING_REPORT
 ORACLES["describe"] = DESCRIBE
+
+REFUSAL_RATE = STATUS_FLAGS_CTE + """
+SELECT Gen_Demande AS month, entity,
+  count(*) FILTER (WHERE Decision_Finale = 'ACP') AS n_acp,
+  count(*) FILTER (WHERE Decision_Finale = 'SS') AS n_ss,
+  count(*) FILTER (WHERE Decision_Finale = 'REF') AS n_ref,
+  count(*) FILTER (WHERE Decision_Finale = 'REF') / count(*) AS refusal_rate
+FROM flags WHERE Gen_Demande IS NOT NULL AND Decision_Finale IS NOT NULL AND entity IS NOT NULL
+GROUP BY Gen_Demande, entity
+"""
+
+ELIGIBLE_CTE = STATUS_FLAGS_CTE + """
+, eligible AS (
+  SELECT *, coalesce(HMIN_R3_min <= 12 OR HMIN_CTX_min <= 12, false) AS bad
+  FROM flags
+  WHERE Flag_Finance = 1 AND Fraudeur IS DISTINCT FROM 1 AND Flag_Actif IS DISTINCT FROM 0 AND Horizon_Activ <= 4
+)
+"""
+
+COHORT_BAD_RATE = ELIGIBLE_CTE + """
+, per AS (
+  SELECT Gen_Demande AS cohort, count(*) AS n, count(*) FILTER (WHERE bad) AS n_bad
+  FROM eligible WHERE Gen_Demande IS NOT NULL GROUP BY Gen_Demande
+), tot AS (
+  SELECT NULL::DATE AS cohort, sum(n) AS n, sum(n_bad) AS n_bad FROM per
+), allrows AS (SELECT * FROM per UNION ALL SELECT * FROM tot)
+SELECT cohort, n, n_bad, n_bad / n AS rate,
+  (SELECT n_bad / n FROM tot) AS overall_rate,
+  (SELECT min(cohort) FROM per) AS span_start, (SELECT max(cohort) FROM per) AS span_end
+FROM allrows
+"""
+
+PERIOD_SUMMARY = ELIGIBLE_CTE + """
+, periods(period, lo, hi) AS (VALUES ('DF1', DATE '2014-05-01', DATE '2015-12-01'),
+                                    ('DF2', DATE '2014-05-01', DATE '2015-04-01'),
+                                    ('DF3', DATE '2015-01-01', DATE '2015-12-01'))
+SELECT p.period, min(e.Gen_Demande) AS span_start, max(e.Gen_Demande) AS span_end, count(e.Gen_Demande) AS n,
+  count(*) FILTER (WHERE e.bad) AS n_bad,
+  CASE WHEN count(e.Gen_Demande) = 0 THEN NULL ELSE count(*) FILTER (WHERE e.bad) / count(e.Gen_Demande) END AS rate
+FROM periods p LEFT JOIN eligible e ON e.Gen_Demande BETWEEN p.lo AND p.hi
+GROUP BY p.period
+"""
+
+ACTIVATION_BY_GENERATION = STATUS_FLAGS_CTE + """
+, c AS (SELECT Gen_Demande AS cohort, Horizon_Activ AS h FROM flags WHERE Gen_Demande IS NOT NULL),
+kept AS (SELECT cohort FROM c GROUP BY cohort HAVING count(h) > 0),
+grid AS (SELECT unnest([0, 3, 6, 9, 12, 15, 18]) AS H)
+SELECT c.cohort, g.H, count(*) AS size, count(*) FILTER (WHERE c.h <= g.H) AS activated,
+  count(*) FILTER (WHERE c.h <= g.H) / count(*) AS rate
+FROM c JOIN kept USING (cohort), grid g
+GROUP BY c.cohort, g.H
+"""
+
+VINTAGE_RISK_TABLE = STATUS_FLAGS_CTE + """
+, crit AS (
+  SELECT Gen_Demande AS cohort, coalesce(NB_MOIS_OBS, 0) AS obs,
+    unnest(['R1', 'R2', 'R3', 'R4', 'R5', 'R6', 'CTX', 'CTX_R1', 'CTX_R2', 'CTX_R3', 'CTX_R4', 'CTX_R5', 'CTX_R6'])
+      AS criterion,
+    unnest([HMIN_R1_min, HMIN_R2_min, HMIN_R3_min, HMIN_R4_min, HMIN_R5_min, HMIN_R6_min, HMIN_CTX_min,
+            least(HMIN_R1_min, HMIN_CTX_min), least(HMIN_R2_min, HMIN_CTX_min), least(HMIN_R3_min, HMIN_CTX_min),
+            least(HMIN_R4_min, HMIN_CTX_min), least(HMIN_R5_min, HMIN_CTX_min), least(HMIN_R6_min, HMIN_CTX_min)])
+      AS m
+  FROM flags WHERE Gen_Demande IS NOT NULL
+), grid AS (SELECT unnest(range(1, 25)) AS horizon)
+SELECT criterion, cohort, CAST(horizon AS INTEGER) AS horizon, count(*) AS total,
+  count(*) FILTER (WHERE obs >= horizon) AS observed,
+  count(*) FILTER (WHERE obs >= horizon AND m <= horizon) AS defaults,
+  count(*) FILTER (WHERE obs >= horizon AND m <= horizon) / count(*) AS rate
+FROM crit, grid
+GROUP BY criterion, cohort, horizon
+"""
+
+AUC_GINI = STATUS_FLAGS_CTE + """
+, labels AS (
+  SELECT TDPRNCONT, TDPRNDT,
+    min(CASE WHEN coalesce((HMIN_R3_min > 0 AND HMIN_R3_min < 13) OR (HMIN_CTX_min > 0 AND HMIN_CTX_min < 13), false)
+             THEN 0 ELSE 1 END) AS good
+  FROM applications GROUP BY TDPRNCONT, TDPRNDT
+), s AS (
+  SELECT l.model_version, l.score, b.good FROM score_log l JOIN labels b USING (TDPRNCONT, TDPRNDT)
+  WHERE l.score IS NOT NULL
+), pairs AS (
+  SELECT p.model_version, sum(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0 END) AS w
+  FROM s p JOIN s n ON p.model_version = n.model_version AND p.good = 1 AND n.good = 0
+  GROUP BY p.model_version
+), cnt AS (
+  SELECT model_version, count(*) FILTER (WHERE good = 1) AS n_good, count(*) FILTER (WHERE good = 0) AS n_bad
+  FROM s GROUP BY model_version
+)
+SELECT c.model_version, c.n_good, c.n_bad,
+  CASE WHEN c.n_good > 0 AND c.n_bad > 0 THEN p.w / (c.n_good * c.n_bad) END AS auc,
+  CASE WHEN c.n_good > 0 AND c.n_bad > 0 THEN 2 * p.w / (c.n_good * c.n_bad) - 1 END AS gini
+FROM cnt c LEFT JOIN pairs p USING (model_version)
+"""
+
+ORACLES.update({
+    "refusal_rate": REFUSAL_RATE,
+    "cohort_bad_rate": COHORT_BAD_RATE,
+    "period_summary": PERIOD_SUMMARY,
+    "activation_by_generation": ACTIVATION_BY_GENERATION,
+    "vintage_risk_table": VINTAGE_RISK_TABLE,
+    "auc_gini": AUC_GINI,
+})

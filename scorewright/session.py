@@ -71,3 +71,14 @@ def shared_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder."""
     return "/".join([shared_dir(spark), "scorewright", *parts])
+
+
+def materialize(df):
+    """Write a DataFrame once to the shared checkpoint folder and return the
+    re-read result (reliable checkpoint: survives executor loss, cuts the
+    lineage). Used for small aggregated tables that several branches of one
+    plan read, so that their expensive input is scanned once."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(work_path(spark, "checkpoints"))
+    return df.checkpoint(eager=True)
