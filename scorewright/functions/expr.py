@@ -66,9 +66,18 @@ def safe_div(num: str | Column, den: str | Column) -> Column:
 
 def month_from_yyyymmdd(c: str | Column) -> Column:
     """First day of the month named by the first six digits of a YYYYMMDD
-    number; NULL when that month is not a valid calendar month."""
-    text = col(c).cast("bigint").cast("string")
-    return F.try_to_date(F.substring(text, 1, 6), "yyyyMM")
+    number; NULL when that month is not a valid calendar month.
+
+    Eight-digit numbers take an arithmetic path (no text parsing); any other
+    width is read through its text, so the rule holds for every value."""
+    x = col(c).cast("bigint")
+    eight = x.between(10_000_000, 99_999_999)
+    month = ((x / 100).cast("bigint") % 100).cast("int")
+    year = (x / 10_000).cast("bigint").cast("int")
+    text = x.cast("string")
+    return (F.when(eight & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+            .when(eight, F.lit(None).cast("date"))
+            .otherwise(F.try_to_date(F.substring(text, 1, 6), "yyyyMM")))
 
 
 def months_apart(later: str | Column, earlier: str | Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorewright import presets as P
 from scorewright.operators import features
 from scorewright.session import work_path
-from scorewright.sources.tables import read_table
+from scorewright.sources.tables import read_table, spread
 
 
 def data_key(data_dir: str) -> str:
@@ -25,7 +25,9 @@ def output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
 
 
 def applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "applications")
+    """Raw applications, spread over the cluster's task slots when the scan
+    alone would not be (see ``sources.tables.spread``)."""
+    return spread(read_table(spark, data_dir, "applications"), P.KEY)
 
 
 _PLANS: dict[tuple, DataFrame] = {}

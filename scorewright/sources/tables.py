@@ -79,6 +79,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition a scan on its key when it yields fewer partitions than
+    the cluster runs tasks (a small table stored as one row group would
+    otherwise be processed by a single task). Large tables already split into
+    many partitions and are returned unchanged, so this never shuffles a big
+    table."""
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *[F.col(f"`{k}`") for k in keys])
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              missing_tokens: tuple[str, ...] = ("", "NA", "NaN", "null")) -> DataFrame:
     """Read a headed CSV file; the missing tokens become NULL in every column.
