@@ -223,3 +223,91 @@ ORACLES.update({
     "vintage_risk_table": VINTAGE_RISK_TABLE,
     "auc_gini": AUC_GINI,
 })
+
+APPLICATION_STATUS_FLAGS = STATUS_FLAGS_CTE + """
+SELECT TDPRNFOY, TDPRNCONT, TDPRNCARTE, TDPRNDT, Gen_Demande, Gen_Active, Horizon_Activ, Decision_Finale,
+  Flag_Finance, Fraudeur, Flag_Actif, CASE WHEN DATRANS IS NOT NULL THEN 1 ELSE 0 END AS Flag_CTX,
+  CASE WHEN (HMIN_R3_min > 0 AND HMIN_R3_min < 13) OR (HMIN_CTX_min > 0 AND HMIN_CTX_min < 13) THEN 0 ELSE 1 END
+    AS BP
+FROM flags
+"""
+
+APPLICATION_BUDGET = """
+WITH a AS (
+  SELECT *,
+    CASE WHEN MCLICCSP__1 IN (0, 89, 92, 94, 95, 98) THEN 0.0
+         WHEN isnan(MCLIMRESS__1) THEN NULL ELSE MCLIMRESS__1 END AS Mrev_Tit,
+    CASE WHEN MCLICCSP__2 IN (0, 89, 92, 94, 95, 98) THEN 0.0
+         WHEN isnan(MCLIMRESS__2) THEN NULL ELSE MCLIMRESS__2 END AS Mrev_Cj
+  FROM applications
+), b AS (
+  SELECT *,
+    coalesce(CASE WHEN isnan(MCLFMALLOCFAM) THEN NULL ELSE MCLFMALLOCFAM END, 0)
+      + coalesce(CASE WHEN isnan(MCLFMALLOCLOG) THEN NULL ELSE MCLFMALLOCLOG END, 0)
+      + coalesce(Mrev_Tit, 0) + coalesce(Mrev_Cj, 0) AS Ressource,
+    coalesce(CASE WHEN isnan(MCLFMFRAISGARD) THEN NULL ELSE MCLFMFRAISGARD END, 0)
+      + coalesce(CASE WHEN isnan(MCPFMMENSRES1) THEN NULL ELSE MCPFMMENSRES1 END, 0)
+      + coalesce(CASE WHEN isnan(MCPFMMENSRES2) THEN NULL ELSE MCPFMMENSRES2 END, 0) AS Charge
+  FROM a
+), c AS (SELECT *, Ressource - Charge AS RAV FROM b)
+SELECT TDPRNFOY, TDPRNCONT, TDPRNCARTE, TDPRNDT, Mrev_Tit, Mrev_Cj, Ressource, Charge, RAV,
+  CASE WHEN RAV = 0 THEN CASE WHEN Ressource > 0 THEN 'inf'::DOUBLE WHEN Ressource < 0 THEN '-inf'::DOUBLE END
+       ELSE Ressource / RAV END AS Ratio_Ress_RAV,
+  CASE WHEN Ressource = 0 THEN CASE WHEN Charge > 0 THEN 'inf'::DOUBLE WHEN Charge < 0 THEN '-inf'::DOUBLE END
+       ELSE Charge / Ressource END AS Tx_Edt,
+  CASE WHEN Mrev_Tit IS NULL OR Mrev_Cj IS NULL THEN NULL
+       WHEN Mrev_Tit + Mrev_Cj = 0 THEN CASE WHEN RAV > 0 THEN 'inf'::DOUBLE WHEN RAV < 0 THEN '-inf'::DOUBLE END
+       ELSE RAV / (Mrev_Tit + Mrev_Cj) END AS RAV_Rev,
+  MDCOMDMA / 100.0 AS DMA, MDPRMDECO / 100.0 AS Mdecouvert
+FROM c
+"""
+
+_CLASS_CASE = """CASE WHEN {c} IN (20, 29) THEN 'liberal_profession' WHEN {c} = 1 THEN 'Farmer'
+  WHEN {c} IN (10, 11) THEN 'Trader' WHEN {c} = 15 THEN 'Artisan' WHEN {c} = 19 THEN 'Stallholder'
+  WHEN {c} IN (25, 63, 64, 66, 68, 71, 72, 73, 80, 81, 86) THEN 'worker'
+  WHEN {c} IN (28, 30, 31, 40, 41, 48, 55) THEN 'Managerial position'
+  WHEN {c} IN (50, 51, 60, 70) THEN 'Employee' WHEN {c} = 74 THEN 'Military' WHEN {c} IN (90, 91) THEN 'Retired'
+  WHEN {c} IN (89, 92, 94, 98) THEN 'Unemployed' WHEN {c} IN (93, 96) THEN 'Temporary contract'
+  WHEN {c} = 85 THEN 'Security' WHEN {c} = 2 THEN 'Agricultural worker' WHEN {c} IN (97, 99) THEN 'Executive' END"""
+
+OCCUPATION_CLASSES = f"""
+SELECT TDPRNFOY, TDPRNCONT, TDPRNCARTE, TDPRNDT, {_CLASS_CASE.format(c="MCLICCSP__1")} AS CSP_Tit,
+  CASE WHEN MCLICCSP__2 = 0 THEN NULL ELSE coalesce({_CLASS_CASE.format(c="MCLICCSP__2")}, 'Else') END AS CSP_Cj
+FROM applications
+"""
+
+APPLICATION_AGES = STATUS_FLAGS_CTE + """
+, y AS (
+  SELECT *, CAST(year(Gen_Demande) AS DOUBLE) AS yr,
+    CASE WHEN TRY_CAST(substr(MCLIDNAIS__1, 7, 4) AS INTEGER) BETWEEN 1678 AND 2262
+         THEN TRY_CAST(substr(MCLIDNAIS__1, 7, 4) AS INTEGER) END AS b1,
+    CASE WHEN TRY_CAST(substr(MCLIDNAIS__2, 7, 4) AS INTEGER) BETWEEN 1678 AND 2262
+         THEN TRY_CAST(substr(MCLIDNAIS__2, 7, 4) AS INTEGER) END AS b2,
+    TRY_CAST(MCLICANCPROF__1 AS DOUBLE) AS p1
+  FROM flags
+), yrs AS (
+  SELECT *,
+    CASE WHEN p1 > 23 THEN p1 + 1900 WHEN p1 IS NOT NULL THEN p1 + 2000 END AS fp1,
+    CASE WHEN MCLICANCPROF__2 > 23 THEN MCLICANCPROF__2 + 1900 WHEN MCLICANCPROF__2 IS NOT NULL
+         THEN MCLICANCPROF__2 + 2000 END AS fp2,
+    CASE WHEN MBQRBOUVCPTE__1 > 23 THEN MBQRBOUVCPTE__1 + 1900 WHEN MBQRBOUVCPTE__1 IS NOT NULL
+         THEN MBQRBOUVCPTE__1 + 2000 END AS fb1,
+    CASE WHEN MBQRBOUVCPTE__2 > 23 THEN MBQRBOUVCPTE__2 + 1900 WHEN MBQRBOUVCPTE__2 IS NOT NULL
+         THEN MBQRBOUVCPTE__2 + 2000 END AS fb2,
+    CASE WHEN MCLFCANCHAB1 > 23 THEN MCLFCANCHAB1 + 1900 WHEN MCLFCANCHAB1 IS NOT NULL
+         THEN MCLFCANCHAB1 + 2000 END AS fh
+  FROM y
+)
+SELECT TDPRNFOY, TDPRNCONT, TDPRNCARTE, TDPRNDT, yr - b1 AS Age_Tit, yr - b2 AS Age_Cj, yr - fp1 AS Ancien_Prof_Tit,
+  yr - fp2 AS Ancien_Prof_Cj, CAST(fb1 AS DOUBLE) AS Ancbanc_Tit, yr - fb1 AS Ancien_Banc_Tit,
+  yr - fb2 AS Ancien_Banc_Cj, yr - fh AS Ancien_Habit,
+  CASE WHEN isnan(TRY_CAST(MCLFBENF AS DOUBLE)) THEN NULL ELSE TRY_CAST(MCLFBENF AS DOUBLE) END AS Nb_Enf
+FROM yrs
+"""
+
+ORACLES.update({
+    "application_status_flags": APPLICATION_STATUS_FLAGS,
+    "application_budget": APPLICATION_BUDGET,
+    "occupation_classes": OCCUPATION_CLASSES,
+    "application_ages": APPLICATION_AGES,
+})

@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from scorewright.plans import cleaning, cohorts, monitoring, profiling, scorecards
+from scorewright.plans import applications, cleaning, cohorts, monitoring, profiling, scorecards
 from scorewright.plans.oracles import ORACLES
 
 
@@ -25,12 +25,18 @@ def _same(a, b):
 
 
 def _key(row):
-    return tuple((x is None, x if not isinstance(x, float) else 0.0) for x in row if not isinstance(x, float))
+    out = []
+    for x in row:
+        if isinstance(x, float):
+            x = "nan" if math.isnan(x) else ("inf" if math.isinf(x) else f"{x:.6g}")
+        out.append((x is None, str(x)))
+    return tuple(out)
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_oracle(spark, small_dir, name):
-    job = {**vars(profiling), **vars(cohorts), **vars(monitoring), **vars(scorecards), **vars(cleaning)}[name]
+    job = {**vars(profiling), **vars(cohorts), **vars(monitoring), **vars(scorecards), **vars(cleaning),
+           **vars(applications)}[name]
     got = sorted([tuple(r) for r in job(spark, small_dir).collect()], key=lambda r: str(_key(r)))
     want = sorted([tuple(r) for r in _duck(small_dir).execute(ORACLES[name]).fetchall()], key=lambda r: str(_key(r)))
     assert len(got) == len(want)
