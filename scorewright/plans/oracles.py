@@ -276,7 +276,7 @@ SELECT TDPRNFOY, TDPRNCONT, TDPRNCARTE, TDPRNDT, {_CLASS_CASE.format(c="MCLICCSP
 FROM applications
 """
 
-APPLICATION_AGES = STATUS_FLAGS_CTE + """
+AGES_CTE = STATUS_FLAGS_CTE + """
 , y AS (
   SELECT *, CAST(year(Gen_Demande) AS DOUBLE) AS yr,
     CASE WHEN TRY_CAST(substr(MCLIDNAIS__1, 7, 4) AS INTEGER) BETWEEN 1678 AND 2262
@@ -298,6 +298,9 @@ APPLICATION_AGES = STATUS_FLAGS_CTE + """
          THEN MCLFCANCHAB1 + 2000 END AS fh
   FROM y
 )
+"""
+
+APPLICATION_AGES = AGES_CTE + """
 SELECT TDPRNFOY, TDPRNCONT, TDPRNCARTE, TDPRNDT, yr - b1 AS Age_Tit, yr - b2 AS Age_Cj, yr - fp1 AS Ancien_Prof_Tit,
   yr - fp2 AS Ancien_Prof_Cj, CAST(fb1 AS DOUBLE) AS Ancbanc_Tit, yr - fb1 AS Ancien_Banc_Tit,
   yr - fb2 AS Ancien_Banc_Cj, yr - fh AS Ancien_Habit,
@@ -311,3 +314,69 @@ ORACLES.update({
     "occupation_classes": OCCUPATION_CLASSES,
     "application_ages": APPLICATION_AGES,
 })
+
+MARGINAL_ANALYSIS = AGES_CTE + """
+, eng AS (
+  SELECT *, yr - b1 AS age_raw,
+    CASE WHEN (HMIN_R3_min > 0 AND HMIN_R3_min < 13) OR (HMIN_CTX_min > 0 AND HMIN_CTX_min < 13) THEN 0 ELSE 1 END
+      AS BP
+  FROM yrs
+), med1 AS (SELECT quantile_cont(age_raw, 0.5) AS m FROM eng),
+ranged AS (
+  SELECT e.*, CASE WHEN e.age_raw < 18 OR e.age_raw > 85 THEN (SELECT m FROM med1) ELSE e.age_raw END AS age_r
+  FROM eng e
+), med2 AS (SELECT quantile_cont(age_r, 0.5) AS m FROM ranged),
+cleaned AS (
+  SELECT *, coalesce(age_r, (SELECT m FROM med2)) AS age, coalesce(MCLFCHAB1, 'Missing') AS hab FROM ranged
+), win AS (
+  SELECT * FROM cleaned
+  WHERE Flag_Finance = 1 AND Fraudeur IS DISTINCT FROM 1 AND Flag_Actif IS DISTINCT FROM 0 AND Horizon_Activ <= 4
+    AND Gen_Demande BETWEEN DATE '2014-05-01' AND DATE '2015-12-01'
+), lv AS (
+  SELECT 'MCLFCHAB1' AS variable, hab AS level, NULL::DOUBLE AS k, count(*)::DOUBLE AS n, sum(BP)::DOUBLE AS g,
+    sum(1 - BP)::DOUBLE AS b
+  FROM win GROUP BY hab
+  UNION ALL
+  SELECT 'Age_Tit', CASE WHEN age = floor(age) THEN CAST(CAST(age AS BIGINT) AS VARCHAR) ELSE CAST(age AS VARCHAR) END,
+    age, count(*)::DOUBLE, sum(BP)::DOUBLE, sum(1 - BP)::DOUBLE
+  FROM win WHERE age IS NOT NULL GROUP BY age
+), t AS (
+  SELECT *, sum(n) OVER (PARTITION BY variable) AS nt, sum(g) OVER (PARTITION BY variable) AS gt,
+    sum(b) OVER (PARTITION BY variable) AS bt,
+    row_number() OVER (PARTITION BY variable ORDER BY k NULLS LAST, level) AS level_order
+  FROM lv
+), f AS (
+  SELECT *, b / bt AS fb, g / gt AS fg, n / nt AS ft, b / (g + b) AS rr,
+    CASE WHEN b = 0 THEN CASE WHEN g > 0 THEN 'inf'::DOUBLE END ELSE g / b END AS odds,
+    ln(((g + 0.5) / (gt + 0.5)) / ((b + 0.5) / (bt + 0.5))) AS woe
+  FROM t
+), c AS (
+  SELECT *, (fg - fb) * woe AS iv,
+    CASE WHEN variable = 'Age_Tit' THEN sum(fb) OVER (PARTITION BY variable ORDER BY level_order
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS cb,
+    CASE WHEN variable = 'Age_Tit' THEN sum(fg) OVER (PARTITION BY variable ORDER BY level_order
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS cg
+  FROM f
+), p AS (
+  SELECT *, CASE WHEN variable = 'Age_Tit' THEN
+      (cb + coalesce(lag(cb) OVER (PARTITION BY variable ORDER BY level_order), 0)
+       - cg - coalesce(lag(cg) OVER (PARTITION BY variable ORDER BY level_order), 0)) * fb END AS pg0
+  FROM c
+), s AS (
+  SELECT *, pg0 * CASE WHEN sum(pg0) OVER (PARTITION BY variable) < 0 THEN -1 ELSE 1 END AS p_gini FROM p
+), fin AS (
+  SELECT *, CASE WHEN variable = 'Age_Tit' THEN sum(p_gini) OVER (PARTITION BY variable ORDER BY level_order
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS gini
+  FROM s
+)
+SELECT variable, level, CAST(level_order AS INTEGER) AS level_order, n, g, b, fb, fg, ft, rr, odds, woe, iv, cb, cg,
+  p_gini, gini
+FROM fin
+UNION ALL
+SELECT variable, 'TOTAL', NULL, sum(n), sum(g), sum(b), sum(fb), sum(fg), sum(ft), sum(b) / sum(n), NULL, NULL,
+  sum(iv), CASE WHEN variable = 'Age_Tit' THEN 1.0 END, CASE WHEN variable = 'Age_Tit' THEN 1.0 END,
+  CASE WHEN variable = 'Age_Tit' THEN sum(p_gini) END, NULL
+FROM fin GROUP BY variable
+"""
+
+ORACLES["marginal_analysis"] = MARGINAL_ANALYSIS
