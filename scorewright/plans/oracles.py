@@ -232,7 +232,7 @@ SELECT TDPRNFOY, TDPRNCONT, TDPRNCARTE, TDPRNDT, Gen_Demande, Gen_Active, Horizo
 FROM flags
 """
 
-APPLICATION_BUDGET = """
+BUDGET_CTE = """
 WITH a AS (
   SELECT *,
     CASE WHEN MCLICCSP__1 IN (0, 89, 92, 94, 95, 98) THEN 0.0
@@ -250,6 +250,9 @@ WITH a AS (
       + coalesce(CASE WHEN isnan(MCPFMMENSRES2) THEN NULL ELSE MCPFMMENSRES2 END, 0) AS Charge
   FROM a
 ), c AS (SELECT *, Ressource - Charge AS RAV FROM b)
+"""
+
+APPLICATION_BUDGET = BUDGET_CTE + """
 SELECT TDPRNFOY, TDPRNCONT, TDPRNCARTE, TDPRNDT, Mrev_Tit, Mrev_Cj, Ressource, Charge, RAV,
   CASE WHEN RAV = 0 THEN CASE WHEN Ressource > 0 THEN 'inf'::DOUBLE WHEN Ressource < 0 THEN '-inf'::DOUBLE END
        ELSE Ressource / RAV END AS Ratio_Ress_RAV,
@@ -380,3 +383,32 @@ FROM fin GROUP BY variable
 """
 
 ORACLES["marginal_analysis"] = MARGINAL_ANALYSIS
+
+QUANTILE_BINS = BUDGET_CTE + """
+, e AS (
+  SELECT list_sort(list_distinct(quantile_cont(Ressource, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]))) AS edges FROM c
+), r AS (
+  SELECT c.TDPRNFOY, c.TDPRNCONT, c.TDPRNCARTE, c.TDPRNDT, c.Ressource,
+    CASE WHEN c.Ressource IS NOT NULL THEN
+      CAST(len(list_filter(e.edges[2:len(e.edges) - 1], lambda x: x < c.Ressource)) AS INTEGER) END AS bin_id, e.edges
+  FROM c, e
+)
+SELECT TDPRNFOY, TDPRNCONT, TDPRNCARTE, TDPRNDT, Ressource, bin_id, edges[bin_id + 1] AS lo, edges[bin_id + 2] AS hi
+FROM r
+"""
+
+EXPLICIT_BINS = AGES_CTE + """
+, a AS (SELECT TDPRNFOY, TDPRNCONT, TDPRNCARTE, TDPRNDT, yr - b1 AS Age_Tit FROM yrs),
+e AS (
+  SELECT list_sort(list_distinct([25.0, 35.0, 45.0, 55.0, 65.0, min(Age_Tit), max(Age_Tit)])) AS edges FROM a
+), r AS (
+  SELECT a.*, CASE WHEN a.Age_Tit IS NOT NULL THEN
+      CAST(len(list_filter(e.edges[2:len(e.edges) - 1], lambda x: x < a.Age_Tit)) AS INTEGER) END AS bin_id, e.edges
+  FROM a, e
+)
+SELECT TDPRNFOY, TDPRNCONT, TDPRNCARTE, TDPRNDT, Age_Tit, bin_id, edges[bin_id + 1] AS lo, edges[bin_id + 2] AS hi
+FROM r
+"""
+
+ORACLES["quantile_bins"] = QUANTILE_BINS
+ORACLES["explicit_bins"] = EXPLICIT_BINS
