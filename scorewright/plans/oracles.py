@@ -412,3 +412,119 @@ FROM r
 
 ORACLES["quantile_bins"] = QUANTILE_BINS
 ORACLES["explicit_bins"] = EXPLICIT_BINS
+
+LABELLED_SCORES_CTE = STATUS_FLAGS_CTE + """
+, labels AS (
+  SELECT TDPRNCONT, TDPRNDT,
+    min(CASE WHEN coalesce((HMIN_R3_min > 0 AND HMIN_R3_min < 13) OR (HMIN_CTX_min > 0 AND HMIN_CTX_min < 13), false)
+             THEN 0 ELSE 1 END) AS good
+  FROM applications GROUP BY TDPRNCONT, TDPRNDT
+), s AS (
+  SELECT l.model_version, l.score, b.good FROM score_log l JOIN labels b USING (TDPRNCONT, TDPRNDT)
+  WHERE l.score IS NOT NULL
+)"""
+
+THRESHOLD_REPORT = LABELLED_SCORES_CTE + """
+, cut AS (SELECT unnest([0.5, 0.915]) AS cutoff),
+m AS (
+  SELECT s.model_version, c.cutoff,
+    count(*) FILTER (WHERE s.score < c.cutoff AND s.good = 0) AS tn,
+    count(*) FILTER (WHERE s.score >= c.cutoff AND s.good = 0) AS fp,
+    count(*) FILTER (WHERE s.score < c.cutoff AND s.good = 1) AS fn,
+    count(*) FILTER (WHERE s.score >= c.cutoff AND s.good = 1) AS tp
+  FROM s, cut c GROUP BY s.model_version, c.cutoff
+), r AS (
+  SELECT *, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS sensitivity,
+    CASE WHEN tn + fp > 0 THEN tn / (tn + fp) END AS specificity,
+    CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision,
+    CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS recall
+  FROM m
+)
+SELECT model_version, cutoff, tn, fp, fn, tp, sensitivity, specificity, precision, recall,
+  (sensitivity + specificity) / 2 AS auc_hard, sensitivity + specificity - 1 AS gini_hard
+FROM r
+"""
+
+ROC_CURVE = LABELLED_SCORES_CTE + """
+, d AS (SELECT model_version, score, count(*) FILTER (WHERE good = 1) AS pos, count(*) FILTER (WHERE good = 0) AS neg
+        FROM s GROUP BY model_version, score),
+r AS (
+  SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp,
+    sum(pos) OVER (PARTITION BY model_version) AS pt, sum(neg) OVER (PARTITION BY model_version) AS nt
+  FROM d WINDOW w AS (PARTITION BY model_version ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT model_version, score AS threshold, tp, fp, CASE WHEN pt > 0 THEN tp / pt END AS tpr,
+  CASE WHEN nt > 0 THEN fp / nt END AS fpr
+FROM r
+"""
+
+ARREARS_MIX = STATUS_FLAGS_CTE + """
+, crit AS (
+  SELECT coalesce(NB_MOIS_OBS, 0) AS obs,
+    unnest(['R1', 'R2', 'R3', 'R4', 'R5', 'R6', 'CTX']) AS criterion,
+    unnest([HMIN_R1_min, HMIN_R2_min, HMIN_R3_min, HMIN_R4_min, HMIN_R5_min, HMIN_R6_min, HMIN_CTX_min]) AS m
+  FROM flags WHERE Gen_Active IS NOT NULL
+), grid AS (SELECT unnest(range(1, 25)) AS horizon),
+c AS (
+  SELECT CAST(horizon AS INTEGER) AS horizon, criterion, count(*) FILTER (WHERE obs >= horizon AND m <= horizon) AS n_flags
+  FROM crit, grid GROUP BY horizon, criterion
+)
+SELECT horizon, criterion, n_flags,
+  CASE WHEN sum(n_flags) OVER (PARTITION BY horizon) > 0
+       THEN n_flags * 100.0 / sum(n_flags) OVER (PARTITION BY horizon) END AS pct
+FROM c
+"""
+
+CUMULATIVE_ACTIVATION = STATUS_FLAGS_CTE + """
+, h AS (SELECT greatest(Horizon_Activ, 0) AS horizon FROM flags WHERE Horizon_Activ IS NOT NULL),
+dense AS (SELECT unnest(range(0, (SELECT max(horizon) FROM h) + 1)) AS horizon),
+c AS (SELECT d.horizon, count(h.horizon) AS n FROM dense d LEFT JOIN h USING (horizon) GROUP BY d.horizon),
+r AS (SELECT *, sum(n) OVER (ORDER BY horizon ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+        / sum(n) OVER () AS cum_share FROM c)
+SELECT CAST(horizon AS INTEGER) AS horizon, n, cum_share,
+  CAST((SELECT min(horizon) FROM r WHERE cum_share >= 0.75) AS INTEGER) AS first_reach
+FROM r
+"""
+
+TARGET_DOMAIN_CHECK = """
+WITH l AS (
+  SELECT CAST(CASE WHEN (HMIN_R3_min > 0 AND HMIN_R3_min < 13) OR (HMIN_CTX_min > 0 AND HMIN_CTX_min < 13)
+                   THEN 0 ELSE 1 END AS DOUBLE) AS v FROM applications
+), s AS (SELECT CASE WHEN isnan(score) THEN NULL ELSE score END AS v FROM score_log),
+c AS (
+  SELECT 'BP' AS column, count(*) AS n_rows, count(*) FILTER (WHERE v IS NULL) AS n_null,
+    count(*) FILTER (WHERE v IN (0, 1)) AS n_binary, count(*) FILTER (WHERE v BETWEEN 0 AND 1) AS n_unit FROM l
+  UNION ALL
+  SELECT 'score', count(*), count(*) FILTER (WHERE v IS NULL), count(*) FILTER (WHERE v IN (0, 1)),
+    count(*) FILTER (WHERE v BETWEEN 0 AND 1) FROM s
+)
+SELECT *, (n_null + n_binary = n_rows) OR (n_null = 0 AND n_unit = n_rows) AS valid FROM c
+"""
+
+DECODE_ONE_HOT = """
+SELECT snapshot_row,
+  CASE WHEN MCLFCHAB1_L = 1 THEN 'Locataire' WHEN MCLFCHAB1_P = 1 THEN 'Propriétaire'
+       WHEN MCLFCHAB1_F = 1 THEN 'Hébergé par famille' ELSE 'Autre' END AS housing,
+  CASE WHEN MCLFCSITFAM_K = 1 THEN 'Concubinage' WHEN MCLFCSITFAM_M = 1 THEN 'Mariage' ELSE 'Autre' END AS family,
+  CASE WHEN CSP_Tit_worker = 1 THEN 'Employé' WHEN CSP_Tit_Managerial_position = 1 THEN 'Position managériale'
+       WHEN CSP_Tit_Retired = 1 THEN 'Retraité' ELSE 'Autre' END AS occupation,
+  CASE WHEN isnan(Age_Tit) THEN NULL ELSE Age_Tit END AS Age_Tit,
+  CASE WHEN isnan(Ressource) THEN NULL ELSE Ressource END AS Ressource,
+  CASE WHEN isnan(Ancien_Banc_Tit) THEN NULL ELSE Ancien_Banc_Tit END AS Ancien_Banc_Tit,
+  CASE WHEN isnan(Mrev_Tit) THEN NULL ELSE Mrev_Tit END AS Mrev_Tit,
+  CASE WHEN isnan(Ancien_Prof_Tit) THEN NULL ELSE Ancien_Prof_Tit END AS Ancien_Prof_Tit,
+  CASE WHEN isnan(ZCOM_SR_CL_MIMPOTS) THEN NULL ELSE ZCOM_SR_CL_MIMPOTS END AS ZCOM_SR_CL_MIMPOTS,
+  CASE WHEN isnan(Charge) THEN NULL ELSE Charge END AS Charge,
+  CASE WHEN isnan(Ratio_Ress_RAV) THEN NULL ELSE Ratio_Ress_RAV END AS Ratio_Ress_RAV,
+  CASE WHEN score >= 0.915 THEN 'Potentiel bon payeur' ELSE 'Potentiel mauvais payeur' END AS outcome
+FROM reference_snapshot
+"""
+
+ORACLES.update({
+    "threshold_report": THRESHOLD_REPORT,
+    "roc_curve": ROC_CURVE,
+    "arrears_mix": ARREARS_MIX,
+    "cumulative_activation": CUMULATIVE_ACTIVATION,
+    "target_domain_check": TARGET_DOMAIN_CHECK,
+    "decode_one_hot": DECODE_ONE_HOT,
+})
