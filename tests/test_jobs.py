@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from scorewright.plans import applications, cleaning, cohorts, monitoring, profiling, scorecards
+from scorewright.plans import applications, cleaning, cohorts, monitoring, profiling, scorecards, scoring
 from scorewright.plans.oracles import ORACLES
 
 
@@ -36,7 +36,7 @@ def _key(row):
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_oracle(spark, small_dir, name):
     job = {**vars(profiling), **vars(cohorts), **vars(monitoring), **vars(scorecards), **vars(cleaning),
-           **vars(applications)}[name]
+           **vars(applications), **vars(scoring)}[name]
     got = sorted([tuple(r) for r in job(spark, small_dir).collect()], key=lambda r: str(_key(r)))
     want = sorted([tuple(r) for r in _duck(small_dir).execute(ORACLES[name]).fetchall()], key=lambda r: str(_key(r)))
     assert len(got) == len(want)
