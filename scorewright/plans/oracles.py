@@ -528,3 +528,58 @@ ORACLES.update({
     "target_domain_check": TARGET_DOMAIN_CHECK,
     "decode_one_hot": DECODE_ONE_HOT,
 })
+
+DUPLICATE_KEY_CHECK = """
+WITH r AS (SELECT *, count(*) AS copies FROM applications GROUP BY ALL)
+SELECT TDPRNFOY, TDPRNCONT, TDPRNCARTE, TDPRNDT, sum(copies) AS n_rows, count(*) AS n_distinct
+FROM r GROUP BY TDPRNFOY, TDPRNCONT, TDPRNCARTE, TDPRNDT HAVING sum(copies) > 1
+"""
+
+
+def _nan_free(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+CLEAN_APPLICATIONS = AGES_CTE + f"""
+, inc AS (
+  SELECT *,
+    CASE WHEN MCLICCSP__1 IN (0, 89, 92, 94, 95, 98) THEN 0.0 ELSE {_nan_free("MCLIMRESS__1")} END AS inc_raw,
+    CASE WHEN MCLICCSP__2 IN (0, 89, 92, 94, 95, 98) THEN 0.0 ELSE {_nan_free("MCLIMRESS__2")} END AS inc_cj
+  FROM yrs
+), eng AS (
+  SELECT *, yr - b1 AS age_raw, yr - fp1 AS prof_raw, yr - fb1 AS banc_raw,
+    {_nan_free("ZCOM_SR_CL_MIMPOTS")} AS tax_raw,
+    coalesce({_nan_free("MCLFMALLOCFAM")}, 0) + coalesce({_nan_free("MCLFMALLOCLOG")}, 0)
+      + coalesce(inc_raw, 0) + coalesce(inc_cj, 0) AS res,
+    coalesce({_nan_free("MCLFMFRAISGARD")}, 0) + coalesce({_nan_free("MCPFMMENSRES1")}, 0)
+      + coalesce({_nan_free("MCPFMMENSRES2")}, 0) AS chg,
+    {_CLASS_CASE.format(c="MCLICCSP__1")} AS csp
+  FROM inc
+), eng2 AS (
+  SELECT *, CASE WHEN res - chg = 0 THEN CASE WHEN res > 0 THEN 'inf'::DOUBLE WHEN res < 0 THEN '-inf'::DOUBLE END
+                 ELSE res / (res - chg) END AS ratio
+  FROM eng
+), m1 AS (
+  SELECT quantile_cont(age_raw, 0.5) AS ma, quantile_cont(tax_raw, 0.5) AS mt, quantile_cont(inc_raw, 0.5) AS mi
+  FROM eng2
+), r AS (
+  SELECT e.*, CASE WHEN e.age_raw < 18 OR e.age_raw > 85 THEN m1.ma ELSE e.age_raw END AS age_r,
+    CASE WHEN e.prof_raw > 55 THEN 999999.0 ELSE e.prof_raw END AS prof_r,
+    CASE WHEN e.tax_raw > 10000 THEN m1.mt ELSE e.tax_raw END AS tax_r,
+    CASE WHEN e.inc_raw > 100000 THEN m1.mi ELSE e.inc_raw END AS inc_r
+  FROM eng2 e, m1
+), m2 AS (
+  SELECT quantile_cont(inc_r, 0.5) AS mi, quantile_cont(banc_raw, 0.5) AS mb, quantile_cont(prof_r, 0.5) AS mp,
+    quantile_cont(ratio, 0.5) AS mr, quantile_cont(age_r, 0.5) AS ma
+  FROM r
+)
+SELECT TDPRNFOY, TDPRNCONT, TDPRNCARTE, TDPRNDT, coalesce(age_r, m2.ma) AS Age_Tit,
+  coalesce(prof_r, m2.mp) AS Ancien_Prof_Tit, tax_r AS ZCOM_SR_CL_MIMPOTS, coalesce(inc_r, m2.mi) AS Mrev_Tit,
+  coalesce(banc_raw, m2.mb) AS Ancien_Banc_Tit, coalesce(ratio, m2.mr) AS Ratio_Ress_RAV,
+  coalesce(MCLFCHAB1, 'Missing') AS MCLFCHAB1, coalesce(MCLFCSITFAM, 'Missing') AS MCLFCSITFAM,
+  coalesce(csp, 'Missing') AS CSP_Tit
+FROM r, m2
+"""
+
+ORACLES["duplicate_key_check"] = DUPLICATE_KEY_CHECK
+ORACLES["clean_applications"] = CLEAN_APPLICATIONS
