@@ -583,3 +583,40 @@ FROM r, m2
 
 ORACLES["duplicate_key_check"] = DUPLICATE_KEY_CHECK
 ORACLES["clean_applications"] = CLEAN_APPLICATIONS
+
+
+def _quantile_lists(v: str, n_bins: int = 10) -> str:
+    """A CASE picking the quantiles at 0, 1/q, ..., 1 of v for q in 2..n_bins."""
+    arms = []
+    for q in range(2, n_bins + 1):
+        probs = ", ".join(repr(i / q) for i in range(q + 1))
+        arms.append(f"WHEN {q} THEN quantile_cont({v}, [{probs}])")
+    return "CASE q " + " ".join(arms) + " END"
+
+
+POPULATION_STABILITY = f"""
+WITH base AS (
+  SELECT least(greatest(score, 0), 1) AS v, scored_at FROM score_log
+  WHERE model_version = '1.2.0' AND channel = 'online' AND score IS NOT NULL AND NOT isnan(score)
+), e AS (SELECT v FROM base WHERE scored_at >= TIMESTAMP '2016-01-01' AND scored_at < TIMESTAMP '2016-04-01'),
+a AS (SELECT v FROM base WHERE scored_at >= TIMESTAMP '2016-10-01' AND scored_at < TIMESTAMP '2017-01-01'),
+qq AS (SELECT least(10, greatest(2, count(DISTINCT v))) AS q FROM e),
+edges AS (SELECT list_sort(list_distinct({_quantile_lists("v")})) AS ed FROM e, qq GROUP BY q),
+inner_edges AS (SELECT ed, ed[2:len(ed) - 1] AS inn, len(ed) - 1 AS n_bins FROM edges),
+eb AS (SELECT len(list_filter(i.inn, lambda x: x < e.v)) AS bin FROM e, inner_edges i),
+ab AS (SELECT len(list_filter(i.inn, lambda x: x < a.v)) AS bin FROM a, inner_edges i),
+bins AS (SELECT unnest(range(0, (SELECT n_bins FROM inner_edges))) AS bin),
+shares AS (
+  SELECT b.bin,
+    (SELECT count(*) FROM eb WHERE eb.bin = b.bin) / (SELECT count(*) FROM e) AS es,
+    (SELECT count(*) FROM ab WHERE ab.bin = b.bin) / (SELECT count(*) FROM a) AS as_
+  FROM bins b
+), t AS (
+  SELECT CASE WHEN es = 0 THEN 1e-6 ELSE es END AS es, CASE WHEN as_ = 0 THEN 1e-6 ELSE as_ END AS as_ FROM shares
+)
+SELECT (SELECT count(*) FROM e) AS n_expected, (SELECT count(*) FROM a) AS n_actual,
+  CAST((SELECT n_bins FROM inner_edges) AS INTEGER) AS n_bins, sum((es - as_) * ln(es / as_)) AS psi
+FROM t
+"""
+
+ORACLES["population_stability"] = POPULATION_STABILITY
