@@ -540,7 +540,7 @@ def _nan_free(c: str) -> str:
     return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
 
 
-CLEAN_APPLICATIONS = AGES_CTE + f"""
+CLEANING_CTE = AGES_CTE + f"""
 , inc AS (
   SELECT *,
     CASE WHEN MCLICCSP__1 IN (0, 89, 92, 94, 95, 98) THEN 0.0 ELSE {_nan_free("MCLIMRESS__1")} END AS inc_raw,
@@ -573,6 +573,9 @@ CLEAN_APPLICATIONS = AGES_CTE + f"""
     quantile_cont(ratio, 0.5) AS mr, quantile_cont(age_r, 0.5) AS ma
   FROM r
 )
+"""
+
+CLEAN_APPLICATIONS = CLEANING_CTE + """
 SELECT TDPRNFOY, TDPRNCONT, TDPRNCARTE, TDPRNDT, coalesce(age_r, m2.ma) AS Age_Tit,
   coalesce(prof_r, m2.mp) AS Ancien_Prof_Tit, tax_r AS ZCOM_SR_CL_MIMPOTS, coalesce(inc_r, m2.mi) AS Mrev_Tit,
   coalesce(banc_raw, m2.mb) AS Ancien_Banc_Tit, coalesce(ratio, m2.mr) AS Ratio_Ress_RAV,
@@ -620,3 +623,65 @@ FROM t
 """
 
 ORACLES["population_stability"] = POPULATION_STABILITY
+
+CLEANED_WINDOW_CTE = CLEANING_CTE + """
+, cleaned AS (
+  SELECT r.*, coalesce(r.age_r, m2.ma) AS c_age, coalesce(r.prof_r, m2.mp) AS c_prof, r.tax_r AS c_tax,
+    coalesce(r.inc_r, m2.mi) AS c_inc, coalesce(r.banc_raw, m2.mb) AS c_banc, coalesce(r.ratio, m2.mr) AS c_ratio,
+    coalesce(r.MCLFCHAB1, 'Missing') AS c_hab, coalesce(r.MCLFCSITFAM, 'Missing') AS c_fam,
+    coalesce(r.csp, 'Missing') AS c_csp
+  FROM r, m2
+), win AS (
+  SELECT * FROM cleaned
+  WHERE Flag_Finance = 1 AND Fraudeur IS DISTINCT FROM 1 AND Flag_Actif IS DISTINCT FROM 0 AND Horizon_Activ <= 4
+    AND Gen_Demande BETWEEN DATE '2014-05-01' AND DATE '2015-12-01'
+)
+"""
+
+RARE_LEVEL_REPORT = CLEANED_WINDOW_CTE + """
+, lv AS (
+  SELECT 'MCLFCHAB1' AS column, c_hab AS level, count(*) AS n FROM win GROUP BY c_hab
+  UNION ALL SELECT 'MCLFCSITFAM', c_fam, count(*) FROM win GROUP BY c_fam
+  UNION ALL SELECT 'CSP_Tit', c_csp, count(*) FROM win GROUP BY c_csp
+), sh AS (SELECT *, n / sum(n) OVER (PARTITION BY "column") AS share FROM lv),
+agg AS (
+  SELECT "column", count(*) AS levels_before,
+    count(*) FILTER (WHERE share >= 0.05 AND level <> 'others') AS kept,
+    max(CASE WHEN level = 'others' THEN 1 ELSE 0 END) AS has_others,
+    coalesce(list_sort(list(level) FILTER (WHERE share < 0.05)), []) AS merged
+  FROM sh GROUP BY "column"
+)
+SELECT "column", levels_before,
+  kept + CASE WHEN len(merged) > 0 OR has_others = 1 THEN 1 ELSE 0 END AS levels_after, merged
+FROM agg
+"""
+
+ORACLES["rare_level_report"] = RARE_LEVEL_REPORT
+
+OUTLIER_REPORT = CLEANED_WINDOW_CTE + """
+, w AS (SELECT row_number() OVER () AS rid, * FROM win),
+long AS (
+  SELECT rid,
+    unnest(['ZCOM_SR_CL_MIMPOTS', 'Mrev_Tit', 'Ressource', 'Charge', 'Ancbanc_Tit', 'Ancien_Banc_Tit',
+            'Ancien_Prof_Tit', 'Ratio_Ress_RAV', 'Age_Tit', 'Flag_Actif', 'Fraudeur', 'Flag_Finance',
+            'Horizon_Activ']) AS "column",
+    unnest([c_tax, c_inc, res, chg, CAST(fb1 AS DOUBLE), c_banc, c_prof, c_ratio, c_age, CAST(Flag_Actif AS DOUBLE),
+            CAST(Fraudeur AS DOUBLE), CAST(Flag_Finance AS DOUBLE), CAST(Horizon_Activ AS DOUBLE)]) AS v
+  FROM w
+), f AS (
+  SELECT "column", quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3 FROM long GROUP BY "column"
+), fences AS (SELECT *, q3 - q1 AS iqr, q1 - 2 * (q3 - q1) AS lower, q3 + 2 * (q3 - q1) AS upper FROM f),
+flagged AS (
+  SELECT l.rid, l."column", coalesce(l.v < x.lower OR l.v > x.upper, false) AS outl
+  FROM long l JOIN fences x USING ("column")
+), n AS (SELECT count(*) AS total FROM w)
+SELECT x."column", x.q1, x.q3, x.iqr, x.lower, x.upper, count(*) FILTER (WHERE fl.outl) AS n_outliers,
+  100.0 * count(*) FILTER (WHERE fl.outl) / (SELECT total FROM n) AS pct_outliers
+FROM fences x JOIN flagged fl USING ("column")
+GROUP BY x."column", x.q1, x.q3, x.iqr, x.lower, x.upper
+UNION ALL
+SELECT '__any__', NULL, NULL, NULL, NULL, NULL, count(*), 100.0 * count(*) / (SELECT total FROM n)
+FROM (SELECT rid FROM flagged GROUP BY rid HAVING bool_or(outl))
+"""
+
+ORACLES["outlier_report"] = OUTLIER_REPORT
