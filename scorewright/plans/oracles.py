@@ -685,3 +685,36 @@ FROM (SELECT rid FROM flagged GROUP BY rid HAVING bool_or(outl))
 """
 
 ORACLES["outlier_report"] = OUTLIER_REPORT
+
+
+def column_profile_sql(columns: list[tuple[str, str]], top: int = 5) -> str:
+    """Top values, missing share and numeric range of (column, dtype) pairs."""
+    parts = []
+    for name, dtype in columns:
+        c = f'"{name}"'
+        missing = f"{c} IS NULL" + (f" OR isnan({c})" if dtype == "double" else "")
+        if dtype == "double":
+            text = f"regexp_replace(CAST({c} AS VARCHAR), '\\.0$', '')"
+        else:
+            text = f"CAST({c} AS VARCHAR)"
+        num = f"CAST({c} AS DOUBLE)" if dtype != "string" else "NULL::DOUBLE"
+        parts.append(f"""
+  SELECT '{name}' AS "column", v.value, v.count,
+    100.0 * (SELECT count(*) FILTER (WHERE {missing}) FROM applications) / (SELECT count(*) FROM applications)
+      AS pct_missing,
+    (SELECT min({num}) FROM applications WHERE NOT ({missing})) AS min,
+    (SELECT max({num}) FROM applications WHERE NOT ({missing})) AS max,
+    (SELECT avg({num}) FROM applications WHERE NOT ({missing})) AS mean
+  FROM (SELECT {text} AS value, count(*) AS count FROM applications WHERE NOT ({missing}) GROUP BY value) v""")
+    body = "\n  UNION ALL".join(parts)
+    return (f"WITH t AS ({body}\n), r AS (SELECT *, row_number() OVER (PARTITION BY \"column\" "
+            "ORDER BY count DESC, value) AS rank FROM t)\n"
+            f"SELECT \"column\", CAST(rank AS INTEGER) AS rank, value, count, pct_missing, min, max, mean "
+            f"FROM r WHERE rank <= {top}")
+
+
+_PROFILED = [("TDPRCPOSA", "string"), ("MCLFCHAB1", "string"), ("MCLFCSITFAM", "string"), ("MCLFBENF", "string"),
+             ("ZCOM_SE_NSOC", "int"), ("MCLICCSP__1", "int"), ("MCLIMRESS__1", "double"),
+             ("ZCOM_SR_CL_MIMPOTS", "double")]
+COLUMN_PROFILE = column_profile_sql(_PROFILED)
+ORACLES["column_profile"] = COLUMN_PROFILE
