@@ -718,3 +718,44 @@ _PROFILED = [("TDPRCPOSA", "string"), ("MCLFCHAB1", "string"), ("MCLFCSITFAM", "
              ("ZCOM_SR_CL_MIMPOTS", "double")]
 COLUMN_PROFILE = column_profile_sql(_PROFILED)
 ORACLES["column_profile"] = COLUMN_PROFILE
+
+
+def _cramers_pair(i: int, a: str, b: str, va: str, vb: str) -> str:
+    return f"""
+  SELECT {i} AS pair, '{a}' AS var1, '{b}' AS var2, CAST({va} AS VARCHAR) AS x, CAST({vb} AS VARCHAR) AS y FROM cleaned"""
+
+
+CRAMERS_V = CLEANED_WINDOW_CTE + """
+, long AS (""" + " UNION ALL".join([
+    _cramers_pair(0, "MCLFCHAB1", "MCLFCSITFAM", "c_hab", "c_fam"),
+    _cramers_pair(1, "CSP_Tit", "MCLFCHAB1", "c_csp", "c_hab"),
+    _cramers_pair(2, "CSP_Tit", "MCLFCSITFAM", "c_csp", "c_fam"),
+    _cramers_pair(3, "Decision_Finale", "MCLFCHAB1", "Decision_Finale", "c_hab"),
+]) + """
+), cells AS (SELECT pair, var1, var2, x, y, count(*)::DOUBLE AS o FROM long GROUP BY ALL),
+rows_ AS (SELECT pair, x, sum(o) AS ra FROM cells GROUP BY pair, x),
+cols_ AS (SELECT pair, y, sum(o) AS cb FROM cells GROUP BY pair, y),
+dims AS (
+  SELECT p.pair, p.var1, p.var2, p.n, (SELECT count(*) FROM rows_ r WHERE r.pair = p.pair) AS r,
+    (SELECT count(*) FROM cols_ c WHERE c.pair = p.pair) AS k
+  FROM (SELECT pair, var1, var2, sum(o) AS n FROM cells GROUP BY pair, var1, var2) p
+), grid AS (
+  SELECT d.*, r.x, r.ra, c.y, c.cb, coalesce(cl.o, 0) AS o, r.ra * c.cb / d.n AS e
+  FROM dims d JOIN rows_ r ON r.pair = d.pair JOIN cols_ c ON c.pair = d.pair
+  LEFT JOIN cells cl ON cl.pair = d.pair AND cl.x IS NOT DISTINCT FROM r.x AND cl.y IS NOT DISTINCT FROM c.y
+), chi AS (
+  SELECT pair, var1, var2, n, r, k,
+    sum(CASE WHEN r = 2 AND k = 2 THEN power(abs(o - e) - least(0.5, abs(o - e)), 2) / e
+             ELSE power(o - e, 2) / e END) AS chi2
+  FROM grid GROUP BY pair, var1, var2, n, r, k
+), v AS (
+  SELECT *, greatest(0, chi2 / n - (r - 1) * (k - 1) / (n - 1)) AS phi2,
+    least(r - power(r - 1, 2) / (n - 1) - 1, k - power(k - 1, 2) / (n - 1) - 1) AS m
+  FROM chi
+)
+SELECT var1, var2, CAST(n AS BIGINT) AS n, CAST(r AS INTEGER) AS r, CAST(k AS INTEGER) AS k, chi2,
+  CASE WHEN n >= 2 AND m > 0 THEN sqrt(phi2 / m) END AS v
+FROM v
+"""
+
+ORACLES["cramers_v"] = CRAMERS_V
