@@ -759,3 +759,62 @@ FROM v
 """
 
 ORACLES["cramers_v"] = CRAMERS_V
+
+CRITERION_COMPARISON = STATUS_FLAGS_CTE + """
+, b AS (
+  SELECT row_number() OVER () AS rid, coalesce(NB_MOIS_OBS, 0) AS obs,
+    CASE WHEN coalesce(NB_MOIS_OBS, 0) < 12 THEN NULL
+         WHEN coalesce(least(HMIN_R3_min, HMIN_CTX_min) <= 12, false) THEN 1.0 ELSE 0.0 END AS base,
+    HMIN_R1_min, HMIN_R2_min, HMIN_R3_min, HMIN_R4_min, HMIN_R5_min, HMIN_R6_min, HMIN_CTX_min
+  FROM flags
+), c AS (
+  SELECT rid, obs, base, unnest(['CTX_R1', 'CTX_R2', 'CTX_R3', 'CTX_R4', 'CTX_R5', 'CTX_R6']) AS criterion,
+    unnest([least(HMIN_R1_min, HMIN_CTX_min), least(HMIN_R2_min, HMIN_CTX_min), least(HMIN_R3_min, HMIN_CTX_min),
+            least(HMIN_R4_min, HMIN_CTX_min), least(HMIN_R5_min, HMIN_CTX_min), least(HMIN_R6_min, HMIN_CTX_min)])
+      AS m
+  FROM b
+), g AS (
+  SELECT c.*, h.horizon,
+    CASE WHEN obs < h.horizon THEN NULL WHEN coalesce(m <= h.horizon, false) THEN 1.0 ELSE 0.0 END AS flag
+  FROM c, (SELECT unnest(range(1, 25)) AS horizon) h
+), t AS (
+  SELECT criterion, CAST(horizon AS INTEGER) AS horizon,
+    count(*) FILTER (WHERE flag IS NOT NULL AND base IS NOT NULL) AS n,
+    count(*) FILTER (WHERE base IS NOT NULL) AS n_base_total, count(*) FILTER (WHERE base = 1) AS n_base_1,
+    count(*) FILTER (WHERE flag = 1 AND base IS NOT NULL) AS n_var_1,
+    count(*) FILTER (WHERE flag = 1 AND base = 1) AS n11, count(*) FILTER (WHERE flag = 1 AND base = 0) AS n10,
+    count(*) FILTER (WHERE flag = 0 AND base = 1) AS n01, count(*) FILTER (WHERE flag = 0 AND base = 0) AS n00
+  FROM g GROUP BY criterion, horizon
+), e AS (
+  SELECT *, CAST(n AS DOUBLE) AS nn, CAST(n11 + n10 AS DOUBLE) AS r1, CAST(n01 + n00 AS DOUBLE) AS r0,
+    CAST(n11 + n01 AS DOUBLE) AS c1, CAST(n10 + n00 AS DOUBLE) AS c0
+  FROM t WHERE NOT (criterion = 'CTX_R3' AND horizon = 12)
+), y AS (
+  SELECT *,
+    (CASE WHEN r1 > 0 THEN 1 ELSE 0 END + CASE WHEN r0 > 0 THEN 1 ELSE 0 END) AS rr,
+    (CASE WHEN c1 > 0 THEN 1 ELSE 0 END + CASE WHEN c0 > 0 THEN 1 ELSE 0 END) AS kk,
+    CASE WHEN r1 * c1 > 0 THEN power(abs(n11 - r1 * c1 / nn) - least(0.5, abs(n11 - r1 * c1 / nn)), 2) / (r1 * c1 / nn)
+         ELSE 0 END
+    + CASE WHEN r1 * c0 > 0 THEN power(abs(n10 - r1 * c0 / nn) - least(0.5, abs(n10 - r1 * c0 / nn)), 2) / (r1 * c0 / nn)
+           ELSE 0 END
+    + CASE WHEN r0 * c1 > 0 THEN power(abs(n01 - r0 * c1 / nn) - least(0.5, abs(n01 - r0 * c1 / nn)), 2) / (r0 * c1 / nn)
+           ELSE 0 END
+    + CASE WHEN r0 * c0 > 0 THEN power(abs(n00 - r0 * c0 / nn) - least(0.5, abs(n00 - r0 * c0 / nn)), 2) / (r0 * c0 / nn)
+           ELSE 0 END AS chi2
+  FROM e
+), v AS (
+  SELECT *, greatest(0, chi2 / nn - (rr - 1) * (kk - 1) / (nn - 1)) AS phi2,
+    least(rr - power(rr - 1, 2) / (nn - 1) - 1, kk - power(kk - 1, 2) / (nn - 1) - 1) AS mm
+  FROM y
+)
+SELECT criterion, horizon, n, n_base_total, n_base_1, n_var_1,
+  CASE WHEN n > 0 THEN n_var_1 / n END AS rate_var,
+  CASE WHEN n_base_total > 0 THEN n_base_1 / n_base_total END AS rate_base, n11 AS overlap,
+  CASE WHEN n_base_1 > 0 THEN n11 / n_base_1 END AS p_var_given_base,
+  CASE WHEN n_var_1 > 0 THEN n11 / n_var_1 END AS p_base_given_var,
+  CASE WHEN n_var_1 + n_base_1 - n11 > 0 THEN n11 / (n_var_1 + n_base_1 - n11) END AS jaccard,
+  CASE WHEN rr = 2 AND kk = 2 AND nn >= 2 AND mm > 0 THEN sqrt(phi2 / mm) END AS cramers_v
+FROM v
+"""
+
+ORACLES["criterion_comparison"] = CRITERION_COMPARISON
