@@ -23,6 +23,7 @@ from scorewright.llm.store import saved
 
 LONGEST_UNIT = 48  # longer units do not enter the shared table
 FREQUENT_UNITS = 262_144
+UNIT_PARTS = 64  # partitions of the frequent units
 
 
 def piece_table(spark, model: PieceModel) -> DataFrame:
@@ -64,7 +65,7 @@ def encode_units(distinct: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def frequent_units(texts: DataFrame, most: int = FREQUENT_UNITS) -> DataFrame:
-    """The ``most`` most frequent units of the column ``text``, over all rows; ties go by name."""
+    """The most frequent units of the column ``text``, counted over all rows: ``most`` at most, ties all in or all out."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
@@ -80,8 +81,16 @@ def frequent_units(texts: DataFrame, most: int = FREQUENT_UNITS) -> DataFrame:
                 seen.clear()
         yield out()
 
-    return (texts.select("text").mapInArrow(count, "unit string, n long").where(F.length("unit") <= LONGEST_UNIT)
-            .groupBy("unit").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "unit").limit(most).select("unit"))
+    counts = saved(texts.select("text").mapInArrow(count, "unit string, n long").where(F.length("unit") <= LONGEST_UNIT)
+                   .groupBy("unit").agg(F.sum("n").alias("n")), "unit-counts")
+    band = F.floor(F.log2("n") * 32)  # counts in steps of about 2 %: a few hundred bands at any size
+    least, total = None, 0
+    for row in sorted(counts.groupBy(band.alias("band")).count().collect(), reverse=True):
+        total += row["count"]
+        if total > most:
+            break
+        least = row.band
+    return counts.where(band >= F.lit(least)).select("unit").repartition(UNIT_PARTS, "unit")
 
 
 class _Encodings(dict):

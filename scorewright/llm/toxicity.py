@@ -152,7 +152,7 @@ def fit(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text
         weights, offset = train([bytes(t) for t in rows.text], rows.toxic.to_numpy())
         return pd.DataFrame({"weights": [weights.tobytes()], "offset": [offset]})
 
-    found = sample.groupBy(F.lit(0)).applyInPandas(run, "weights binary, offset double").first()
+    found = sample.withColumn("task", F.lit(0)).groupBy("task").applyInPandas(run, "weights binary, offset double").first()
     return (np.frombuffer(found.weights, "f4"), found.offset) if found else None
 
 
