@@ -9,9 +9,11 @@ Distances between long vectors differ little, so one tree over all texts would v
 every leaf. Texts are therefore first sent to cells by minima of hashed n-grams. Texts at the
 least similarity miss each other in every cell with a chance below MISS. Then:
 
-1. Equal sets become one node. A node's home is the smallest node that most of its cells name.
-2. Each home builds an R-tree over its nodes and links them; a large home is split into blocks.
-   Nodes that are connected already are not compared again, so a block emits a tree of links.
+1. Equal sets become one node. Most of a node's cells name one smallest node; that node's own
+   choice is the home of both.
+2. Each home builds an R-tree over its nodes and links them; a large home is split into blocks
+   that all hold the home's first node. Nodes that are connected already are not compared
+   again, so a block emits a tree of links.
 3. Nodes that share a cell but are neither connected nor compared yet are bounded by their
    count vectors and then compared, which completes the links.
 """
@@ -211,32 +213,33 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     shared = cells.groupBy("cell").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("cell", "least")
     members = saved(cells.join(shared, "cell"), "cell-members")
     votes = members.groupBy("id", "n", "least").agg(F.count("*").alias("votes"))
-    homes = saved(votes.groupBy("id", "n").agg(F.min_by("least", F.struct((-F.col("votes")).alias("fewer"), "least")).alias("home")), "homes")
+    chosen = saved(votes.groupBy("id", "n").agg(F.min_by("least", F.struct((-F.col("votes")).alias("fewer"), "least")).alias("near")), "chosen")
+    homes = saved(chosen.join(chosen.select(F.col("id").alias("near"), F.col("near").alias("home")), "near").drop("near"), "homes")
     # 2. Homes link their nodes; sizes decide on the number of blocks.
     blocks = homes.groupBy("home").agg(F.greatest(F.ceil(F.count("*") / BLOCK_NODES), F.ceil(F.sum("n") / BLOCK_GRAMS)).alias("blocks"))
     placed = saved(homes.join(blocks, "home").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).drop("blocks"), "placed")
     texts = rows.join(small_side(placed.select("id"), BROADCAST_IDS), "id", "left_semi")
     sets = saved(texts.mapInArrow(_sets(words), "id long, grams binary"), "sets")
-    stay = placed.groupBy("home", "block").agg(F.count("*").alias("size")).where("size > 1").select("home", "block")
-    first = saved(placed.join(stay, ["home", "block"]).join(sets, "id").select("home", "block", "id", "grams")
+    held = placed.select("home", "block", "id")
+    held = held.unionByName(held.withColumn("id", F.col("home"))).distinct()
+    first = saved(held.join(sets, "id")
                   .groupBy("home", "block").applyInArrow(_link_block(percent), "a long, b long"), "links")
     # 3. Pairs in a cell that are neither connected nor compared: all but the cell's largest part meet the rest.
     part = components(first)
     known = placed.join(part, "id", "left").select("id", "home", "block", F.coalesce("component", "id").alias("part"))
-    known = saved(known.join(nodes.select("id", "point"), "id"), "parts")
-    open_cells = saved(members.select("cell", "id", "n").join(known.select("id", "part"), "id"), "cell-parts")
+    open_cells = saved(members.select("cell", "id", "n").join(known, "id"), "cell-parts")
     sizes = open_cells.groupBy("cell", "part").agg(F.count("*").alias("size"))
     mixed = sizes.groupBy("cell").agg(F.max_by("part", F.struct("size", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
     left = saved(open_cells.join(mixed.select("cell", "main"), "cell"), "open-cells")
-    a, b = (left.select("cell", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "part")), *extra)
+    a, b = (left.select("cell", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "part", "home", "block")), *extra)
             for s, extra in (("a", ["main"]), ("b", [])))
     pairs = (a.where("part_a != main").join(b, "cell")
-             .where("part_a != part_b and (part_b = main or id_a < id_b)")
+             .where("part_a != part_b and (home_a != home_b or block_a != block_b) and (part_b = main or id_a < id_b)")
              .where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)").select("id_a", "id_b").distinct())
-    of = lambda s: known.select(*(F.col(c).alias(f"{c}_{s}") for c in ("id", "home", "block", "point")))
+    of = lambda s: nodes.select(F.col("id").alias(f"id_{s}"), F.col("point").alias(f"point_{s}"))
     overlap = F.aggregate(F.zip_with("point_a", "point_b", lambda x, y: F.least(x, y).cast("int")), F.lit(0), lambda s, x: s + x)
     total = lambda p: F.aggregate(p, F.lit(0), lambda s, x: s + x.cast("int"))
-    close = saved(pairs.join(of("a"), "id_a").join(of("b"), "id_b").where("home_a != home_b or block_a != block_b")
+    close = saved(pairs.join(of("a"), "id_a").join(of("b"), "id_b")
                   .where(overlap * (100 + percent) >= percent * (total("point_a") + total("point_b")))
                   .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), "close-pairs")
     second = (close.join(sets.select(F.col("id").alias("a"), F.col("grams").alias("grams_a")), "a")
