@@ -14,8 +14,8 @@ least similarity miss each other in every cell with a chance below MISS. Then:
 2. Each home builds an R-tree over its nodes and links them; a large home is split into blocks
    that all hold the home's first node. Nodes that are connected already are not compared
    again, so a block emits a tree of links.
-3. Nodes that share a cell but are neither connected nor compared yet are bounded by their
-   count vectors and then compared, which completes the links.
+3. A node that shares a cell with an unconnected node of another block visits that block,
+   whose R-tree links it. Pairs are never listed, so the rows between steps follow the nodes.
 """
 
 from __future__ import annotations
@@ -104,12 +104,15 @@ class RTree:
         return found[enough(np.minimum(self.vectors[found], p).sum(1), self.sizes[found])]
 
 
-def link(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Component of each set, named by its first member, where sets link at a Jaccard similarity of ``percent``."""
+def link(sets: list[np.ndarray], percent: int, guests: np.ndarray | None = None) -> np.ndarray:
+    """Component of each set, named by its first member, where sets link at a Jaccard similarity of ``percent``.
+
+    With ``guests``, only links of these members are looked for.
+    """
     sizes = np.array([len(s) for s in sets])
     grams, begins = np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)])
     tree, part = RTree(points(grams, sizes), sizes), np.arange(len(sets))
-    for i in range(len(sets)):
+    for i in range(len(sets)) if guests is None else guests:
         others = tree.near(i, percent)
         others = others[part[others] != part[i]]
         if not len(others):
@@ -131,7 +134,7 @@ def _profiles(words: int, n_cells: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = np.arange(n_cells, dtype="u8")
         for b in batches:
-            sizes, nodes, cells, vectors = [], [], [], []
+            sizes, nodes, cells = [], [], []
             for t in b.column("text"):
                 g = ngrams(t.as_py(), words)
                 sizes.append(len(g))
@@ -144,13 +147,11 @@ def _profiles(words: int, n_cells: int):
                     for k in range(ROWS):
                         cell = _mix(cell + least[k::ROWS])
                     cells.append(cell.view("i8"))
-                    vectors.append(np.minimum(points(g, np.array([len(g)]))[0], 32767).astype("i2"))
                 else:
                     cells.append(np.empty(0, "i8"))
-                    vectors.append(np.empty(0, "i2"))
             yield pa.RecordBatch.from_arrays(
-                [b.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(cells, pa.list_(pa.int64())),
-                 pa.array(vectors, pa.list_(pa.int16()))], ["id", "n", "node", "cells", "point"])
+                [b.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(cells, pa.list_(pa.int64()))],
+                ["id", "n", "node", "cells"])
 
     return run
 
@@ -164,34 +165,21 @@ def _sets(words: int):
     return run
 
 
-def _link_block(percent: int):
+def _link_block(percent: int, visits: bool):
+    """Links within a block, as pairs of a node and its component; with ``visits``, only those of guests."""
+
     def run(block: pa.Table) -> pa.Table:
         ids = np.array(block["id"])
         order = np.argsort(ids)
-        data = block["grams"]
-        part = link([np.frombuffer(data[int(i)].as_py(), "u8") for i in order], percent)
-        ids = ids[order]
+        data, ids = block["grams"], ids[order]
+        guests = np.flatnonzero(np.array(block["guest"])[order]) if visits else None
+        part = link([np.frombuffer(data[int(i)].as_py(), "u8") for i in order], percent, guests)
         moved = part != np.arange(len(part))
         return pa.table({"a": ids[moved], "b": ids[part[moved]]})
 
     return run
 
 
-def _compare(percent: int):
-    """Keep the pairs whose sets are similar enough."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            keep = []
-            for x, y in zip(b.column("grams_a"), b.column("grams_b")):
-                x, y = np.frombuffer(x.as_py(), "u8"), np.frombuffer(y.as_py(), "u8")
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield b.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return run
-
-
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``df``: the key, ``n_shingles`` and ``component_id``, the smallest key it is linked with.
 
@@ -202,7 +190,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     """
     n_cells = math.ceil(math.log(MISS) / math.log(1 - (percent / 100) ** ROWS))
     rows = df.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
-    docs = saved(rows.mapInArrow(_profiles(words, n_cells), "id long, n long, node long, cells array<long>, point array<short>"), "profiles")
+    docs = saved(rows.mapInArrow(_profiles(words, n_cells), "id long, n long, node long, cells array<long>"), "profiles")
     # 1. Equal sets are one node, named by its smallest key.
     same = saved(docs.where("n > 0").groupBy("node", "n").agg(F.min("id").alias("first"), F.count("*").alias("size")), "equal-sets")
     copied = same.where("size > 1").select("node", "n", "first")
@@ -223,28 +211,25 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     held = placed.select("home", "block", "id")
     held = held.unionByName(held.withColumn("id", F.col("home"))).distinct()
     first = saved(held.join(sets, "id")
-                  .groupBy("home", "block").applyInArrow(_link_block(percent), "a long, b long"), "links")
-    # 3. Pairs in a cell that are neither connected nor compared: all but the cell's largest part meet the rest.
+                  .groupBy("home", "block").applyInArrow(_link_block(percent, False), "a long, b long"), "links")
+    # 3. Visits: all but a cell's largest part go to the other blocks of the cell that hold another part.
     part = components(first)
-    known = placed.join(part, "id", "left").select("id", "home", "block", F.coalesce("component", "id").alias("part"))
-    open_cells = saved(members.select("cell", "id", "n").join(known, "id"), "cell-parts")
-    sizes = open_cells.groupBy("cell", "part").agg(F.count("*").alias("size"))
+    known = saved(placed.join(part, "id", "left").select("id", "home", "block", F.coalesce("component", "id").alias("part")), "parts")
+    in_cells = saved(members.select("cell", "id").join(known, "id"), "cell-parts")
+    sizes = in_cells.groupBy("cell", "part").agg(F.count("*").alias("size"))
     mixed = sizes.groupBy("cell").agg(F.max_by("part", F.struct("size", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    left = saved(open_cells.join(mixed.select("cell", "main"), "cell"), "open-cells")
-    a, b = (left.select("cell", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "part", "home", "block")), *extra)
-            for s, extra in (("a", ["main"]), ("b", [])))
-    pairs = (a.where("part_a != main").join(b, "cell")
-             .where("part_a != part_b and (home_a != home_b or block_a != block_b) and (part_b = main or id_a < id_b)")
-             .where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)").select("id_a", "id_b").distinct())
-    of = lambda s: nodes.select(F.col("id").alias(f"id_{s}"), F.col("point").alias(f"point_{s}"))
-    overlap = F.aggregate(F.zip_with("point_a", "point_b", lambda x, y: F.least(x, y).cast("int")), F.lit(0), lambda s, x: s + x)
-    total = lambda p: F.aggregate(p, F.lit(0), lambda s, x: s + x.cast("int"))
-    close = saved(pairs.join(of("a"), "id_a").join(of("b"), "id_b")
-                  .where(overlap * (100 + percent) >= percent * (total("point_a") + total("point_b")))
-                  .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), "close-pairs")
-    second = (close.join(sets.select(F.col("id").alias("a"), F.col("grams").alias("grams_a")), "a")
-              .join(sets.select(F.col("id").alias("b"), F.col("grams").alias("grams_b")), "b")
-              .mapInArrow(_compare(percent), "a long, b long"))
+    left = saved(in_cells.join(mixed.select("cell", "main"), "cell"), "mixed-cells")
+    hosts = left.groupBy("cell", "home", "block").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+    visitors = left.where("part != main").select("cell", "id", "part", F.col("home").alias("from_home"), F.col("block").alias("from_block"))
+    visits = saved(visitors.join(hosts, "cell").where("(home != from_home or block != from_block) and (low != part or high != part)")
+                   .select("home", "block", "id").distinct(), "visits")
+    groups = visits.groupBy("home", "block").agg(F.ceil(F.count("*") / BLOCK_NODES).alias("groups"))  # each meets all of the block
+    guests = visits.join(groups, ["home", "block"]).select(
+        "home", "block", F.pmod(F.xxhash64("id"), "groups").alias("group"), "id", F.lit(True).alias("guest"))
+    at_home = placed.join(groups, ["home", "block"]).select(
+        "home", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("group"), "id", F.lit(False).alias("guest"))
+    second = saved(guests.unionByName(at_home).join(sets, "id")
+                   .groupBy("home", "block", "group").applyInArrow(_link_block(percent, True), "a long, b long"), "visit-links")
     edges = part.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(second)
     final = components(edges.unionByName(others.select(F.col("id").alias("a"), F.col("first").alias("b"))))
     return (docs.select("id", "n").join(final, "id", "left")
