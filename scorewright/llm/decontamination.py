@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.llm.automaton import PhraseAutomaton, words_of
-from scorewright.llm.store import saved, small_side
+from scorewright.llm.store import Shared, saved, small_side
 
 WINDOW = 13
 ONE_IN = 20  # a document is contaminated if at least one in so many of its words is hit
@@ -78,7 +78,7 @@ def find_contamination(df: DataFrame, items: DataFrame, key: str = "doc_id", tex
     chosen = items.select(F.col(item_key).cast("string").alias("item"), F.col(item_text).cast("binary").alias("text")).where("text is not null")
     if (chosen.agg(F.sum(F.octet_length("text"))).first()[0] or 0) > MAX_ITEM_BYTES:
         raise ValueError("the items are too large for one automaton; pass them in parts")
-    matcher = df.sparkSession.sparkContext.broadcast(ItemMatcher([(r.item, bytes(r.text)) for r in chosen.collect()], window))
+    matcher = Shared(df.sparkSession, ItemMatcher([(r.item, bytes(r.text)) for r in chosen.collect()], window))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = matcher.value

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.llm.automaton import PhraseAutomaton, words_of
+from scorewright.llm.store import Shared
 
 #: Phrases that name a licence wherever their words stand consecutively.
 BASE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -92,7 +93,7 @@ def scan_licenses(df: DataFrame, key: str = "doc_id", text: str = "text", base:
 
     Null and empty texts have no words and no labels. Other columns are ignored; nothing is shuffled.
     """
-    matcher = df.sparkSession.sparkContext.broadcast(  # as large as the wordings
+    matcher = Shared(df.sparkSession,  # as large as the wordings
         LicenseMatcher(BASE_PHRASES if base is None else base, WORDINGS if wordings is None else wordings))
     kinds = {"n_words": pa.int64(), "n_base": pa.int64(), "first_word": pa.int64(), "last_word": pa.int64(), "base_labels": pa.string(),
              "labels": pa.string(), "score": pa.float64(),

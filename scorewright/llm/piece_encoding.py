@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.llm.pieces import PieceModel, best_path, units
-from scorewright.llm.store import saved
+from scorewright.llm.store import Shared, saved
 
 LONGEST_UNIT = 48  # longer units do not enter the shared table
 FREQUENT_UNITS = 262_144
@@ -117,9 +117,9 @@ def encode(df: DataFrame, model: PieceModel, key: str = "doc_id", text: str = "t
     spark = df.sparkSession
     rows = df.select(F.col(key).alias("id"), F.col(text).alias("text"))
     table = saved(encode_units(frequent_units(rows), model).where("ids is not null"), "encoded-units")
-    shared = spark.sparkContext.broadcast(  # at most FREQUENT_UNITS entries of LONGEST_UNIT characters
+    shared = Shared(spark,  # at most FREQUENT_UNITS entries of LONGEST_UNIT characters
         {u: array("i", ids).tobytes() for u, ids in table.toLocalIterator()})
-    pieces = spark.sparkContext.broadcast(model)
+    pieces = Shared(spark, model)
 
     def encode_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookup = _Encodings(shared.value, pieces.value)
@@ -136,7 +136,7 @@ def encode(df: DataFrame, model: PieceModel, key: str = "doc_id", text: str = "t
 def decode(df: DataFrame, model: PieceModel, key: str = "doc_id", ids: str = "token_ids") -> DataFrame:
     """The inverse of :func:`encode`: the key and ``text``. A null array gives a null text."""
     names = {i: p.encode() for p, i in model.ids.items()} | {i: bytes([b]) for b, i in enumerate(model.byte_ids)}
-    shared = df.sparkSession.sparkContext.broadcast(names)
+    shared = Shared(df.sparkSession, names)
 
     def decode_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:

@@ -1,10 +1,12 @@
-"""Intermediate tables, size-checked broadcasts and helper column names."""
+"""Intermediate tables and broadcasts of checked size."""
 
 from __future__ import annotations
 
+import pickle
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.session import work_path
@@ -26,10 +28,15 @@ def small_side(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
-def free_name(df: DataFrame, base: str) -> str:
-    """A column name that no column of ``df`` has, whatever its case."""
-    taken = {c.lower() for c in df.columns}
-    name = f"_{base}"
-    while name.lower() in taken:
-        name = f"_{name}"
-    return name
+class Shared:
+    """A broadcast value of bounded size whose classes travel with it; unpacked once per task."""
+
+    def __init__(self, spark: SparkSession, value: object):
+        self._packed = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+        self._value = None
+
+    @property
+    def value(self) -> object:
+        if self._value is None:
+            self._value = pickle.loads(self._packed.value)
+        return self._value

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.llm.pieces import PieceModel, units
+from scorewright.llm.store import Shared
 
 
 def terminal_counts(words: Iterable[str], model: PieceModel) -> dict[str, int]:
@@ -50,7 +51,7 @@ def count_tokens(df: DataFrame, model: PieceModel, key: str = "doc_id", text: st
     Null and empty texts have 0 tokens; repeated rows are counted each on its own; other
     columns are ignored. There is no shuffle: batches are independent.
     """
-    shared = df.sparkSession.sparkContext.broadcast(model)  # as large as the vocabulary
+    shared = Shared(df.sparkSession, model)  # as large as the vocabulary
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.llm.automaton import WORD_BYTES
-from scorewright.llm.store import saved, small_side
+from scorewright.llm.store import Shared, saved, small_side
 
 BUCKET_BITS = 18
 SIZES = (3, 4, 5)  # bytes of an n-gram; a word's first and last n-grams hold the space beside it
@@ -161,7 +161,7 @@ def score(df: DataFrame, model: tuple[np.ndarray, float] | None, key: str = "doc
 
     Texts without words, null ones among them, score 0, as does every text without a model.
     """
-    shared = df.sparkSession.sparkContext.broadcast(model)  # one number per bucket
+    shared = Shared(df.sparkSession, model)  # one number per bucket
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
