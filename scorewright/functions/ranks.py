@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorewright.session import materialize
+
 
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "position",
                     partitions: int | None = None) -> DataFrame:
@@ -19,7 +21,8 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.select("*", *[o.alias(f"_k{i}") for i, o in enumerate(order)])
     keys = [F.col(f"_k{i}") for i in range(len(order))]
-    ranged = keyed.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    # Range boundaries are sampled anew by every run of the shuffle, so the tagged rows are written once.
+    ranged = materialize(keyed.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()))
     local = Window.partitionBy("_pid").orderBy(*keys)
     ranged = ranged.withColumn("_local", F.row_number().over(local) - 1)
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

@@ -117,7 +117,7 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))
 
 
-def approx_profile(df: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per column: exact row and null counts and a HyperLogLog estimate of the
     distinct non-null values (NaN counts as null).
 

@@ -173,6 +173,22 @@ def _prefix_aucs(valid_in: DataFrame, model) -> dict[int, float | None]:
     return {r["_trees"]: r["auc"] for r in E.auc_table(long, "_margin", "BP", by=["_trees"]).collect()}
 
 
+def best_prefix(aucs: dict[int, float], budget: int, patience: int, tol: float) -> tuple[int, float, int | None]:
+    """The tree count with the largest AUC, that AUC, and where training stops (None: not yet).
+
+    Only a gain above ``tol`` renews the patience; smaller gains still count as the best."""
+    best_n, best_auc, gain_n, gain_auc = 0, -1.0, 0, -1.0
+    for n in range(1, budget + 1):
+        a = aucs.get(n)
+        if a is not None and a > best_auc:
+            best_n, best_auc = n, a
+        if a is not None and a > gain_auc + tol:
+            gain_n, gain_auc = n, a
+        if n - gain_n >= patience:
+            return best_n, best_auc, n
+    return best_n, best_auc, None
+
+
 def train_boosted_early_stop(spark: SparkSession, data_dir: str, max_trees: int = 1000, patience: int = 10,
                              tol: float = 1e-4) -> DataFrame:
     """Boosting on 80% row subsamples that stops once validation AUC has not
@@ -196,14 +212,7 @@ def train_boosted_early_stop(spark: SparkSession, data_dir: str, max_trees: int
         while True:
             model = _gbt(budget).fit(fit_in)
             aucs = _prefix_aucs(valid_in, model)
-            best_n, best_auc, stop = 0, -1.0, None
-            for n in range(1, budget + 1):
-                a = aucs.get(n)
-                if a is not None and a > best_auc + tol:
-                    best_n, best_auc = n, a
-                if n - best_n >= patience:
-                    stop = n
-                    break
+            best_n, best_auc, stop = best_prefix(aucs, budget, patience, tol)
             if stop is not None or budget >= max_trees:
                 break
             budget = min(max_trees, budget * 2)

@@ -145,3 +145,13 @@ def test_shapley_values_add_up_and_match_brute_force():
                         w = factorial(len(s)) * factorial(3 - len(s) - 1) / factorial(3)
                         total += w * (value(x[r], b, set(s) | {i}) - value(x[r], b, set(s)))
             assert abs(phi[r, i] - total / len(z)) < 1e-9
+
+
+def test_global_positions_are_gapless(spark):
+    from pyspark.sql import functions as F
+
+    from scorewright.functions.ranks import global_position
+
+    df = spark.range(1_000_000).select((F.xxhash64("id") % 500_000).alias("k"), "id")
+    r = global_position(df, [F.col("k"), F.col("id")]).agg(F.countDistinct("position"), F.min("position"), F.max("position")).first()
+    assert tuple(r) == (1_000_000, 0, 999_999)

@@ -15,3 +15,11 @@ def test_search_topk_and_stacking(spark, small_dir):
     assert sorted((r["family"], r["rank"]) for r in top) == sorted((f, i) for f in tuning.FAMILIES for i in (1, 2))
     stack = tuning.stacking(spark, small_dir, k=3).collect()
     assert len(stack) == len(tuning.C_GRID) and sum(r["best"] for r in stack) == 1
+
+
+def test_early_stop_reports_the_largest_auc():
+    from scorewright.plans.models import best_prefix
+
+    aucs = {1: 0.7, 2: 0.8, 3: 0.8004, 4: 0.8002, 5: 0.79}
+    assert best_prefix(aucs, 5, patience=3, tol=0.001) == (3, 0.8004, 5)
+    assert best_prefix(aucs, 3, patience=3, tol=0.001) == (3, 0.8004, None)
