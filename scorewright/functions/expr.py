@@ -6,6 +6,7 @@ code generation.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -80,6 +81,18 @@ def month_from_yyyymmdd(c: str | Column) -> Column:
             .otherwise(F.try_to_date(F.substring(text, 1, 6), "yyyyMM")))
 
 
+def may_fall_in_months(c: str | Column, first: dt.date, last: dt.date | None = None) -> Column:
+    """Whether a YYYYMMDD number can lie in the months from ``first`` to ``last``.
+
+    It holds for every row that ``month_from_yyyymmdd`` puts in these months. As it compares
+    the stored column with constants, the scan can use it to skip data."""
+    x = col(c)
+    inside = x >= first.year * 10_000 + first.month * 100
+    if last is not None:
+        inside = inside & (x <= last.year * 10_000 + last.month * 100 + 99)
+    return inside | (x < 10_000_000) | (x > 99_999_999)
+
+
 def months_apart(later: str | Column, earlier: str | Column) -> Column:
     """12 x year difference + month difference, as an integer."""
     later, earlier = col(later), col(earlier)

@@ -4,31 +4,21 @@ Exact quantiles interpolate linearly between neighbours (the position of
 probability p among n sorted values is p x (n - 1)), skip nulls and count
 infinities as values.
 
-Two exact plans:
-
-- ``builtin``: Spark's ``percentile`` aggregate. Partial aggregation keeps a
-  map of distinct values per task, and one task per group merges them, so it
-  suits columns whose number of distinct values is bounded (codes, ages,
-  amounts in cents over a known range).
-- ``distributed``: value counts are range-partitioned; each partition ranks
-  its own slice, partition offsets come from a small table, and only the
-  values at the target ranks are kept. No task ever holds more than one range
-  partition, however many distinct values a column has.
-
-``auto`` measures the distinct count with a HyperLogLog sketch first and picks
-``builtin`` below ``max_distinct`` distinct values per group.
+Counts per distinct value are range-partitioned; each partition ranks its own
+slice, starting from the number of values in the partitions before it, and only
+the values at the wanted ranks are kept. No task holds more than one range
+partition, however many distinct values a column has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.functions.expr import col, nan_to_null
-
-MAX_DISTINCT_IN_TASK = 2_000_000
+from scorewright.functions.ranks import totals_below
 
 
 def long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -40,100 +30,42 @@ def long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -
     return out.where(F.col("value").isNotNull())
 
 
-def _builtin(long: DataFrame, probs: Sequence[float], keys: list[str]) -> DataFrame:
-    return long.groupBy(*keys).agg(
-        F.count("value").alias("n"),
-        F.percentile(F.col("value"), list(probs)).alias("q"),
-    )
-
-
-def _distributed(long: DataFrame, probs: Sequence[float], keys: list[str], partitions: int | None) -> DataFrame:
-    spark = long.sparkSession
-    from scorewright.session import materialize
-
-    # Value counts feed the ranks, the partition offsets and the targets.
-    counts = materialize(long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt")))
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(n_parts, *keys, "value").withColumn("pid", F.spark_partition_id())
-    w_local = Window.partitionBy("pid", *keys).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    ranged = ranged.withColumn("cum_local", F.sum("cnt").over(w_local))
-    part_tot = ranged.groupBy("pid", *keys).agg(F.sum("cnt").alias("part_n"))
-    w_off = Window.partitionBy(*keys).orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
-    w_all = Window.partitionBy(*keys)
-    part_tot = part_tot.select(
-        "pid", *keys,
-        F.coalesce(F.sum("part_n").over(w_off), F.lit(0)).alias("offset"),
-        F.sum("part_n").over(w_all).alias("n"),
-    )
-    ranked = ranged.join(F.broadcast(part_tot), ["pid", *keys]).select(
-        *keys, "value", "n",
-        (F.col("offset") + F.col("cum_local") - F.col("cnt")).alias("first_rank"),
-        (F.col("offset") + F.col("cum_local")).alias("end_rank"),
-    )
-    targets = part_tot.select(*keys, "n").distinct()
-    targets = targets.select(
-        *keys, "n",
-        F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("pi", "p"),
-    ).withColumn("pos", F.col("p") * (F.col("n") - 1))
-    targets = targets.select(
-        *keys, "n", "pi", "pos",
-        F.inline(F.array(
-            F.struct(F.lit("lo").alias("side"), F.floor("pos").alias("rank")),
-            F.struct(F.lit("hi").alias("side"), F.ceil("pos").alias("rank")),
-        )),
-    )
-    r, t = ranked.alias("r"), targets.alias("t")
-    cond = [F.col(f"r.{k}") == F.col(f"t.{k}") for k in keys] + [
-        F.col("t.rank") >= F.col("r.first_rank"), F.col("t.rank") < F.col("r.end_rank")]
-    hits = r.join(F.broadcast(t), cond).select(
-        *[F.col(f"t.{k}").alias(k) for k in keys], F.col("t.n").alias("n"), "t.pi", "t.pos", "t.side",
-        F.col("r.value").alias("value"))
-    per_p = hits.groupBy(*keys, "n", "pi", "pos").agg(
-        F.first(F.when(F.col("side") == "lo", F.col("value")), ignorenulls=True).alias("lo"),
-        F.first(F.when(F.col("side") == "hi", F.col("value")), ignorenulls=True).alias("hi"),
-    )
-    frac = F.col("pos") - F.floor("pos")
-    per_p = per_p.withColumn(
-        "qv", F.when(frac == 0, F.col("lo")).otherwise(F.col("lo") + (F.col("hi") - F.col("lo")) * frac))
-    return per_p.groupBy(*keys, "n").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("pi", "qv"))), lambda s: s["qv"]).alias("q"))
-
-
 def quantile_table(df: DataFrame, columns: Sequence[str], probs: Sequence[float], by: Sequence[str] = (),
-                   method: str = "auto", max_distinct: int = MAX_DISTINCT_IN_TASK,
                    partitions: int | None = None) -> DataFrame:
     """One row per (by..., column): ``n`` non-null values and ``q``, the exact
     quantiles at ``probs`` in order (NULL when n = 0).
 
-    Columns with no non-null value still get a row.
+    Without ``by``, columns with no non-null value still get a row.
     """
-    by = list(by)
-    keys = by + ["column"]
-    long = long_values(df, columns, by)
-    if method == "auto":
-        widest = long.groupBy(*keys).agg(F.approx_count_distinct("value", 0.05).alias("d")).agg(F.max("d")).first()[0]
-        method = "builtin" if (widest or 0) <= max_distinct else "distributed"
-    if method == "builtin":
-        out = _builtin(long, probs, keys)
-    elif method == "distributed":
-        out = _distributed(long, probs, keys, partitions)
-    else:
-        raise ValueError(f"unknown quantile method {method!r}")
+    keys = [*by, "column"]
+    counts = long_values(df, columns, by).groupBy(*[col(k) for k in keys], "value").agg(F.count(F.lit(1)).alias("rows"))
+    ranked = totals_below(counts, keys, "value", ["rows"], partitions).withColumnRenamed("rows_total", "n")
+
+    wanted, first, last = F.array(*[F.lit(float(p)) for p in probs]), F.col("rows_below"), F.col("n") - 1
+    # Kept are the neighbours of the wanted positions, at most two values for each.
+    near = ranked.where(F.exists(wanted, lambda p: (p * last > first - 1) & (p * last < first + F.col("rows"))))
+    found = near.groupBy(*[col(k) for k in keys], "n").agg(F.collect_list(F.struct("rows_below", "rows", "value")).alias("near"))
+
+    def value_at(rank):
+        return F.filter("near", lambda v: (rank >= v["rows_below"]) & (rank < v["rows_below"] + v["rows"]))[0]["value"]
+
+    def quantile(p):
+        lo, hi = value_at(F.floor(p * last)), value_at(F.ceil(p * last))
+        return F.when(lo == hi, lo).otherwise((F.ceil(p * last) - p * last) * lo + (p * last - F.floor(p * last)) * hi)
+
+    out = found.select(*[col(k) for k in keys], "n", F.transform(wanted, quantile).alias("q"))
     if by:
         return out
-    spark = df.sparkSession
-    names = spark.createDataFrame([(c,) for c in columns], "column string")
-    return names.join(out, "column", "left").select(
-        "column", F.coalesce("n", F.lit(0)).alias("n"), "q")
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    return names.join(out, "column", "left").select("column", F.coalesce("n", F.lit(0)).alias("n"), "q")
 
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                    method: str = "auto") -> dict[str, list[float | None]]:
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
     """Exact quantiles collected to the driver: ``{column: [q at each p]}``.
 
     The result is model-sized (columns x probabilities numbers).
     """
-    rows = quantile_table(df, columns, probs, method=method).collect()
+    rows = quantile_table(df, columns, probs).collect()
     out = {}
     for r in rows:
         out[r["column"]] = list(r["q"]) if r["q"] is not None else [None] * len(probs)

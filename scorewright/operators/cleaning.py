@@ -64,13 +64,13 @@ def _apply_range_rules(df: DataFrame, before: dict) -> DataFrame:
     return df
 
 
-def fit_business_cleaning(df: DataFrame, method: str = "auto") -> CleaningState:
+def fit_business_cleaning(df: DataFrame) -> CleaningState:
     """Two aggregate passes: medians before the range rules, then medians of
     the imputed columns after them."""
     before_cols = [c for c, _, r in _range_rules() if r is None]
-    before = {c: q[0] for c, q in exact_quantiles(df, before_cols, [0.5], method=method).items()}
+    before = {c: q[0] for c, q in exact_quantiles(df, before_cols, [0.5]).items()}
     ranged = _apply_range_rules(df, before)
-    after = {c: q[0] for c, q in exact_quantiles(ranged, P.MEDIAN_FILL, [0.5], method=method).items()}
+    after = {c: q[0] for c, q in exact_quantiles(ranged, P.MEDIAN_FILL, [0.5]).items()}
     return CleaningState(before=before, after=after)
 
 
@@ -96,9 +96,9 @@ def iqr_fences(q1, q3, factor: float = P.IQR_FACTOR):
     return _num(lo), _num(hi)
 
 
-def fence_table(df: DataFrame, columns: Sequence[str], method: str = "auto") -> dict[str, dict]:
+def fence_table(df: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
     """Per column: q1, median, q3, lower, upper (exact, non-null values)."""
-    qs = exact_quantiles(df, columns, [0.25, 0.5, 0.75], method=method)
+    qs = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
     out = {}
     for c in columns:
         q1, med, q3 = (qs.get(c) or [None] * 3)
@@ -211,18 +211,17 @@ class Preprocessor:
     dummies on the eligible rows of ``df`` (the modelling window)."""
 
     def __init__(self, numeric=tuple(P.MODEL_NUMERIC), categorical=tuple(P.CATEGORICAL),
-                 rare_threshold: float = P.RARE_THRESHOLD, method: str = "auto"):
+                 rare_threshold: float = P.RARE_THRESHOLD):
         self.numeric = list(numeric)
         self.categorical = list(categorical)
         self.rare_threshold = rare_threshold
-        self.method = method
 
     def fit(self, df: DataFrame, cleaning: CleaningState | None = None) -> PreprocessorModel:
-        cleaning = cleaning or fit_business_cleaning(df, self.method)
+        cleaning = cleaning or fit_business_cleaning(df)
         rows = apply_business_cleaning(df, cleaning).where(eligible(df))
         rows = rows.select(*[col(c) for c in self.numeric + self.categorical]).persist()
         try:
-            numeric = fence_table(rows, self.numeric, self.method)
+            numeric = fence_table(rows, self.numeric)
             shares = level_shares(rows, self.categorical).collect()
         finally:
             rows.unpersist()

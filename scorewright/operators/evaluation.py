@@ -2,9 +2,9 @@
 confusion matrices at cut-offs, and the population stability index.
 
 None of these needs a global sort. Scores are first reduced to counts per
-distinct score (partial aggregation), then ranked inside fixed score buckets;
-bucket offsets come from a small table. The exact AUC therefore never puts
-all rows, or all distinct scores of a model, into one task.
+distinct score (partial aggregation), then ranked inside ranges of scores that
+follow the data. The exact AUC therefore never puts all rows, or all distinct
+scores of a model, into one task.
 """
 
 from __future__ import annotations
@@ -17,10 +17,7 @@ from pyspark.sql import functions as F
 from scorewright import presets as P
 from scorewright.functions.expr import col, finite_or_null, nan_to_null
 from scorewright.functions.quantiles import quantile_table
-from scorewright.session import materialize
-
-SCORE_BUCKETS = 1024
-
+from scorewright.functions.ranks import totals_below
 
 def _bucket(score: Column, buckets: int) -> Column:
     """A monotone bucket of a score: scores are clipped to [0, 1] for bucketing
@@ -37,34 +34,16 @@ def score_counts(df: DataFrame, score: str, label: str, by: Sequence[str] = ())
         F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg"))
 
 
-def ranked_counts(counts: DataFrame, by: Sequence[str] = (), buckets: int = SCORE_BUCKETS) -> DataFrame:
+def ranked_counts(counts: DataFrame, by: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
     """Add, per distinct score, the positives and negatives strictly below it
     (``pos_below``, ``neg_below``) and the group totals (``pos_total``, ``neg_total``)."""
-    by = list(by)
-    # The distinct-score counts feed both the bucket offsets and the ranks:
-    # materialise them so the scored rows are read once.
-    c = materialize(counts).withColumn("_bk", _bucket(F.col("score"), buckets))
-    per_bucket = c.groupBy(*by, "_bk").agg(F.sum("pos").alias("bp"), F.sum("neg").alias("bn"))
-    prev = Window.partitionBy(*by).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*by)
-    offsets = per_bucket.select(
-        *by, "_bk",
-        F.coalesce(F.sum("bp").over(prev), F.lit(0)).alias("op"), F.coalesce(F.sum("bn").over(prev), F.lit(0)).alias("on"),
-        F.sum("bp").over(whole).alias("_pos_total"), F.sum("bn").over(whole).alias("_neg_total"))
-    inner = Window.partitionBy(*by, "_bk").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    c = c.withColumns({"ip": F.coalesce(F.sum("pos").over(inner), F.lit(0)),
-                       "in_": F.coalesce(F.sum("neg").over(inner), F.lit(0))})
-    # offsets hold one row per (group, bucket): at most groups x buckets rows.
-    c = c.join(F.broadcast(offsets), [*by, "_bk"])
-    return c.select(*by, "score", "pos", "neg",
-                    (F.col("op") + F.col("ip")).alias("pos_below"), (F.col("on") + F.col("in_")).alias("neg_below"),
-                    F.col("_pos_total").alias("pos_total"), F.col("_neg_total").alias("neg_total"))
-
-
-def auc_table(df: DataFrame, score: str, label: str, by: Sequence[str] = (), buckets: int = SCORE_BUCKETS) -> DataFrame:
+    return totals_below(counts, by, "score", ["pos", "neg"], partitions)
+
+
+def auc_table(df: DataFrame, score: str, label: str, by: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
     """Exact AUC per group: the share of (positive, negative) pairs where the
     positive scores higher, ties counting one half; NULL with one class."""
-    r = ranked_counts(score_counts(df, score, label, by), by, buckets)
+    r = ranked_counts(score_counts(df, score, label, by), by, partitions)
     agg = r.groupBy(*by).agg(
         F.first("pos_total").alias("n_pos"), F.first("neg_total").alias("n_neg"),
         F.sum(F.col("pos").cast("double") * F.col("neg_below") + 0.5 * F.col("pos") * F.col("neg")).alias("_w"))
@@ -92,10 +71,10 @@ def approx_auc_table(df: DataFrame, score: str, label: str, by: Sequence[str] =
                       (2 * auc - 1).alias("gini"))
 
 
-def roc_curve(df: DataFrame, score: str, label: str, by: Sequence[str] = (), buckets: int = SCORE_BUCKETS) -> DataFrame:
+def roc_curve(df: DataFrame, score: str, label: str, by: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
     """One point per distinct score t: tp / fp = positives / negatives scoring
     at least t, and their rates; every point is kept."""
-    r = ranked_counts(score_counts(df, score, label, by), by, buckets)
+    r = ranked_counts(score_counts(df, score, label, by), by, partitions)
     tp = F.col("pos_total") - F.col("pos_below")
     fp = F.col("neg_total") - F.col("neg_below")
     return r.select(*by, F.col("score").alias("threshold"), tp.cast("bigint").alias("tp"), fp.cast("bigint").alias("fp"),

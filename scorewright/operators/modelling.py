@@ -14,6 +14,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -81,6 +82,7 @@ class BundleMeta:
     threshold: float
     fills: dict
     metrics: dict = field(default_factory=dict)
+    has_preprocessor: bool = True
     created_at: str = field(default_factory=lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat())
 
 
@@ -95,6 +97,7 @@ class Bundle:
         return list(self.meta.var_model)
 
     def save(self, spark: SparkSession, path: str) -> None:
+        self.meta.has_preprocessor = self.preprocessor is not None
         self.model.write().overwrite().save(f"{path}/model")
         if self.preprocessor is not None:
             self.preprocessor.save(spark, f"{path}/preprocessor")
@@ -103,13 +106,16 @@ class Bundle:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Bundle:
-        meta = BundleMeta(**json.loads(spark.read.json(f"{path}/meta").first()["meta"]))
-        model = PipelineModel.load(f"{path}/model")
+        """Read a stored bundle; FileNotFoundError when the folder holds none."""
         try:
-            pre = PreprocessorModel.load(spark, f"{path}/preprocessor")
-        except Exception:
-            pre = None
-        return cls(meta, model, pre)
+            stored = spark.read.json(f"{path}/meta")  # written last
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            raise FileNotFoundError(f"no model bundle at {path}") from e
+        meta = BundleMeta(**json.loads(stored.first()["meta"]))
+        pre = PreprocessorModel.load(spark, f"{path}/preprocessor") if meta.has_preprocessor else None
+        return cls(meta, PipelineModel.load(f"{path}/model"), pre)
 
     def score(self, df: DataFrame, threshold: float | None = None, keep: Sequence[str] = ()) -> DataFrame:
         """Probability of a good payer, the decision at the threshold (score >=

@@ -31,7 +31,7 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, _INTEGRAL + _FLOATING)]
 
 
-def describe(df: DataFrame, columns: Sequence[str] | None = None, method: str = "auto") -> DataFrame:
+def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per numeric column: dtype, n, mean, sample std, min, quartiles, max.
     NaN counts as null; infinities are values.
 
@@ -58,7 +58,7 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, method: str =
     stats = long.groupBy("column").agg(
         F.count("d").alias("n"), (F.first("s") + F.avg("d")).alias("mean"), F.stddev_samp("d").alias("std"))
     ends = long_values(df, columns).groupBy("column").agg(F.min("value").alias("min"), F.max("value").alias("max"))
-    qs = quantile_table(df, columns, [0.25, 0.5, 0.75], method=method)
+    qs = quantile_table(df, columns, [0.25, 0.5, 0.75])
     types = spark.createDataFrame([(c, _dtype(fields[c])) for c in columns], "column string, dtype string")
     out = types.join(stats, "column", "left").join(ends, "column", "left").join(qs.drop("n"), "column", "left")
     return out.select(

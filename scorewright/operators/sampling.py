@@ -31,8 +31,7 @@ def hash_rank(df: DataFrame, by: Sequence[str], h: str, bits: int = RANK_BUCKET_
     prev = Window.partitionBy(*by).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*by, "_bk", F.coalesce(F.sum("_c").over(prev), F.lit(0)).alias("_off"),
                             F.sum("_c").over(Window.partitionBy(*by)).alias("_size"))
-    # At most groups x 2^bits rows, so the offsets table is broadcast.
-    d = d.join(F.broadcast(offsets), [*by, "_bk"])
+    d = d.join(offsets, [*by, "_bk"])  # partitioned as the window below needs it
     inner = Window.partitionBy(*by, "_bk").orderBy(col(h))
     d = d.withColumn("_rank", F.col("_off") + F.row_number().over(inner) - 1)
     return d.drop("_bk", "_off")

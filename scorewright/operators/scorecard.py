@@ -126,12 +126,11 @@ def marginal_analysis(df: DataFrame, variables: Sequence[str], label: str, weigh
     return scorecard_from_counts(risk_cardinality(df, variables, label, weight), numeric)
 
 
-def quantile_binned(df: DataFrame, variables: Sequence[str], q: int, method: str = "auto"
-                    ) -> tuple[DataFrame, dict[str, list[float]]]:
+def quantile_binned(df: DataFrame, variables: Sequence[str], q: int) -> tuple[DataFrame, dict[str, list[float]]]:
     """Replace each numeric variable by its equal-frequency bin id (right-closed
     bins, merged edges); returns the frame and the edges per variable."""
     probs = [i / q for i in range(q + 1)]
-    qs = exact_quantiles(df, variables, probs, method=method)
+    qs = exact_quantiles(df, variables, probs)
     edges = {v: equal_frequency_edges(qs[v]) for v in variables}
     binned = df.withColumns({v: bin_of(nan_to_null(col(v).cast("double")), edges[v]) for v in variables})
     return binned, edges

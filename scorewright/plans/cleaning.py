@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright import presets as P
-from scorewright.functions.expr import col, nan_to_null
+from scorewright.functions.expr import col, may_fall_in_months, nan_to_null
 from scorewright.operators import cleaning as C
 from scorewright.operators.filters import ELIGIBILITY_RULES, eligible, rule_predicates, window_split
 from scorewright.plans.common import data_key, engineered, output_path
@@ -40,7 +40,7 @@ def windows() -> list[tuple[str, object, object]]:
 def model_rows(spark: SparkSession, data_dir: str, window: str = "model") -> DataFrame:
     """Eligible cleaned rows of one window (bounds inclusive on Gen_Demande)."""
     lo, hi = dict((n, (s, e)) for n, s, e in windows())[window]
-    df = cleaned(spark, data_dir)
+    df = cleaned(spark, data_dir).where(may_fall_in_months(P.APPLICATION_DATE, lo, hi))
     return df.where(eligible(df) & col("Gen_Demande").between(F.lit(lo), F.lit(hi)))
 
 

@@ -112,7 +112,7 @@ def scoring_bundle(spark: SparkSession, data_dir: str, version: str = VERSION,
         return _BUNDLES[k]
     try:
         b = M.Bundle.load(spark, bundle_path(spark, data_dir, version))
-    except Exception:
+    except FileNotFoundError:
         b = _fit_scoring_model(spark, data_dir, version, features)
     _BUNDLES[k] = b
     return b

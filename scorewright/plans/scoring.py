@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright import presets as P
-from scorewright.functions.expr import col, finite_or_null, nan_to_null
+from scorewright.functions.expr import col, finite_or_null, may_fall_in_months, nan_to_null
 from scorewright.functions.ranks import global_position
 from scorewright.operators import evaluation as E
 from scorewright.operators import modelling as M
@@ -17,7 +17,7 @@ from scorewright.operators.cleaning import CleaningState, apply_business_cleanin
 from scorewright.operators.filters import eligible
 from scorewright.plans import models as MD
 from scorewright.plans.common import engineered
-from scorewright.sources.requests import validate_score_requests
+from scorewright.sources.requests import absent_features, validate_score_requests
 from scorewright.sources.tables import SNAPSHOT_FEATURES, read_table
 
 SNAPSHOT_VERSION = "1.2.0"
@@ -47,7 +47,8 @@ def score_raw_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     encoding (never refitted on this batch), model; ineligible rows are flagged."""
     bundle = MD.scoring_bundle(spark, data_dir)
     pre = bundle.preprocessor
-    df = engineered(spark, data_dir).where(col("Gen_Demande") >= F.lit(RAW_SCORING_FROM))
+    recent = may_fall_in_months(P.APPLICATION_DATE, RAW_SCORING_FROM) & (col("Gen_Demande") >= F.lit(RAW_SCORING_FROM))
+    df = engineered(spark, data_dir).where(recent)
     df = apply_business_cleaning(df, CleaningState(**pre.state.cleaning))
     enc = pre.transform(df, flag_only=True)
     return bundle.score(enc, keep=[*P.KEY, "eligible"])
@@ -68,18 +69,30 @@ def resolve_version(registry: list[dict], version: str | None = None) -> dict:
     return by_name[version]
 
 
-def versioned_model_scoring(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
-    """Score accepted records with the resolved version's bundle, threshold
-    (0.5 when the registry has none) and feature order."""
-    reg = resolve_version(model_registry(spark, data_dir), version)
-    features = list(reg["var_model"])
-    records = accepted_records(spark, data_dir)
-    missing = [f for f in features if f not in records.columns]
+def score_with_version(spark: SparkSession, requests: DataFrame, registered: dict, bundle_folder: str) -> DataFrame:
+    """Score the accepted records of ``requests`` with a registered version: its stored bundle,
+    threshold (0.5 when it has none) and features.
+
+    FileNotFoundError when the folder holds no bundle; ValueError when a feature is in no record."""
+    bundle = M.Bundle.load(spark, bundle_folder)
+    missing = absent_features(requests, registered["var_model"])
     if missing:
-        raise ValueError(f"input lacks the features of version {reg['model_version']}: {missing}")
-    bundle = MD.scoring_bundle(spark, data_dir, reg["model_version"], features)
-    threshold = reg["threshold"] if reg["threshold"] is not None else P.EVAL_THRESHOLD
-    return bundle.score(records, threshold=threshold, keep=["request_id", "record_index"])
+        raise ValueError(f"input lacks the features of version {registered['model_version']}: {missing}")
+    accepted, _ = validate_score_requests(requests, registered["var_model"])
+    threshold = registered["threshold"] if registered["threshold"] is not None else P.EVAL_THRESHOLD
+    return bundle.score(accepted, threshold=threshold, keep=["request_id", "record_index"])
+
+
+def versioned_model_scoring(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
+    """Score accepted records with a registered model version.
+
+    A named version must have a stored bundle. Without a name, the latest version is used, and
+    trained first if this data folder has no bundle of it yet."""
+    registered = resolve_version(model_registry(spark, data_dir), version)
+    if version is None:
+        MD.scoring_bundle(spark, data_dir, registered["model_version"], registered["var_model"])
+    return score_with_version(spark, read_table(spark, data_dir, "score_requests"), registered,
+                              MD.bundle_path(spark, data_dir, registered["model_version"]))
 
 
 def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright import presets as P
@@ -33,10 +33,22 @@ def rejection_reason(body: Column) -> Column:
             .otherwise(F.lit(None).cast("string")))
 
 
+def delivery_order() -> Column:
+    """What orders the deliveries of a request: ``received_at``, then ``sent_at``, then the body's hash."""
+    return F.struct("received_at", "sent_at", F.xxhash64("body").alias("body_hash"))
+
+
 def first_delivery(requests: DataFrame) -> DataFrame:
-    """One row per request_id: the earliest delivery (ties by sent_at)."""
-    w = Window.partitionBy("request_id").orderBy(F.col("received_at"), F.col("sent_at"))
-    return requests.withColumn("_d", F.row_number().over(w)).where(F.col("_d") == 1).drop("_d")
+    """One row per request_id: the earliest delivery. Repeats are reduced before the shuffle."""
+    row = F.struct(*[F.col(f"`{c}`") for c in requests.columns])
+    return requests.groupBy("request_id").agg(F.min_by(row, delivery_order()).alias("_first")).select("_first.*")
+
+
+def absent_features(requests: DataFrame, features: Sequence[str]) -> list[str]:
+    """The features that no record of any request holds; none when there are no records."""
+    held = requests.select(F.explode(F.from_json("body", RECORDS)).alias("r")).agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(F.map_contains_key("r", f)).alias(f"f{i}") for i, f in enumerate(features)]).first()
+    return [f for i, f in enumerate(features) if held["n"] and not held[f"f{i}"]]
 
 
 def records(requests: DataFrame, features: Sequence[str] = tuple(P.VAR_MODEL), keep: Sequence[str] = ()) -> DataFrame:

@@ -1,109 +1,91 @@
 """Structured Streaming over the append-only scoring requests.
 
-``stream_score`` scores requests as they arrive. Each micro-batch keeps the
-first delivery of every request id, drops ids already answered (read from the
-output table itself, so no separate state can drift from it), validates and
-scores the rest, and writes them under the batch id. A replayed batch after a
-restart overwrites its own folder, so output is written exactly once; the
-checkpoint records which input files were consumed.
-
-``stream_request_drift`` appends the feature values of accepted records (each
-request id once) to a table through the exactly-once file sink, and reports
-the stability index of everything appended so far against the snapshot.
+Both jobs take every delivery as it arrives and append what they make of it, rejected ones
+too, to a log that also holds the delivery's times. A request counts as its earliest delivery
+says. Which one that is can change while deliveries still arrive late, so it is settled when
+the log is read: the result equals a batch run over the same requests, whatever the arrival
+order, and no micro-batch reads what earlier ones wrote.
+
+Each micro-batch writes folders named by its id. A batch replayed after a restart overwrites
+its own folders, so nothing is lost or repeated.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright import presets as P
-from scorewright.functions.expr import col
 from scorewright.operators import evaluation as E
 from scorewright.plans import models as MD
 from scorewright.plans.common import output_path
 from scorewright.plans.scoring import _long_features, _snapshot
-from scorewright.sources.requests import first_delivery, validate_score_requests
+from scorewright.sources.requests import delivery_order, first_delivery, validate_score_requests
 from scorewright.sources.tables import SCORE_REQUESTS, SNAPSHOT_FEATURES
 
+DELIVERY = "delivery struct<received_at: timestamp_ntz, sent_at: timestamp_ntz, body_hash: bigint>"
+REJECTED = f"request_id bigint, {DELIVERY}, channel string, reason string"
+SCORED = (f"request_id bigint, record_index int, {DELIVERY}, probability_good_payer double, prediction int, "
+          "threshold double, model_version string")
+FEATURES = f"request_id bigint, {DELIVERY}, " + ", ".join(f"`{f}` double" for f in P.VAR_MODEL)
+
 
-def request_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def request_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1000) -> DataFrame:
     """The scoring requests folder read as a stream of Parquet files."""
     path = f"{data_dir.rstrip('/')}/score_requests.parquet*"
     return spark.readStream.schema(SCORE_REQUESTS).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
 
-def _answered_ids(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
-    try:
-        done = spark.read.parquet(out)
-    except Exception:
-        return None
-    return done.where(col("batch_id") != batch_id).select("request_id").distinct()
+def follow_requests(requests: DataFrame, folder: str, schema: str, convert: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Consume the requests available in a stream, and return what counts of all consumed so far.
 
+    ``convert`` turns accepted records into rows of ``schema``, which holds ``request_id`` and
+    ``delivery``. ``folder`` keeps the converted records, the rejected requests with their
+    reasons, and the progress of the stream."""
+    spark = requests.sparkSession
 
-def run_stream_score(spark: SparkSession, data_dir: str, source: DataFrame | None = None) -> str:
-    """Run the scoring stream until the available input is consumed; returns
-    the output folder (partitioned by micro-batch)."""
-    bundle = MD.scoring_bundle(spark, data_dir)
-    out = output_path(spark, data_dir, "stream_score", "scored")
-    quarantine = output_path(spark, data_dir, "stream_score", "rejected")
-    checkpoint = output_path(spark, data_dir, "stream_score", "checkpoint")
+    def write(accepted: DataFrame, rejected: DataFrame, batch_id: int, mode: str = "overwrite") -> None:
+        accepted.write.mode(mode).parquet(f"{folder}/accepted/batch_id={batch_id}")
+        rejected.write.mode(mode).parquet(f"{folder}/rejected/batch_id={batch_id}")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_delivery(batch)
-        seen = _answered_ids(batch.sparkSession, out, batch_id)
-        if seen is not None:
-            firsts = firsts.join(seen, "request_id", "left_anti")
-        firsts = firsts.persist()
+        firsts = first_delivery(batch).withColumn("delivery", delivery_order()).persist()
         try:
-            accepted, rejected = validate_score_requests(firsts, dedupe=False)
-            scored = bundle.score(accepted, keep=["request_id", "record_index", "received_at"])
-            scored.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-            rejected.select("request_id", "received_at", "channel", "reason").write.mode("overwrite").parquet(
-                f"{quarantine}/batch_id={batch_id}")
+            accepted, rejected = validate_score_requests(firsts, keep=("delivery",), dedupe=False)
+            write(convert(accepted), rejected.select("request_id", "delivery", "channel", "reason"), batch_id)
         finally:
             firsts.unpersist()
 
-    src = source if source is not None else request_stream(spark, data_dir)
-    q = (src.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return out
+    # A log without any batch is readable, too.
+    write(spark.createDataFrame([], schema), spark.createDataFrame([], REJECTED), -1, mode="ignore")
+    (requests.writeStream.foreachBatch(process).option("checkpointLocation", f"{folder}/progress")
+     .trigger(availableNow=True).start().awaitTermination())
+
+    accepted = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{folder}/accepted")
+    rejected = spark.read.schema(f"{REJECTED}, batch_id bigint").parquet(f"{folder}/rejected")
+    # The same delivery can come in two batches, so the batch is part of the choice.
+    source = F.struct("request_id", "delivery", "batch_id").alias("source")
+    deliveries = accepted.select(source).union(rejected.select(source))
+    counted = deliveries.groupBy("source.request_id").agg(F.min("source").alias("source")).select("source")
+    return accepted.withColumn("source", source).join(counted, "source", "left_semi").drop("source", "batch_id")
 
 
 def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored records of every request read so far by the scoring stream."""
-    out = run_stream_score(spark, data_dir)
-    cols = ["request_id", "record_index", "received_at", "probability_good_payer", "prediction", "threshold",
-            "model_version"]
-    try:
-        return spark.read.parquet(out).select(*cols)
-    except Exception:
-        return spark.createDataFrame([], "request_id bigint, record_index int, received_at timestamp_ntz, "
-                                         "probability_good_payer double, prediction int, threshold double, "
-                                         "model_version string")
+    bundle = MD.scoring_bundle(spark, data_dir)
+    scored = follow_requests(request_stream(spark, data_dir), output_path(spark, data_dir, "stream_score"), SCORED,
+                             lambda records: bundle.score(records, keep=["request_id", "record_index", "delivery"]))
+    return scored.select("request_id", "record_index", "delivery.received_at", "probability_good_payer", "prediction",
+                         "threshold", "model_version")
 
 
 def stream_request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stability of every model feature over all requests read so far, against
-    the stored snapshot.
-
-    Request ids are deduplicated with event-time state bounded by a watermark
-    on receipt; the values go to an append-only table that the checkpoint
-    keeps free of repeats across restarts."""
-    snap = _long_features(_snapshot(spark, data_dir), list(zip(P.VAR_MODEL, SNAPSHOT_FEATURES)), [])
-    stream = request_stream(spark, data_dir)
-    stream = stream.withColumn("_event_time", col("received_at").cast("timestamp"))
-    deduped = stream.withWatermark("_event_time", "30 days").dropDuplicatesWithinWatermark(["request_id"])
-    accepted, _ = validate_score_requests(deduped, dedupe=False, keep=())
-    actual = _long_features(accepted, [(f, f) for f in P.VAR_MODEL], [])
-    counts_path = output_path(spark, data_dir, "stream_drift", "values")
-    checkpoint = output_path(spark, data_dir, "stream_drift", "checkpoint")
-    q = (actual.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-         .option("path", counts_path).outputMode("append").trigger(availableNow=True).start())
-    q.awaitTermination()
-    try:
-        seen = spark.read.parquet(counts_path)
-    except Exception:
-        seen = spark.createDataFrame([], "feature string, value double")
-    return E.psi_table(snap, seen, "value", by=["feature"], clip=False)
+    the stored snapshot."""
+    expected = _long_features(_snapshot(spark, data_dir), list(zip(P.VAR_MODEL, SNAPSHOT_FEATURES)), [])
+    records = follow_requests(request_stream(spark, data_dir), output_path(spark, data_dir, "stream_drift"), FEATURES,
+                              lambda records: records.drop("record_index"))
+    actual = _long_features(records, [(f, f) for f in P.VAR_MODEL], [])
+    return E.psi_table(expected, actual, "value", by=["feature"], clip=False)

@@ -4,7 +4,6 @@ import os
 import tempfile
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from scorewright.functions.quantiles import quantile_table
@@ -46,12 +45,11 @@ def test_request_validation(spark):
     assert reasons == {2: "empty", 3: "not_an_array_of_records", 4: "malformed_json", 5: "null_body"}
 
 
-@pytest.mark.parametrize("method", ["builtin", "distributed"])
-def test_grouped_quantiles(spark, method):
+def test_grouped_quantiles(spark):
     rng = np.random.default_rng(1)
     data = [(int(g), float(v)) for g, v in zip(rng.integers(0, 3, 300), rng.normal(size=300))]
     df = spark.createDataFrame(data, "g int, x double")
-    got = {r["g"]: r["q"] for r in quantile_table(df, ["x"], [0.1, 0.5, 0.9], by=["g"], method=method).collect()}
+    got = {r["g"]: r["q"] for r in quantile_table(df, ["x"], [0.1, 0.5, 0.9], by=["g"]).collect()}
     for g in range(3):
         want = np.quantile([v for gg, v in data if gg == g], [0.1, 0.5, 0.9])
         assert np.allclose(got[g], want)

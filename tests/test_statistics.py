@@ -14,17 +14,35 @@ from scorewright.operators import scorecard as R
 from scorewright.operators.cleaning import iqr_fences
 
 
-@pytest.mark.parametrize("method", ["builtin", "distributed"])
-def test_exact_quantiles_match_numpy(spark, method):
+def test_exact_quantiles_match_numpy(spark):
     rnd = random.Random(7)
     vals = [float(rnd.randint(0, 50)) for _ in range(501)] + [float("inf")]
     df = spark.createDataFrame([(v, None if i % 7 == 0 else v * 2) for i, v in enumerate(vals)], "a double, b double")
-    got = exact_quantiles(df, ["a", "b"], [0.0, 0.25, 0.5, 0.75, 0.9], method=method)
+    got = exact_quantiles(df, ["a", "b"], [0.0, 0.25, 0.5, 0.75, 0.9])
     for c, arr in (("a", vals), ("b", [v * 2 for i, v in enumerate(vals) if i % 7 != 0])):
         want = np.quantile(np.array(arr), [0.0, 0.25, 0.5, 0.75, 0.9])
         assert np.allclose(got[c], want)
 
 
+def test_quantiles_between_infinities(spark):
+    inf = math.inf
+    df = spark.createDataFrame([(v, -v) for v in (1.0, 2.0, inf, inf, inf)], "up double, down double")
+    got = exact_quantiles(df, ["up", "down"], [0.3, 0.8])  # numpy gives NaN between a number and infinity
+    assert got == {"up": [inf, inf], "down": [-inf, pytest.approx(-1.8)]}
+
+
+def test_quantiles_of_many_distinct_values(spark):
+    df = spark.range(2_100_000).select((F.col("id") * 7_919 % 2_100_000).cast("double").alias("x"))
+    assert exact_quantiles(df, ["x"], [0.0, 0.1, 0.5, 1.0])["x"] == pytest.approx([0, 209_999.9, 1_049_999.5, 2_099_999])
+
+
+def test_auc_of_crowded_and_unbounded_scores(spark):
+    rnd = random.Random(11)
+    data = [(5 + rnd.random() * 1e-9 if i % 2 else -rnd.random(), int(rnd.random() < 0.5)) for i in range(300)]
+    got = E.auc_table(spark.createDataFrame(data, "s double, y int"), "s", "y").first()["auc"]
+    assert got == pytest.approx(_brute_auc(*zip(*data)), abs=1e-12)
+
+
 def test_fences_worked_example(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (10.0,)], "x double")
     q1, med, q3 = exact_quantiles(df, ["x"], [0.25, 0.5, 0.75])["x"]
@@ -64,7 +82,7 @@ def test_exact_auc_matches_pairwise_count(spark):
     rnd = random.Random(3)
     data = [(round(rnd.random(), 2), int(rnd.random() < 0.7), i % 3) for i in range(400)]
     df = spark.createDataFrame(data, "s double, y int, g int")
-    got = {r["g"]: r["auc"] for r in E.auc_table(df, "s", "y", by=["g"], buckets=8).collect()}
+    got = {r["g"]: r["auc"] for r in E.auc_table(df, "s", "y", by=["g"], partitions=8).collect()}
     for g in range(3):
         sub = [(s, y) for s, y, gg in data if gg == g]
         assert got[g] == pytest.approx(_brute_auc([s for s, _ in sub], [y for _, y in sub]), abs=1e-12)
@@ -87,7 +105,7 @@ def test_psi_examples(spark):
     e = spark.createDataFrame([(0.0,), (1.0,)], "v double")
     a = spark.createDataFrame([(0.0,), (1.0,), (1.0,), (1.0,)], "v double")
     r = E.psi_table(e, a, "v").first()
-    assert r["n_bins"] == 1 or r["psi"] == pytest.approx(0.274653, abs=1e-6)
+    assert (r["n_bins"], r["psi"]) == (2, pytest.approx(0.274653, abs=1e-6))
 
 
 def test_split_quota_and_determinism(spark):
