@@ -130,20 +130,22 @@ def train(texts: list[bytes], toxic: np.ndarray, dims: int = 8, coarse: int = 2,
     return np.append(table @ top, 0).astype("f4"), float(offset)
 
 
-def fit(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> tuple[np.ndarray, float] | None:
-    """Train on at most SAMPLE_ROWS rows of each label (in the order of a hash of the key).
+def fit(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
+        sample_rows: int = SAMPLE_ROWS, sample_bytes: int = SAMPLE_BYTES) -> tuple[np.ndarray, float] | None:
+    """Train on at most ``sample_rows`` rows of each label (in the order of a hash of the key), of texts
+    of at most ``sample_bytes`` bytes; together they bound the memory of the one task that trains.
 
     ``labels`` holds the key and a 0/1 label; other labels and rows without text are not used.
     Returns None unless both labels occur: there is nothing to learn then.
     """
-    texts = df.select(F.col(key).alias("id"), F.col(text).cast("binary").alias("text")).where(F.octet_length("text").between(1, SAMPLE_BYTES))
+    texts = df.select(F.col(key).alias("id"), F.col(text).cast("binary").alias("text")).where(F.octet_length("text").between(1, sample_bytes))
     known = labels.select(F.col(key).alias("id"), F.col(label).cast("int").alias("toxic")).where("toxic in (0, 1)")
     present = saved(texts.select("id").join(known, "id"), "labelled")
     chosen = None
     for y in (0, 1):
-        part = present.where(F.col("toxic") == y).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS)
+        part = present.where(F.col("toxic") == y).orderBy(F.xxhash64("id"), "id").limit(sample_rows)
         chosen = part if chosen is None else chosen.unionByName(part)
-    sample = texts.join(F.broadcast(saved(chosen, "sampled-labels")), "id")  # at most 2 x SAMPLE_ROWS
+    sample = texts.join(F.broadcast(saved(chosen, "sampled-labels")), "id")  # at most 2 x sample_rows
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id")
