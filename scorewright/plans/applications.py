@@ -3,10 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorewright import presets as P
+from scorewright.functions.expr import col
 from scorewright.plans.common import engineered, output_path
-from scorewright.sources.tables import write_table
+from scorewright.session import materialize
+from scorewright.sources.tables import APPLICATIONS, read_csv, read_table, table_path, write_table
+
+
+def import_applications_csv(spark: SparkSession, csv_path: str, data_dir: str) -> DataFrame:
+    """Import exported CSV files of applications as the typed applications table of ``data_dir``;
+    returns the written table. Fails if that table exists, or if the header lacks a column."""
+    read_csv(spark, csv_path, APPLICATIONS).write.parquet(table_path(data_dir, "applications"))
+    return read_table(spark, data_dir, "applications")
+
+
+def latest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one row per application key, the one with the longest repayment history, and write
+    these rows as an applications table.
+
+    Returns key, ``NB_MOIS_OBS``, ``n_rows`` (rows that hold the key) and ``conflict`` (differing rows
+    tie for the longest history; the largest of them, column by column, is kept). Null key parts
+    equal each other. A key's rows are reduced before the shuffle, so one key may hold many."""
+    df = read_table(spark, data_dir, "applications")
+    row = F.struct(*[col(c) for c in df.columns])
+    months = F.coalesce(col("NB_MOIS_OBS").cast("long"), F.lit(-2**40))  # null counts as smallest
+    # The largest and the smallest of the rows with the longest history: any difference is a conflict.
+    found = materialize(df.groupBy(*P.KEY).agg(
+        F.max(F.struct(months.alias("months"), row.alias("row")))["row"].alias("current"),
+        F.min(F.struct((-months).alias("months"), row.alias("row")))["row"].alias("other"), F.count(F.lit(1)).alias("n_rows")))
+    write_table(found.select("current.*"), table_path(output_path(spark, data_dir, "latest_extracts"), "applications"))
+    return found.select(*P.KEY, "current.NB_MOIS_OBS", "n_rows", (~F.col("current").eqNullSafe(F.col("other"))).alias("conflict"))
 
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from scorewright.operators import sampling as S
 from scorewright.operators.filters import check_target_classes
 from scorewright.plans import cleaning as PC
 from scorewright.plans.common import data_key, output_path
+from scorewright.session import materialize
 from scorewright.sources.tables import require_columns
 
 VERSION = "1.0.0"
@@ -131,6 +132,32 @@ def train_scoring_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "recall double, psi double, threshold double")
 
 
+def out_of_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the stored model on the monitoring window: one row per application month and a
+    total row (month null) that says whether the model passes the release limits.
+
+    Stability compares with the model's scores of its training rows."""
+    bundle = scoring_bundle(spark, data_dir)
+    score = F.col("probability_good_payer").alias("score")
+    # Scored once; the evaluations below each read the scores.
+    scored = materialize(bundle.score(PC.encoded(spark, data_dir, "monitoring"), keep=["Gen_Demande", "BP"]).select(
+        F.col("Gen_Demande").cast("string").alias("period"), "BP", score))
+    expected = bundle.score(train_rows(spark, data_dir)).select(score)
+    counts = [F.count(F.lit(1)).alias("n"), F.count_if(col("BP") == 0).alias("n_bad"),
+              F.avg((col("BP") == 1).cast("int")).alias("good_rate"), F.avg("score").alias("mean_score")]
+    total = F.lit("total").alias("period")
+    basic = scored.groupBy("period").agg(*counts).unionByName(scored.agg(*counts).select(total, "*"))
+    rows = scored.unionByName(scored.withColumn("period", total))
+    auc = E.auc_table(rows, "score", "BP", by=["period"]).select("period", "auc", "gini")
+    quality = E.threshold_report(rows, "score", "BP", [P.EVAL_THRESHOLD], by=["period"]).select("period", "precision", "recall")
+    psi = E.psi_table(expected, rows, "score", by=["period"], expected_by=[]).select("period", "psi")
+    out = basic.join(auc, "period", "left").join(quality, "period", "left").join(psi, "period", "left")
+    passes = F.coalesce((F.col("auc") >= P.RELEASE_AUC) & (F.col("psi") < P.RELEASE_PSI), F.lit(False))
+    is_total = F.col("period") == "total"
+    return out.select(F.when(~is_total, F.col("period")).cast("date").alias("month"), "n", "n_bad", "good_rate", "mean_score",
+                      "auc", "gini", "precision", "recall", "psi", F.when(is_total, passes).alias("passed"))
+
+
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline forest on the training rows; train and test AUC and Gini."""
     split = split_rows(spark, data_dir).persist()

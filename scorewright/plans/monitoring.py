@@ -5,19 +5,25 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorewright import presets as P
-from scorewright.functions.expr import col
+from scorewright.functions.bins import bin_of_array
+from scorewright.functions.expr import col, nan_to_null
+from scorewright.functions.quantiles import quantile_table
 from scorewright.operators import evaluation as E
 from scorewright.plans.common import engineered
+from scorewright.session import materialize
 from scorewright.sources.tables import read_table
 
 EARLY = (dt.datetime(2016, 1, 1), dt.datetime(2016, 4, 1))
 LATE = (dt.datetime(2016, 10, 1), dt.datetime(2017, 1, 1))
 BASELINE_VERSION = "1.0.0"
 PSI_VERSION = "1.2.0"
+CHAMPION = ("1.2.0", "online")  # model version and channel
+CHALLENGER = ("1.10.0", "shadow")
+SCORE_BANDS = 10
 
 
 def observed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,3 +115,50 @@ def monthly_monitoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = basic.join(auc, ["model_version", "month"], "left").join(psi, ["model_version", "month"], "left")
     return out.select("model_version", "month", "n", "n_scored", "mean_score", "approval_share",
                       F.coalesce("n_labelled", F.lit(0)).cast("bigint").alias("n_labelled"), "auc", "psi")
+
+
+def financed_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Financed applications, one row per (contract, number); ``bad`` is 1 if any of its rows is a bad payer, else 0."""
+    financed = engineered(spark, data_dir).where(col("Flag_Finance") == 1)
+    return financed.groupBy("TDPRNCONT", "TDPRNDT").agg(F.max(F.when(col("BP") == 0, 1).otherwise(0)).alias("bad"))
+
+
+def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decisions of the production model and its shadow challenger on the applications that both
+    scored, with the repayment of the loans behind each of the four combinations.
+
+    A model's latest score of an application counts. Loans are counted once per application."""
+    log = read_table(spark, data_dir, "score_log").where(nan_to_null("score").isNotNull())
+
+    def decision(model):
+        chosen = (col("model_version") == model[0]) & (col("channel") == model[1])
+        return F.max_by(col("score") >= col("threshold"), F.when(chosen, F.struct("scored_at", "score_id")))
+
+    both = log.groupBy("TDPRNCONT", "TDPRNDT").agg(decision(CHAMPION).alias("champion_approves"),
+                                                   decision(CHALLENGER).alias("challenger_approves")).dropna()
+    counts = (both.join(financed_loans(spark, data_dir), ["TDPRNCONT", "TDPRNDT"], "left")
+              .groupBy("champion_approves", "challenger_approves")
+              .agg(F.count(F.lit(1)).alias("n"), F.count("bad").alias("n_financed"), F.sum("bad").alias("n_bad")))
+    answers = [(a, b) for a in (True, False) for b in (True, False)]
+    grid = spark.createDataFrame(answers, "champion_approves boolean, challenger_approves boolean")
+    return grid.join(counts, grid.columns, "left").fillna(0).withColumn("bad_rate", F.try_divide("n_bad", "n_financed"))
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed repayment of financed loans in ten equal-frequency score bands
+    per model version, and the share of bad payers found in each band and those below it."""
+    log = read_table(spark, data_dir, "score_log").where(nan_to_null("score").isNotNull())
+    # Read twice, for the edges and for the bands.
+    rows = materialize(log.join(financed_loans(spark, data_dir), ["TDPRNCONT", "TDPRNDT"]).select("model_version", "score", "bad"))
+    edges = quantile_table(rows, ["score"], [i / SCORE_BANDS for i in range(SCORE_BANDS + 1)], by=["model_version"]).select(
+        "model_version", F.array_distinct("q").alias("edges"))
+    bands = rows.join(F.broadcast(edges), "model_version")  # one row per model version
+    bands = bands.groupBy("model_version", "edges", bin_of_array("score", "edges").alias("band_id")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("bad").alias("n_bad"), F.avg("score").alias("mean_score"),
+        F.avg(1 - col("bad")).alias("good_rate"))
+    version = Window.partitionBy("model_version")  # at most SCORE_BANDS rows
+    lo = F.get("edges", F.col("band_id"))
+    return bands.select(
+        "model_version", "band_id", lo.alias("lo"), F.coalesce(F.get("edges", F.col("band_id") + 1), lo).alias("hi"), "n", "n_bad",
+        "mean_score", "good_rate", (F.col("mean_score") - F.col("good_rate")).alias("gap"),
+        F.try_divide(F.sum("n_bad").over(version.orderBy("band_id")), F.sum("n_bad").over(version)).alias("bad_captured"))

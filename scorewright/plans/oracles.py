@@ -818,3 +818,64 @@ FROM v
 """
 
 ORACLES["criterion_comparison"] = CRITERION_COMPARISON
+
+FINANCED_LOANS_CTE = STATUS_FLAGS_CTE + """
+, loans AS (
+  SELECT TDPRNCONT, TDPRNDT,
+    max(CASE WHEN coalesce((HMIN_R3_min > 0 AND HMIN_R3_min < 13) OR (HMIN_CTX_min > 0 AND HMIN_CTX_min < 13), false)
+             THEN 1 ELSE 0 END) AS bad
+  FROM flags WHERE Flag_Finance = 1 GROUP BY TDPRNCONT, TDPRNDT
+)"""
+
+CHAMPION_CHALLENGER = FINANCED_LOANS_CTE + """
+, latest AS (
+  SELECT *, row_number() OVER (PARTITION BY TDPRNCONT, TDPRNDT, model_version ORDER BY scored_at DESC, score_id DESC) AS r
+  FROM score_log
+  WHERE NOT isnan(score) AND ((model_version = '1.2.0' AND channel = 'online') OR (model_version = '1.10.0' AND channel = 'shadow'))
+), pairs AS (
+  SELECT a.score >= a.threshold AS champion, b.score >= b.threshold AS challenger, l.bad
+  FROM latest a JOIN latest b USING (TDPRNCONT, TDPRNDT) LEFT JOIN loans l USING (TDPRNCONT, TDPRNDT)
+  WHERE a.r = 1 AND b.r = 1 AND a.model_version = '1.2.0' AND b.model_version = '1.10.0'
+)
+SELECT x.v AS champion_approves, y.v AS challenger_approves, count(champion) AS n, count(bad) AS n_financed,
+  coalesce(sum(bad), 0) AS n_bad, sum(bad) / nullif(count(bad), 0) AS bad_rate
+FROM (SELECT unnest([true, false]) AS v) x CROSS JOIN (SELECT unnest([true, false]) AS v) y
+LEFT JOIN pairs ON champion = x.v AND challenger = y.v
+GROUP BY x.v, y.v
+"""
+
+SCORE_CALIBRATION = FINANCED_LOANS_CTE + """
+, s AS (
+  SELECT model_version, score, bad FROM score_log JOIN loans USING (TDPRNCONT, TDPRNDT) WHERE NOT isnan(score)
+), e AS (
+  SELECT model_version, list_sort(list_distinct(quantile_cont(score, [0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1]))) AS edges
+  FROM s GROUP BY model_version
+), b AS (
+  SELECT s.*, edges, CAST(len(list_filter(edges[2:len(edges) - 1], lambda x: x < score)) AS INTEGER) AS band_id
+  FROM s JOIN e USING (model_version)
+), g AS (
+  SELECT model_version, band_id, edges[band_id + 1] AS lo, coalesce(edges[band_id + 2], edges[band_id + 1]) AS hi,
+    count(*) AS n, sum(bad) AS n_bad, avg(score) AS mean_score, avg(1 - bad) AS good_rate
+  FROM b GROUP BY model_version, band_id, edges
+)
+SELECT *, mean_score - good_rate AS gap,
+  sum(n_bad) OVER (PARTITION BY model_version ORDER BY band_id) / nullif(sum(n_bad) OVER (PARTITION BY model_version), 0) AS bad_captured
+FROM g
+"""
+
+LATEST_EXTRACTS = """
+WITH n AS (
+  SELECT TDPRNFOY, TDPRNCONT, TDPRNCARTE, TDPRNDT, count(*) AS n_rows FROM applications GROUP BY ALL
+), d AS (
+  SELECT *, rank() OVER (PARTITION BY TDPRNFOY, TDPRNCONT, TDPRNCARTE, TDPRNDT ORDER BY NB_MOIS_OBS DESC NULLS LAST) AS r
+  FROM (SELECT DISTINCT * FROM applications)
+), c AS (
+  SELECT TDPRNFOY, TDPRNCONT, TDPRNCARTE, TDPRNDT, any_value(NB_MOIS_OBS) AS NB_MOIS_OBS, count(*) > 1 AS conflict
+  FROM d WHERE r = 1 GROUP BY TDPRNFOY, TDPRNCONT, TDPRNCARTE, TDPRNDT
+)
+SELECT c.TDPRNFOY, c.TDPRNCONT, c.TDPRNCARTE, c.TDPRNDT, c.NB_MOIS_OBS, n.n_rows, c.conflict
+FROM c JOIN n ON c.TDPRNFOY IS NOT DISTINCT FROM n.TDPRNFOY AND c.TDPRNCONT IS NOT DISTINCT FROM n.TDPRNCONT
+  AND c.TDPRNCARTE IS NOT DISTINCT FROM n.TDPRNCARTE AND c.TDPRNDT IS NOT DISTINCT FROM n.TDPRNDT
+"""
+
+ORACLES.update({"champion_challenger": CHAMPION_CHALLENGER, "score_calibration": SCORE_CALIBRATION, "latest_extracts": LATEST_EXTRACTS})

@@ -6,7 +6,7 @@ read time instead of silently changing the engineered features.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,31 +92,40 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.repartition(target, *[F.col(f"`{k}`") for k in keys])
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             missing_tokens: tuple[str, ...] = ("", "NA", "NaN", "null")) -> DataFrame:
-    """Read a headed CSV file; the missing tokens become NULL in every column.
+#: Texts that stand for a missing value in exported CSV files; case counts.
+MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NaN", "nan", "-NaN", "-nan", "NULL", "null", "None",
+                  "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
+_WHOLE = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
-    With a schema, numeric fields that hold a missing token parse as NULL; text
-    fields holding one are mapped to NULL afterwards. Without a schema, types
-    are inferred (slow on large files: it reads the data twice).
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, missing_tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
+    """Read headed CSV files into the columns of ``schema``, found by name; other columns are ignored.
+
+    A field whose whole text is a missing token is NULL, quoted or not. Other texts stay as they
+    are, outer spaces and line breaks included. Whole numbers may be written with zero decimals
+    (5.0). Every file needs the same header. ValueError names all columns that the header lacks.
+    Line breaks in fields keep a file from being split, so export large tables as many files.
     """
-    reader = spark.read.option("header", True).option("nullValue", "").option("nanValue", "NaN")
-    if schema is not None:
-        reader = reader.schema(schema).option("mode", "PERMISSIVE")
-    else:
-        reader = reader.option("inferSchema", True)
-    df = reader.csv(path)
-    fixes = {
-        f.name: F.when(F.col(f"`{f.name}`").isin(list(missing_tokens)), None).otherwise(F.col(f"`{f.name}`"))
-        for f in df.schema.fields
-        if isinstance(f.dataType, T.StringType)
-    }
-    return df.withColumns(fixes) if fixes else df
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("enforceSchema", False)
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    header = reader.csv(path).columns
+    raw = reader.schema(T.StructType([T.StructField(c, _S) for c in header])).csv(path)
+
+    def typed(field: T.StructField) -> Column:
+        text = F.col(f"`{field.name}`")
+        value = F.when(~text.isin(list(missing_tokens)), text)
+        if isinstance(field.dataType, _WHOLE):
+            value = F.regexp_replace(value, r"\.0+\s*$", "")
+        return value.cast(field.dataType).alias(field.name)
+
+    return require_columns(raw, schema.names).select(*[typed(f) for f in schema.fields])
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a headed CSV folder."""
-    df.write.mode(mode).option("header", True).csv(path)
+    """Write a headed CSV folder that :func:`read_csv` reads back unchanged; nulls become empty fields."""
+    (df.write.mode(mode).option("header", True).option("escape", '"').option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:

@@ -5,8 +5,10 @@ import math
 import duckdb
 import pytest
 
-from scorewright.plans import applications, cleaning, cohorts, monitoring, profiling, scorecards, scoring
+from scorewright.plans import applications, cleaning, cohorts, models, monitoring, profiling, scorecards, scoring
+from scorewright.plans.common import output_path
 from scorewright.plans.oracles import ORACLES
+from scorewright.sources.tables import APPLICATIONS, read_table
 
 
 def _duck(small_dir):
@@ -61,3 +63,37 @@ def test_vintage_laws(spark, small_dir):
 def test_auc_range(spark, small_dir):
     for r in monitoring.auc_gini(spark, small_dir).collect():
         assert r["auc"] is None or 0 <= r["auc"] <= 1
+
+
+def test_latest_extracts_of_repeated_and_conflicting_rows(spark, tmp_path):
+    names = APPLICATIONS.names
+    nan = float("nan")
+
+    def row(contract, months, resources=None):
+        return tuple({"TDPRNCONT": contract, "NB_MOIS_OBS": months, "MCLIMRESS__1": resources}.get(c) for c in names)
+
+    rows = [row(1, 3, 10.0), row(1, 9, 20.0), row(1, 9, 20.0),  # a repeated delivery
+            row(2, 5, 1.0), row(2, 5, None),  # two rows differ
+            row(None, None, nan), row(None, None, nan), row(3, -1), row(3, None)]
+    spark.createDataFrame(rows, APPLICATIONS).write.parquet(f"{tmp_path}/applications.parquet")
+    found = {r.TDPRNCONT: (r.NB_MOIS_OBS, r.n_rows, r.conflict) for r in applications.latest_extracts(spark, str(tmp_path)).collect()}
+    assert found == {1: (9, 3, False), 2: (5, 2, True), None: (None, 2, False), 3: (-1, 2, False)}
+    written = output_path(spark, str(tmp_path), "latest_extracts")
+    once = sorted(map(str, read_table(spark, written, "applications").collect()))
+    assert not applications.latest_extracts(spark, written).where("conflict or n_rows > 1").count()
+    again = read_table(spark, output_path(spark, written, "latest_extracts"), "applications")
+    assert len(once) == 4 and sorted(map(str, again.collect())) == once
+
+
+def test_out_of_time_months_sum_to_the_total(spark, small_dir):
+    rows = models.out_of_time_validation(spark, small_dir).collect()
+    months, (total,) = [r for r in rows if r.month], [r for r in rows if not r.month]
+    scored = models.scoring_bundle(spark, small_dir).score(cleaning.encoded(spark, small_dir, "monitoring"), keep=["BP"]).collect()
+    good = [r.probability_good_payer for r in scored if r.BP == 1]
+    bad = [r.probability_good_payer for r in scored if r.BP == 0]
+    assert total.n == len(scored) == sum(r.n for r in months) and total.n_bad == len(bad) == sum(r.n_bad for r in months)
+    if good and bad:
+        wins = sum((g > b) + (g == b) / 2 for g in good for b in bad)
+        assert math.isclose(total.auc, wins / len(good) / len(bad))
+    assert total.passed == (total.auc is not None and total.auc >= 0.7 and total.psi is not None and total.psi < 0.2)
+    assert all(r.passed is None for r in months)

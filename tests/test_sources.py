@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from scorewright.functions.quantiles import quantile_table
@@ -25,6 +26,26 @@ def test_csv_round_trip_maps_missing_tokens(spark):
     assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
 
 
+def test_csv_keeps_odd_values(spark):
+    schema = "id long, name string, amount double"
+    # Texts made up to be awkward in CSV, and numbers at the edge of their types.
+    names = ["05", " a ", "x,y", 'say "hi"', "two\nlines", "back\\slash", "naïve 中", "Na", '"', "a\\\"b", "#c", "'q'"]
+    rows = [(9990000000374997 + i, n, float("inf") if i % 2 else -0.1 - i) for i, n in enumerate(names)]
+    folder = os.path.join(tempfile.mkdtemp(prefix="csv-"), "out")
+    write_csv(spark.createDataFrame([*rows, (None, None, None), (1, "", float("nan"))], schema).repartition(3), folder)
+    back = [tuple(r) for r in read_csv(spark, folder, schema).collect()]
+    assert sorted(map(str, back)) == sorted(map(str, [*rows, (None, None, None), (1, None, None)]))
+
+
+def test_csv_names_missing_columns_and_reads_by_name(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "raw.csv")
+    with open(path, "w") as f:
+        f.write("b,extra,a\nx,1,5.0\n")
+    assert read_csv(spark, path, "a int, b string").collect() == [(5, "x")]
+    with pytest.raises(ValueError, match="'c', 'd'"):
+        read_csv(spark, path, "a int, c string, d int")
+
+
 def test_request_validation(spark):
     # Made-up scoring requests for the test: a retry, an empty body, a bare
     # object, a truncated body and records with text, "n/a" and "Infinity".
