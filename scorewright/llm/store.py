@@ -6,7 +6,7 @@ import pickle
 import uuid
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.session import work_path
@@ -28,6 +28,11 @@ def small_side(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def text_digest(text: str) -> Column:
+    """SHA-256 of a text; what holds for a text can be joined by it, whatever the keys of its rows. Null counts as empty."""
+    return F.sha2(F.coalesce(F.col(text).cast("binary"), F.lit("").cast("binary")), 256)
+
+
 class Shared:
     """A broadcast value of bounded size whose classes travel with it; unpacked once per task."""
 

@@ -118,7 +118,9 @@ def test_license_places_and_spans(documents):
     assert found[4].spans[0].start == 1 and found[4].score < 1
 
 
-def test_overlap_matches_comparing_all_windows(documents, spark, odd_texts):
+@pytest.mark.parametrize("part_bytes", [decontamination.PART_BYTES, 12])
+def test_overlap_matches_comparing_all_windows(documents, spark, odd_texts, monkeypatch, part_bytes):
+    monkeypatch.setattr(decontamination, "PART_BYTES", part_bytes)  # small parts take several passes and cut long items
     rng = random.Random(2)
     draw = lambda n: " ".join(rng.choice("abc") for _ in range(n))
     items = [(i, draw(rng.randrange(1, 9))) for i in range(12)] + [(20, None), (21, "--"), (None, "a b c")]
