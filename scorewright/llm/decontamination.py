@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.llm.automaton import PhraseAutomaton, words_of
-from scorewright.llm.store import Shared, saved, small_side, text_digest
+from scorewright.llm.store import Shared, saved, small_side, text_digest, without_texts
 
 WINDOW = 13
 ONE_IN = 20  # a document is contaminated if at least one in so many of its words is hit
@@ -176,7 +176,11 @@ def find_contamination(df: DataFrame, items: DataFrame, key: str = "doc_id", tex
         ((F.col("n_hit") > 0) & (F.col("n_hit") * ONE_IN >= F.col("n_words"))).alias("contaminated"), "spans")
 
 
-def drop_contaminated(df: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``df`` without its contaminated documents; the others stay as they are, all columns included."""
-    bad = saved(find_contamination(df, items, key, text).where("contaminated").select(key), "contaminated")
-    return df.join(small_side(bad, BROADCAST_IDS), key, "left_anti").select(df.columns)
+def drop_contaminated(df: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
+    """``df`` without its contaminated documents; the others stay as they are, all columns included.
+
+    Rows are dropped by their text, so null and repeated keys do no harm.
+    """
+    texts = df.select(text_digest(text).alias("digest"), F.col(text).alias("text"))
+    bad = find_contamination(texts, items, "digest", "text").where("contaminated").select("digest").distinct()
+    return without_texts(df, text, saved(bad, "contaminated"), BROADCAST_IDS)

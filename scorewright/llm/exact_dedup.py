@@ -15,10 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.llm.store import saved, small_side
+from scorewright.llm.store import ROW, saved, small_side, with_row_keys
 
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
 HOT_SHARE = 1000  # a group with over 1 / HOT_SHARE of the rows is hot; there are fewer than HOT_SHARE of them
@@ -30,8 +30,8 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         sums = [hashlib.sha256((t or b"").translate(None, WHITE_SPACE)).digest() for t in b.column("text").to_pylist()]
         prints = np.frombuffer(b"".join(s[:8] for s in sums), dtype=">i8").astype("i8")
-        yield pa.RecordBatch.from_arrays([b.column("id"), b.column("points"), pa.array(sums, pa.binary()), pa.array(prints)],
-                                         ["id", "points", "digest", "print"])
+        yield pa.RecordBatch.from_arrays([b.column("row"), b.column("id"), b.column("points"), pa.array(sums, pa.binary()), pa.array(prints)],
+                                         ["row", "id", "points", "digest", "print"])
 
 
 def _filters(quotient_bits: int):
@@ -74,13 +74,19 @@ def duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     """One row per row of ``df``: the key, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts are equal if they are identical without ASCII white space; null counts as empty.
-    Of equal texts the one with the most code points stays, then the smallest key. The
-    key must be unique. An empty table gives no rows; other columns are ignored.
+    Of equal texts the one with the most code points stays, then the smallest key. Keys may
+    be null or repeated: a filled key goes before a null one, and exactly one row of a group
+    is ``kept``. An empty table gives no rows; other columns are ignored.
     """
-    rows = df.select(F.col(key).alias("id"), F.coalesce(F.char_length(text), F.lit(0)).cast("long").alias("points"),
+    return _marked(df, F.monotonically_increasing_id(), key, text).drop(ROW)
+
+
+def _marked(df: DataFrame, row: Column, key: str, text: str) -> DataFrame:
+    """The columns of :func:`duplicate_groups` and ROW, a number that tells the rows of ``df`` apart."""
+    rows = df.select(row.alias("row"), F.col(key).alias("id"), F.coalesce(F.char_length(text), F.lit(0)).cast("long").alias("points"),
                      F.col(text).cast("binary").alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    digests = saved(rows.mapInArrow(_digests, f"id {id_type}, points long, digest binary, print long"), "digests")
+    digests = saved(rows.mapInArrow(_digests, f"row long, id {id_type}, points long, digest binary, print long"), "digests")
     total = digests.count()
     bits = max(0, (total // FILTER_ROWS).bit_length())
     repeated = (digests.select("print").mapInArrow(_filters(bits), "quotient long, remainders binary, counts binary")
@@ -89,20 +95,21 @@ def duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     # Verification: SHA-256 over all bytes; partial aggregation keeps a hot group small in the shuffle.
     groups = saved(
         candidates.groupBy("digest")
-        .agg(F.min_by("id", F.struct((-F.col("points")).alias("fewer"), "id")).alias("keep"),
-             F.count("*").alias("size")).where("size > 1"), "copy-groups")
+        .agg(F.min(F.struct((-F.col("points")).alias("fewer"), F.col("id").isNull().alias("unnamed"), "id", "row")).alias("keep"),
+             F.count("*").alias("size")).where("size > 1").select("digest", F.struct("keep.id", "keep.row").alias("keep"), "size"), "copy-groups")
     hot = groups.where(F.col("size") > total / HOT_SHARE).select("digest", F.col("keep").alias("hot_keep"), F.col("size").alias("hot_size"))
     cold = groups.where(F.col("size") <= total / HOT_SHARE)
-    marked = digests.select("id", "digest").join(F.broadcast(hot), "digest", "left")  # under HOT_SHARE rows
-    found = marked.where("hot_keep is not null").select("id", "digest", F.col("hot_keep").alias("keep"), F.col("hot_size").alias("size"))
-    rest = marked.where("hot_keep is null").select("id", "digest").join(cold, "digest", "left").select("id", "digest", "keep", "size")
-    keep = F.coalesce("keep", "id")
+    marked = digests.select("row", "id", "digest").join(F.broadcast(hot), "digest", "left")  # under HOT_SHARE rows
+    found = marked.where("hot_keep is not null").select("row", "id", "digest", F.col("hot_keep").alias("keep"), F.col("hot_size").alias("size"))
+    rest = marked.where("hot_keep is null").select("row", "id", "digest").join(cold, "digest", "left").select("row", "id", "digest", "keep", "size")
+    keep = F.coalesce("keep", F.struct("id", "row"))
     return found.unionByName(rest).select(
-        F.col("id").alias(key), keep.alias("keep_id"), F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
-        (keep == F.col("id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
+        F.col("row").alias(ROW), F.col("id").alias(key), keep["id"].alias("keep_id"), F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
+        (keep["row"] == F.col("row")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def drop_copies(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``df`` without the copies that :func:`duplicate_groups` marks; all columns stay."""
-    dropped = saved(duplicate_groups(df, key, text).where("not kept").select(key), "dropped-copies")
-    return df.join(small_side(dropped, BROADCAST_IDS), key, "left_anti").select(df.columns)
+    rows = with_row_keys(df)
+    dropped = saved(_marked(rows, F.col(ROW), key, text).where("not kept").select(ROW), "dropped-copies")
+    return rows.join(small_side(dropped, BROADCAST_IDS), ROW, "left_anti").select(df.columns)

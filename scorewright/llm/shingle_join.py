@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.llm.components import components
-from scorewright.llm.store import saved, small_side
+from scorewright.llm.store import ROW, saved, small_side, with_row_keys
 
 MISS = 1e-9
 ROWS = 4  # minima that make a cell
@@ -237,6 +237,14 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
 
 
 def drop_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
-    """``df`` with one row of each group of near duplicates, the one with the smallest key; all columns stay."""
-    extra = saved(near_duplicates(df, key, text, words, percent).where(F.col("component_id") != F.col(key)).select(key), "near-copies")
-    return df.join(small_side(extra, BROADCAST_IDS), key, "left_anti").select(df.columns)
+    """``df`` with one row of each group of near duplicates, the one with the smallest key; all columns stay.
+
+    Keys may be null or repeated: a filled key goes before a null one, and one of several rows with it stays.
+    """
+    rows = with_row_keys(df)
+    linked = saved(near_duplicates(rows, ROW, text, words, percent).where(F.col("component_id") != F.col(ROW)).select(ROW, "component_id"), "near-copies")
+    members = linked.unionByName(linked.select(F.col("component_id").alias(ROW), "component_id").distinct())
+    named = rows.select(ROW, F.col(key).alias("id")).join(small_side(members, BROADCAST_IDS), ROW)
+    keep = named.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", ROW)).alias("keep"))
+    extra = saved(members.select(ROW).join(keep.select(F.col(f"keep.{ROW}").alias(ROW)), ROW, "left_anti"), "near-copies-to-drop")
+    return rows.join(small_side(extra, BROADCAST_IDS), ROW, "left_anti").select(df.columns)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from scorewright.session import work_path
 
+ROW = "_row_key"
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and return the table read back.
@@ -23,6 +25,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(df: DataFrame) -> DataFrame:
+    """``df`` written once with a unique number per row in column ROW, for rows whose own keys are null or repeated."""
+    return saved(df.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
 def small_side(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows; beyond that the join shuffles."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
@@ -33,6 +40,11 @@ def text_digest(text: str) -> Column:
     return F.sha2(F.coalesce(F.col(text).cast("binary"), F.lit("").cast("binary")), 256)
 
 
+def without_texts(df: DataFrame, text: str, digests: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` without the rows whose text has one of the ``digests`` (column ``digest``, see :func:`text_digest`)."""
+    return df.join(small_side(digests, max_rows), text_digest(text) == F.col("digest"), "left_anti")
+
+
 class Shared:
     """A broadcast value of bounded size whose classes travel with it; unpacked once per task."""
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.llm.automaton import WORD_BYTES
-from scorewright.llm.store import Shared, saved, small_side
+from scorewright.llm.store import Shared, saved, text_digest, without_texts
 
 BUCKET_BITS = 18
 SIZES = (3, 4, 5)  # bytes of an n-gram; a word's first and last n-grams hold the space beside it
@@ -185,6 +185,10 @@ def score(df: DataFrame, model: tuple[np.ndarray, float] | None, key: str = "doc
 
 
 def drop_toxic(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", limit: float = 0.5) -> DataFrame:
-    """``df`` without the rows that score ``limit`` or more; all columns stay."""
-    bad = saved(score(df, fit(df, labels, key, text), key, text).where(F.col("score") >= limit).select(key), "toxic")
-    return df.join(small_side(bad, BROADCAST_IDS), key, "left_anti").select(df.columns)
+    """``df`` without the rows that score ``limit`` or more; all columns stay.
+
+    Rows are dropped by their text, so null and repeated keys do no harm.
+    """
+    texts = df.select(text_digest(text).alias("digest"), F.col(text).alias("text"))
+    bad = score(texts, fit(df, labels, key, text), "digest", "text").where(F.col("score") >= limit).select("digest").distinct()
+    return without_texts(df, text, saved(bad, "toxic"), BROADCAST_IDS)

@@ -58,6 +58,14 @@ def test_one_row_of_a_group_stays_with_its_columns(documents):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
 
 
+def test_one_near_copy_stays_whatever_the_keys(spark):
+    """Null and repeated keys, made up for the test."""
+    text = " ".join(f"w{i}" for i in range(80))
+    df = spark.createDataFrame([(None, text), (4, text + " end"), (4, text + " end"), (4, "other text"), (None, "third text")], "doc_id long, text string")
+    kept = shingle_join.drop_near_duplicates(df).collect()
+    assert sorted(r.text for r in kept) == ["other text", "third text", text + " end"]
+
+
 def test_empty_table(documents, spark):
     assert shingle_join.near_duplicates(documents(["a"]).where("false")).count() == 0
 

@@ -50,6 +50,33 @@ def test_copies_match_grouping_by_text(documents, odd_texts, monkeypatch):
     assert {r.doc_id for r in kept.collect()} == {i for i, e in expected.items() if e[2]}
 
 
+#: Keys that are null or repeated, made up for the tests.
+BAD_KEYS = "doc_id long, text string"
+
+
+def test_one_copy_stays_whatever_the_keys(spark):
+    df = spark.createDataFrame([(None, "a b"), (7, "a b"), (3, "ab"), (5, "c"), (5, "c"), (5, "d"), (None, "e"), (None, "e")], BAD_KEYS)
+    found = exact_dedup.duplicate_groups(df).collect()
+    assert sorted((r.keep_id or 0, r.group_size, r.kept) for r in found) == [
+        (0, 2, False), (0, 2, True), (5, 1, True), (5, 2, False), (5, 2, True), (7, 3, False), (7, 3, False), (7, 3, True)]
+    kept = [tuple(r) for r in exact_dedup.drop_copies(df).collect()]
+    assert sorted(kept, key=str) == sorted([(7, "a b"), (5, "c"), (5, "d"), (None, "e")], key=str)
+
+
+def test_contaminated_rows_go_whatever_their_keys(spark):
+    df = spark.createDataFrame([(None, "x the test item"), (1, "the test item"), (1, "clean"), (None, "clean too"), (2, None)], BAD_KEYS)
+    kept = decontamination.drop_contaminated(df, spark.createDataFrame([(1, "the test item")], "item_id long, text string"))
+    assert {r.text for r in kept.collect()} == {"clean", "clean too", None}
+
+
+def test_toxic_rows_go_whatever_their_keys(spark, monkeypatch):
+    """Scores are given here: the model is not what is tested."""
+    monkeypatch.setattr(toxicity, "fit", lambda *_: None)
+    monkeypatch.setattr(toxicity, "score", lambda df, model, key, text: df.selectExpr(key, f"if({text} like 'bad%', 0.9, 0.1D) as score"))
+    df = spark.createDataFrame([(None, "bad"), (1, "bad too"), (1, "good"), (None, "fine"), (2, None)], BAD_KEYS)
+    assert {r.text for r in toxicity.drop_toxic(df, None).collect()} == {"good", "fine", None}
+
+
 def test_encoding_round_trip_and_counts(documents, odd_texts, model):
     texts = odd_texts + ["The quick brown fox, 12 times (or more)!"]
     encoded = piece_encoding.encode(documents(texts), model)
