@@ -30,8 +30,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat benchmark items."""
-    return decontamination.drop_contaminated(docs, jobs.table(spark, sf_dir, "benchmark"))
+    """Drop documents that repeat much of the benchmark, and cut its passages out of the others."""
+    return decontamination.remove_benchmark(docs, jobs.table(spark, sf_dir, "benchmark"), n_chars="n_chars")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

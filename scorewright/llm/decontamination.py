@@ -9,6 +9,7 @@ shuffled.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.llm.automaton import PhraseAutomaton, words_of
+from scorewright.llm.automaton import WORD_BYTES, PhraseAutomaton, words_of
 from scorewright.llm.store import Shared, saved, small_side, text_digest, without_texts
 
 WINDOW = 13
@@ -176,11 +177,38 @@ def find_contamination(df: DataFrame, items: DataFrame, key: str = "doc_id", tex
         ((F.col("n_hit") > 0) & (F.col("n_hit") * ONE_IN >= F.col("n_words"))).alias("contaminated"), "spans")
 
 
-def drop_contaminated(df: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
-    """``df`` without its contaminated documents; the others stay as they are, all columns included.
+def cut_words(text: str, spans: Iterable[tuple[int, int]]) -> str:
+    """``text`` without the words of ``spans`` (first word, word after the last) and what stands between them."""
+    data = text.encode()
+    places = [m.span() for m in re.finditer(rb"[^ ]+", data.translate(WORD_BYTES))]
+    kept, at = [], 0
+    for start, end in spans:
+        kept.append(data[at: places[start][0]])
+        at = places[end - 1][1]
+    return b"".join([*kept, data[at:]]).decode()
 
-    Rows are dropped by their text, so null and repeated keys do no harm.
-    """
+
+def _hit_texts(df: DataFrame, items: DataFrame, text: str) -> DataFrame:
     texts = df.select(text_digest(text).alias("digest"), F.col(text).alias("text"))
-    bad = find_contamination(texts, items, "digest", "text").where("contaminated").select("digest").distinct()
-    return without_texts(df, text, saved(bad, "contaminated"), BROADCAST_IDS)
+    hits = find_contamination(texts, items, "digest", "text").where("n_hit > 0")
+    return saved(hits.select("digest", "contaminated", "spans").dropDuplicates(["digest"]), "hit-texts")
+
+
+def remove_benchmark(df: DataFrame, items: DataFrame, text: str = "text", n_chars: str | None = None) -> DataFrame:
+    """``df`` without its contaminated documents, and without the benchmark passages of the others.
+
+    Texts without a hit stay byte for byte as they are. Of the other columns only ``n_chars``, if
+    named, follows a cut. A cut may bring the words of another passage together, so what was cut
+    is searched again. Rows are told apart by their text: null and repeated keys do no harm.
+    """
+    hits = _hit_texts(df, items, text)
+    parts = [without_texts(df, text, hits.select("digest"), BROADCAST_IDS)]
+    hits = hits.where("not contaminated")
+    cut = F.udf(lambda t, spans: cut_words(t, [(s.start, s.end) for s in spans]), "string")
+    while not hits.isEmpty():
+        marked = df.join(small_side(hits.select("digest", F.col("spans").alias("_spans")), BROADCAST_HITS), text_digest(text) == F.col("digest"))
+        df = marked.withColumn(text, cut(text, "_spans")).select(df.columns)
+        df = saved(df.withColumn(n_chars, F.char_length(text).cast(df.schema[n_chars].dataType)) if n_chars else df, "cut-texts")
+        hits = _hit_texts(df, items, text)
+        parts.append(without_texts(df, text, hits.select("digest"), BROADCAST_IDS))
+    return reduce(DataFrame.unionByName, parts)

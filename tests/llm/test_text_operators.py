@@ -65,10 +65,20 @@ def test_one_copy_stays_whatever_the_keys(spark):
 
 def test_contaminated_rows_go_whatever_their_keys(spark):
     df = spark.createDataFrame([(None, "x the test item"), (1, "the test item"), (1, "clean"), (None, "clean too"), (2, None)], BAD_KEYS)
-    kept = decontamination.drop_contaminated(df, spark.createDataFrame([(1, "the test item")], "item_id long, text string"))
+    kept = decontamination.remove_benchmark(df, spark.createDataFrame([(1, "the test item")], "item_id long, text string"))
     assert {r.text for r in kept.collect()} == {"clean", "clean too", None}
 
 
+def test_benchmark_passages_are_cut_out_of_long_texts(documents, spark):
+    """The second text holds an item inside an item, which only the first cut brings together."""
+    own = "Ünique, own words -- " * 40
+    texts = [f"{own}(The test: ITEM!) {own}", f"{own}the test the test item item {own}", f" {own}\n", "the test item", None]
+    items = spark.createDataFrame([(1, "the test item")], "item_id long, text string")
+    found = decontamination.remove_benchmark(documents(texts, extra=False), items, n_chars="n_chars").collect()
+    assert {r.doc_id: r.text for r in found} == {0: f"{own}(!) {own}", 1: f"{own} {own}", 2: texts[2], 4: None}
+    assert all(r.n_chars == len(r.text or "") for r in found)
+
+
 def test_toxic_rows_go_whatever_their_keys(spark, monkeypatch):
     """Scores are given here: the model is not what is tested."""
     monkeypatch.setattr(toxicity, "fit", lambda *_: None)
