@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from scorewright.llm.store import saved, small_side
 
-BROADCAST_HOSTS = 100_000
+MAX_SHARE = 0.01  # text written for one page hardly recurs on one page in a hundred; adverts and notices that rotate do
+BROADCAST_HOSTS = 20_000
 
 
 def _lines(text: str) -> Column:
@@ -25,7 +26,7 @@ def _line_key(line: Column) -> Column:
 
 
 def boilerplate_lines(df: DataFrame, host: str = "source", text: str = "text",
-                      max_share: float = 0.05, min_pages: int = 5) -> DataFrame:
+                      max_share: float = MAX_SHARE, min_pages: int = 5) -> DataFrame:
     """Per host: ``lines``, the hashes of lines on more than ``max_share`` of its pages and on
     at least ``min_pages`` pages. Blank lines do not count; a line counts once per page."""
     pages = df.select(F.col(host).alias("host"), text)
@@ -39,7 +40,7 @@ def boilerplate_lines(df: DataFrame, host: str = "source", text: str = "text",
 
 
 def drop_boilerplate(df: DataFrame, key: str = "doc_id", host: str = "source", text: str = "text",
-                     max_share: float = 0.05, min_pages: int = 5) -> DataFrame:
+                     max_share: float = MAX_SHARE, min_pages: int = 5) -> DataFrame:
     """One row per row of ``df``: key, host, ``text`` without boilerplate lines, ``n_lines``, ``n_dropped``.
 
     Pages without a host form a group of their own. A null text stays null and has no lines.

@@ -129,6 +129,12 @@ def test_boilerplate_is_judged_per_site(spark):
     assert found[201].text is None and found[202].text == ""
 
 
+def test_a_line_on_some_pages_in_a_hundred_is_boilerplate(spark):
+    rows = [(i, "site", f"own {i}" + "\nadvert" * (i % 50 == 0) + "\nquote" * (i % 200 == 0)) for i in range(1000)]
+    found = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    assert (found[0], found[50]) == ("own 0\nquote", "own 50")
+
+
 def test_toxicity_finds_unseen_misspellings(documents, spark):
     """Made-up insults; the misspelled ones are not in the training texts."""
     rng = random.Random(3)
