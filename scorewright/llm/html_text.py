@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 HIDDEN = frozenset("head script style template noscript iframe noembed noframes object audio video canvas svg select datalist".split())
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())  # all else ends an open head
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr".split())
 BLOCKS = PARAGRAPHS | frozenset("address article aside body caption center dd details dialog div dt fieldset figcaption footer form "
                                 "header html legend li main menu nav section summary tr".split())
@@ -71,7 +72,10 @@ def parse(page: str) -> Node:
         at = m.end()
         ends, name, attributes, text = m.groups()
         if text:
-            stack[-1].children.append(html.unescape(text))
+            text = html.unescape(text)
+            if stack[-1].tag == "head" and text.strip(" \t\n\r\f"):
+                stack.pop()
+            stack[-1].children.append(text)
         if not name:
             continue
         name = name.lower()
@@ -83,6 +87,8 @@ def parse(page: str) -> Node:
                 if stack[i].tag in SCOPES and name not in ("table", "tr", "thead", "tbody", "tfoot", "body", "html"):
                     break
             continue
+        if stack[-1].tag == "head" and name not in IN_HEAD:
+            stack.pop()
         if name in IMPLIED_ENDS:
             close(*IMPLIED_ENDS[name])
         if name in BLOCKS and name not in ("html", "body"):

@@ -189,6 +189,7 @@ def test_overlap_matches_comparing_all_windows(documents, spark, odd_texts, monk
     ("<table><tr><th>Name<th>N<tr><td>Ann<td>12</table>", "Name  N\nAnn   12"),
     ("a<script>b</script><i style='display: none'>c</i><i hidden>d</i><i class='x hidden y'>e</i>", "ae"),
     ("<pre>a\n  b</pre>1 &lt; 2 < 3", "a\n  b\n\n1 < 2 < 3"),
+    ("<html><head><title>T</title><p>Hello", "Hello"), ("<head> <meta charset=x>\n<style>b</style>Plain</head> text", "Plain text"),
     ("", ""), ("<div>" * 5000 + "deep", "deep"), ("<p title=\"cut off", "<p title=\"cut off"),
 ])
 def test_page_text(page, text):
