@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.llm import (decontamination, exact_dedup, html_text, license_scan, line_dedup, piece_encoding, sharding,
-                             shingle_join, token_counts, toxicity)
+                             shingle_join, source_mixing, token_counts, toxicity)
 from scorewright.llm.pieces import load_pieces
 
 SHARDS = 16
+MIX_WEIGHTS, MIX_SHARE, MIX_MOST = [5, 2, 1], 1.5, 2.0  # by source in code-point order; of all words; times a source's words
 TRAINING_ROWS = "crc32(cast(cast(doc_id as string) as binary)) % 5 != 0"  # the other labels are for evaluation
 
 
@@ -73,3 +74,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visible text of every web page."""
     return html_text.extract_text(table(spark, data_dir, "pages"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a weighted mix of the sources takes from every document, repeats counted."""
+    docs = table(spark, data_dir, "documents")
+    weights = source_mixing.cyclic_weights(docs, MIX_WEIGHTS)
+    return (source_mixing.count_copies(docs, weights, share=MIX_SHARE, most=MIX_MOST)
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import pickle
 import uuid
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +48,34 @@ def without_texts(df: DataFrame, text: str, digests: DataFrame, max_rows: int) -
     return df.join(small_side(digests, max_rows), text_digest(text) == F.col("digest"), "left_anti")
 
 
+def joined_digests(pieces: DataFrame, group: str, order: Sequence[str], piece: str, separator: str) -> DataFrame:
+    """SHA-256 (column ``digest``) of each group's pieces, joined by ``separator`` in the given order.
+
+    The digest takes the pieces one by one as they come sorted; a group of any size needs no memory.
+    """
+    joint = separator.encode()
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, sha, kind = None, None, None
+        for b in batches:
+            names, sums, kind = [], [], b.schema.field(0).type
+            for name, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
+                if sha is not None and name == last:
+                    sha.update(joint + text.encode())
+                    continue
+                if sha is not None:
+                    names.append(last)
+                    sums.append(sha.hexdigest())
+                last, sha = name, hashlib.sha256(text.encode())
+            yield pa.RecordBatch.from_arrays([pa.array(names, kind), pa.array(sums, pa.string())], [group, "digest"])
+        if sha is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([last], kind), pa.array([sha.hexdigest()])], [group, "digest"])
+
+    kind = pieces.schema[group].dataType.simpleString()
+    return (pieces.repartition(group).sortWithinPartitions(group, *order).select(group, piece)
+            .mapInArrow(digests, f"`{group}` {kind}, digest string"))
+
+
 class Shared:
     """A broadcast value of bounded size whose classes travel with it; unpacked once per task."""
 
