@@ -7,7 +7,9 @@ code generation.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -99,6 +101,26 @@ def months_apart(later: str | Column, earlier: str | Column) -> Column:
     return ((F.year(later) - F.year(earlier)) * 12 + (F.month(later) - F.month(earlier))).cast("int")
 
 
+def text_date(c: str | Column, fmt: str) -> Column:
+    """The date a text holds in a format of DD, MM and YYYY with signs between, such as DD/MM/YYYY; else NULL.
+
+    Leading zeros of day and month may be missing. The whole text must be the date, and the day must exist."""
+    shape = re.sub("DD|MM", "[0-9]{1,2}", re.sub("YYYY", "[0-9]{4}", re.sub(r"([^DMY])", r"\\\1", fmt)))
+    java = fmt.replace("DD", "d").replace("MM", "M").replace("YYYY", "yyyy")
+    return F.when(col(c).rlike(f"\\A{shape}\\z"), F.try_to_timestamp(col(c), F.lit(java)).cast("date"))
+
+
+def text_in_years(c: str | Column, fmt: str, first: int, last: int, most: int = 20) -> Column:
+    """True wherever :func:`text_date` lies in these years, and for some other texts.
+
+    Plain comparisons of the start or end of the text, which a Parquet scan can evaluate itself; no condition
+    for more than ``most`` years, or if the year stands in the middle."""
+    side = Column.startswith if fmt.startswith("YYYY") else Column.endswith if fmt.endswith("YYYY") else None
+    if side is None or not 0 <= last - first < most:
+        return F.lit(True)
+    return reduce(Column.__or__, [side(col(c), f"{year:04d}") for year in range(first, last + 1)])
+
+
 def full_year(two_digit: str | Column, pivot: int) -> Column:
     """A two-digit year v becomes 1900 + v when v > pivot, else 2000 + v."""
     v = col(two_digit).cast("double")

@@ -4,14 +4,15 @@ weight checks, duplicate keys."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from scorewright import presets as P
-from scorewright.functions.expr import col, nan_to_null
+from scorewright.functions.expr import col, nan_to_null, text_date, text_in_years
 
 # Eligibility rules in order: (name, column, predicate). Nulls pass the two
 # "is not" rules and fail the two others.
@@ -54,23 +55,27 @@ def as_date(value: str | dt.date | None, fmt: str = "%Y-%m-%d") -> dt.date | Non
     return dt.datetime.strptime(value, fmt).date()
 
 
-def period_filter(df: DataFrame, date_col: str | None, start=None, end=None) -> DataFrame:
+def period_filter(df: DataFrame, date_col: str | None, start=None, end=None, fmt: str | None = None) -> DataFrame:
     """Keep rows whose date lies within the optional inclusive bounds.
 
-    No date column means no filter; an unknown column is an error. Rows whose
-    date is NULL drop out once a bound is set.
+    The column holds dates, or texts in the format ``fmt`` of DD, MM and YYYY (see
+    ``functions.expr.text_date``). No date column means no filter; an unknown column is an
+    error. Rows whose date is NULL or unreadable drop out once a bound is set.
     """
     if date_col is None:
         return df
     if date_col not in df.columns:
         raise ValueError(f"unknown date column {date_col!r}")
     start, end = as_date(start), as_date(end)
+    date = col(date_col) if fmt is None else text_date(date_col, fmt)
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (col(date_col) >= F.lit(start))
+        cond = cond & (date >= F.lit(start))
     if end is not None:
-        cond = cond & (col(date_col) <= F.lit(end))
-    return df.where(F.coalesce(cond, F.lit(False)))
+        cond = cond & (date <= F.lit(end))
+    if fmt and start and end:
+        cond = text_in_years(date_col, fmt, start.year, end.year) & cond
+    return df.where(cond)
 
 
 def window_split(df: DataFrame, date_col: str, windows: Sequence[tuple[str, object, object]]) -> DataFrame:
@@ -110,15 +115,45 @@ def check_target_classes(df: DataFrame, target: str) -> None:
         raise ValueError(f"target column {target!r} holds {n} class(es); two are needed")
 
 
-def check_weights(df: DataFrame, weight: str) -> bool:
-    """Weights are numeric and strictly positive; NULL fails."""
-    bad = df.agg(F.count_if(col(weight).isNull() | (nan_to_null(col(weight).cast("double")).isNull())
-                            | (col(weight) <= 0))).first()[0]
-    return bad == 0
+#: Rules of a checked write: when a value of the column breaks the rule.
+RULES = {
+    "not_null": lambda c, is_fp: c.isNull() | (F.isnan(c) if is_fp else F.lit(False)),
+    "positive_weight": lambda c, is_fp: ~F.coalesce((nan_to_null(c.cast("double")) if is_fp else c) > 0, F.lit(False)),
+}
 
 
-def check_not_null(df: DataFrame, column: str) -> bool:
-    return df.agg(F.count_if(col(column).isNull())).first()[0] == 0
+class BrokenRules(ValueError):
+    """A table broke the rules it was checked for; the message names each of them."""
+
+
+def checked_write(df: DataFrame, path: str, rules: Sequence[tuple[str, str]], strict: bool = False) -> DataFrame:
+    """Write ``df`` as Parquet to the new folder ``path`` and count on the way how many rows break each (rule, column).
+
+    One row per rule and column: ``n_rows``, ``n_broken`` and ``valid``. A missing value is NULL or NaN; a weight must
+    be above zero. The table is written whole. If ``strict``, :class:`BrokenRules` is raised after the write.
+    """
+    missing = sorted({c for _, c in rules} - set(df.columns))
+    if missing:
+        raise ValueError(f"missing columns: {missing}")
+    fp = {f.name for f in df.schema if isinstance(f.dataType, (DoubleType, FloatType))}
+    counts = [F.count_if(RULES[rule](col(c), c in fp)).alias(f"b{i}") for i, (rule, c) in enumerate(rules)]
+    # An observation stays with its session, and forests fitted there later could no longer be sent to tasks. So it gets its own.
+    spark, view, seen = df.sparkSession, f"checked_{uuid.uuid4().hex}", Observation("checked write")
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            own.conf.set(name, value)
+    df.createGlobalTempView(view)
+    try:
+        own.table(f"global_temp.{view}").observe(seen, F.count(F.lit(1)).alias("n"), *counts).write.parquet(path)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+    found = seen.get
+    rows = [(rule, c, found["n"], found[f"b{i}"], found[f"b{i}"] == 0) for i, (rule, c) in enumerate(rules)]
+    broken = [f"{rule} of {c} ({n} rows)" for rule, c, _, n, valid in rows if not valid]
+    if strict and broken:
+        raise BrokenRules(f"{len(broken)} rules are broken: {', '.join(broken)}")
+    return spark.createDataFrame(rows, "rule string, column string, n_rows bigint, n_broken bigint, valid boolean")
 
 
 def duplicate_keys(df: DataFrame, key: Sequence[str] = tuple(P.KEY)) -> DataFrame:

@@ -47,23 +47,27 @@ def model_inputs(df: DataFrame, features: Sequence[str], fills: dict[str, float]
         safe_name(f): F.coalesce(finite_or_null(col(f).cast("double")), F.lit(float(fills[f]))) for f in features})
 
 
-def _assembler(features: Sequence[str]) -> VectorAssembler:
+def assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=[safe_name(f) for f in features], outputCol="features", handleInvalid="error")
 
 
 def boosted_trees(features: Sequence[str], label: str = P.LABEL, **params) -> Pipeline:
     """Logistic boosted trees; defaults are the scoring model's settings."""
-    conf = {**P.BOOSTING, **params}
-    gbt = GBTClassifier(featuresCol="features", labelCol=label, lossType="logistic", **conf)
-    return Pipeline(stages=[_assembler(features), gbt])
+    return Pipeline(stages=[assembler(features), boosted_classifier(label, **params)])
 
 
-def random_forest(features: Sequence[str], label: str = P.LABEL, weight: str | None = None, **params) -> Pipeline:
-    conf = {**P.FOREST, **params}
-    rf = RandomForestClassifier(featuresCol="features", labelCol=label, **conf)
-    if weight:
-        rf.setWeightCol(weight)
-    return Pipeline(stages=[_assembler(features), rf])
+def boosted_classifier(label: str = P.LABEL, **params) -> GBTClassifier:
+    """The learner of :func:`boosted_trees`, for rows that hold the vector ``features`` already."""
+    return GBTClassifier(**{"featuresCol": "features", "labelCol": label, "lossType": "logistic", **P.BOOSTING, **params})
+
+
+def random_forest(features: Sequence[str], label: str = P.LABEL, **params) -> Pipeline:
+    return Pipeline(stages=[assembler(features), forest_classifier(label, **params)])
+
+
+def forest_classifier(label: str = P.LABEL, **params) -> RandomForestClassifier:
+    """The learner of :func:`random_forest`, for rows that hold the vector ``features`` already."""
+    return RandomForestClassifier(**{"featuresCol": "features", "labelCol": label, **P.FOREST, **params})
 
 
 def probability_good(df: DataFrame, model: PipelineModel, out: str = "probability_good_payer") -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright import presets as P
-from scorewright.functions.expr import col
+from scorewright.functions.expr import col, text_date
+from scorewright.operators.filters import period_filter
 from scorewright.plans.common import engineered, output_path
 from scorewright.session import materialize
 from scorewright.sources.tables import APPLICATIONS, read_csv, read_table, table_path, write_table
@@ -37,6 +40,15 @@ def latest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(*P.KEY, "current.NB_MOIS_OBS", "n_rows", (~F.col("current").eqNullSafe(F.col("other"))).alias("conflict"))
 
 
+def applications_in_period(spark: SparkSession, data_dir: str, date_column: str = "DATRANS", fmt: str = "DD/MM/YYYY",
+                           start: str | dt.date | None = dt.date(2015, 1, 1), end: str | dt.date | None = dt.date(2016, 12, 31)) -> DataFrame:
+    """Raw applications whose date, held as text, lies in a period; by default those that went to litigation in 2015 or 2016.
+
+    Returns the key, the date column as stored and ``date_value``. Without a bound every row stays, readable or not."""
+    rows = period_filter(read_table(spark, data_dir, "applications"), date_column, start, end, fmt)
+    return rows.select(*P.KEY, col(date_column), text_date(date_column, fmt).alias("date_value"))
+
+
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive every engineered column of the raw applications and write the
     engineered table (Parquet, partitioned by application month so that

@@ -3,13 +3,15 @@ monitoring windows, preprocessing state and its reports."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright import presets as P
 from scorewright.functions.expr import col, may_fall_in_months, nan_to_null
 from scorewright.operators import cleaning as C
-from scorewright.operators.filters import ELIGIBILITY_RULES, eligible, rule_predicates, window_split
+from scorewright.operators.filters import ELIGIBILITY_RULES, checked_write, eligible, rule_predicates, window_split
 from scorewright.plans.common import data_key, engineered, output_path
 from scorewright.sources.tables import write_table
 
@@ -94,6 +96,14 @@ def build_model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("window", *P.KEY, "Gen_Demande", "BP")
 
 
+def check_model_table(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Write the model-window rows with all their columns, and check on the way that no modelling column misses a
+    value and that the overdraft can serve as row weight. One row per rule and column; ``strict`` raises an error."""
+    columns = [*P.MODEL_NUMERIC, "Gen_Active", *P.CATEGORICAL, "BP", "Gen_Demande"]
+    path = output_path(spark, data_dir, f"checked_model_table-{uuid.uuid4().hex}")
+    return checked_write(model_rows(spark, data_dir), path, [*(("not_null", c) for c in columns), ("positive_weight", "Mdecouvert")], strict)
+
+
 def exclusion_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows kept and removed by each eligibility rule, applied in order; one
     aggregate pass counts every cumulative rule at once."""

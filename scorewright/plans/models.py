@@ -3,6 +3,8 @@ bundle, baseline forests, early-stopped boosting and importances."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +50,29 @@ def fold_rows(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return S.stratified_folds(train_rows(spark, data_dir), k, "BP", P.SEED, _hash_columns())
 
 
+def training_matrix(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Labelled rows of the split as model input, written once per session: key, ``BP``, ``split``, ``row``,
+    ``fold`` (null for test rows), ``weight`` (classes balanced over the training rows) and the vector ``features``.
+
+    ``row`` numbers the rows of each split and class in the order of a content hash. (split, BP, row)
+    therefore names a row even where application keys repeat or are null, in this session and the next.
+    """
+    return spark.read.parquet(PC._memo(spark, data_dir, f"matrix_{k}", lambda: _write_matrix(spark, data_dir, k)))
+
+
+def _write_matrix(spark: SparkSession, data_dir: str, k: int) -> str:
+    split = split_rows(spark, data_dir).where("BP is not null")
+    rows = S.hash_rank(S.row_hash(split, P.SEED, _hash_columns(), "fold"), ["split", "BP"], "_h")
+    is_train = col("split") == "train"
+    train = split.where(is_train)
+    assembled = M.assembler(P.VAR_MODEL).transform(M.model_inputs(rows, P.VAR_MODEL, M.fill_values(train, P.VAR_MODEL)))
+    path = output_path(spark, data_dir, f"training_matrix-{uuid.uuid4().hex}")
+    assembled.select(*P.KEY, col("BP").cast("int"), "split", F.col("_rank").cast("bigint").alias("row"),
+                     F.when(is_train, F.col("_rank") % k).cast("int").alias("fold"),
+                     (F.lit(train.count() / 2) / F.col("_size")).alias("weight"), "features").write.parquet(path)
+    return path
+
+
 # ---------------------------------------------------------------- registered jobs
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,64 +289,3 @@ def impurity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = sorted(zip(P.VAR_MODEL, imp), key=lambda x: (-x[1], x[0]))
     return spark.createDataFrame([(f, float(v), i + 1) for i, (f, v) in enumerate(rows)],
                                  "feature string, importance double, rank int")
-
-
-def _balanced_weights(df: DataFrame) -> DataFrame:
-    """Add ``_w`` = n / (2 x class size): classes weighted as balanced."""
-    from pyspark.sql import Window
-
-    # Two rows (one per class), so the weights are broadcast to the rows.
-    counts = df.groupBy("BP").agg(F.count(F.lit(1)).alias("_c"))
-    counts = counts.select("BP", (F.sum("_c").over(Window.partitionBy()) / (2.0 * F.col("_c"))).alias("_w"))
-    return df.join(F.broadcast(counts), "BP")
-
-
-def _cv_auc(rows: DataFrame, features: list[str], k: int, workers: int = 5) -> float | None:
-    """Mean held-out AUC of the balanced forest over k folds (fits run as
-    concurrent Spark jobs)."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    def one(fold):
-        train = rows.where(col("fold") != fold)
-        held = rows.where(col("fold") == fold)
-        fills = M.fill_values(train, features)
-        model = M.random_forest(features, "BP", weight="_w").fit(M.model_inputs(train, features, fills))
-        s = M.probability_good(M.model_inputs(held, features, fills), model)
-        return E.auc_table(s, "probability_good_payer", "BP").first()["auc"]
-
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        aucs = [a for a in pool.map(one, range(k)) if a is not None]
-    return sum(aucs) / len(aucs) if aucs else None
-
-
-def recursive_elimination(spark: SparkSession, data_dir: str, k: int = 5, min_features: int = 3) -> DataFrame:
-    """Drop the least important feature of a class-balanced forest one at a
-    time down to ``min_features``; keep the size with the best k-fold AUC
-    (ties: fewer features). Rank 1 for kept features, then 2 for the last
-    dropped, 3 for the one before, and so on."""
-    rows = _balanced_weights(fold_rows(spark, data_dir, k)).select(
-        *P.KEY, "BP", "fold", "_w", *[col(f) for f in P.VAR_MODEL]).persist()
-    try:
-        current = list(P.VAR_MODEL)
-        dropped: list[str] = []
-        scores: list[tuple[int, float | None]] = []
-        while True:
-            scores.append((len(current), _cv_auc(rows, current, k)))
-            if len(current) <= min_features:
-                break
-            fills = M.fill_values(rows, current)
-            model = M.random_forest(current, "BP", weight="_w").fit(M.model_inputs(rows, current, fills))
-            imp = model.stages[-1].featureImportances.toArray().tolist()
-            worst = min(zip(imp, current), key=lambda t: (t[0], t[1]))[1]
-            current.remove(worst)
-            dropped.append(worst)
-    finally:
-        rows.unpersist()
-    valid = [(n, a) for n, a in scores if a is not None]
-    best_n, best_auc = max(valid, key=lambda t: (t[1], -t[0])) if valid else (len(P.VAR_MODEL), None)
-    n_out = len(P.VAR_MODEL) - best_n
-    ranks = {f: 1 for f in P.VAR_MODEL}
-    for i, f in enumerate(reversed(dropped[:n_out])):
-        ranks[f] = i + 2
-    recs = [(f, ranks[f], ranks[f] == 1, best_n, best_auc) for f in P.VAR_MODEL]
-    return spark.createDataFrame(recs, "feature string, rank int, selected boolean, n_selected int, best_cv_auc double")

@@ -33,6 +33,30 @@ def test_permutation_importance_laws(spark):
         assert out[(s, "a")]["err_minus"] >= 0 and out[(s, "a")]["err_plus"] >= 0
 
 
+def test_permutations_keep_the_values_of_a_feature(spark, monkeypatch):
+    monkeypatch.setattr(X, "BLOCK_ROWS", 40)  # several blocks
+    df = _scorer(_rows(spark), ["id", "set", "a", "b", "y"])
+    moved = X.permuted_rows(df, ["a", "b"], "y", ["id"], "set", 3, 42).collect()
+    rows = {s: sorted((r.a, r.b) for r in df.where(F.col("set") == s).collect()) for s in ("s1", "s2")}
+    for s, own in rows.items():
+        for rep in (1, 2, 3):
+            for feature, at in (("a", 0), ("b", 1)):
+                found = [(r.a, r.b) for r in moved if (r["_g"], r["_rep"], r["_feature"]) == (s, rep, feature)]
+                assert sorted(x[at] for x in found) == sorted(x[at] for x in own)  # its values
+                assert sorted(x[1 - at] for x in found) == sorted(x[1 - at] for x in own)
+                assert not set(found) & set(own)  # every value moved to another row
+    assert len({tuple(r.a for r in moved if r["_rep"] == rep and r["_feature"] == "a") for rep in (1, 2, 3)}) == 3
+
+
+def test_cross_validated_importance(spark, small_dir):
+    from scorewright.plans import explanations
+
+    rows = explanations.cv_permutation_importance(spark, small_dir, k=3, repeats=2, numTrees=5).collect()
+    assert len(rows) == 3 + 19 and {r.n_folds for r in rows} == {3}
+    assert {r.metric for r in rows if r.feature == "__metrics__"} == {"auc", "precision", "recall"}
+    assert max(r["mean"] for r in rows if r.metric == "auc_drop") > 0
+
+
 def test_partial_dependence_and_ale_laws(spark):
     df = _rows(spark)
     pdp = X.partial_dependence(df, _scorer, ["a", "b"], ["a", "b"], points=10).collect()

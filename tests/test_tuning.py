@@ -1,20 +1,98 @@
-"""Search, top-k and stacking invariants on a small budget."""
+"""Model selection: stored trials, search, stacking and feature elimination, on small budgets."""
 
+import uuid
+
+import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
+
+from scorewright.operators import modelling as M
+from scorewright.operators.trials import Trial, TrialTable
 from scorewright.plans import tuning
+from scorewright.session import work_path
+
+BUDGET = dict(n_iter=2, k=3, min_trees=3, max_trees=5)
+
+
+def test_a_stopped_run_goes_on_without_repeating_fits(spark):
+    trials = TrialTable(spark, work_path(spark, "tests", uuid.uuid4().hex))
+    wanted = [Trial("f", i, fold, '{"x": %d}' % i) for i in range(3) for fold in range(2)]
+    fitted = []
 
+    def fit(trial, broken=None):
+        fitted.append(trial)
+        if trial == broken:
+            raise RuntimeError("out of luck")
+        return spark.range(2).select("id", F.lit(trial.options()["x"] + trial.fold).alias("score"))
 
-def test_search_topk_and_stacking(spark, small_dir):
-    search = tuning.random_search(spark, small_dir, n_iter=2, k=3, min_trees=3, max_trees=5).collect()
+    with pytest.raises(RuntimeError, match="1 of 6 fits failed: f 1, fold 1"):
+        trials.run(wanted, lambda t: fit(t, wanted[3]), workers=3)
+    assert sorted(trials.done(), key=str) == sorted(set(wanted) - {wanted[3]}, key=str)
+    with pytest.raises(KeyError):
+        trials.results(wanted)
+    fitted.clear()
+    again = TrialTable(spark, trials.path)
+    again.run([*wanted, wanted[0]], fit)
+    assert fitted == [wanted[3]]
+    rows = again.results(wanted).collect()
+    assert sorted((r.candidate, r.fold, r.id, r.score) for r in rows) == [(i, f, n, i + f) for i in range(3) for f in range(2) for n in range(2)]
+    assert [tuple(r) for r in again.table().groupBy("state").count().orderBy("state").collect()] == [("done", 6), ("failed", 1)]
+
+
+def test_search_topk_and_stacking_share_stored_scores(spark, small_dir, monkeypatch):
+    search = tuning.random_search(spark, small_dir, **BUDGET).collect()
     for fam in tuning.FAMILIES:
         rows = [r for r in search if r["family"] == fam]
         assert len(rows) == 2
         assert sum(r["best"] for r in rows) == 1
         assert all((r["test_auc"] is not None) == r["best"] for r in rows)
         assert all(0 <= r["mean_auc"] <= 1 for r in rows)
-    top = tuning.search_top_k(spark, small_dir).collect()
+
+    def no_fit(family, params):
+        raise AssertionError("a stored fit was repeated")
+
+    monkeypatch.setattr(tuning, "learner", no_fit)
+    assert sorted(map(tuple, tuning.random_search(spark, small_dir, **BUDGET).collect())) == sorted(map(tuple, search))
+    top = tuning.search_top_k(spark, small_dir, **BUDGET).collect()
     assert sorted((r["family"], r["rank"]) for r in top) == sorted((f, i) for f in tuning.FAMILIES for i in (1, 2))
-    stack = tuning.stacking(spark, small_dir, k=3).collect()
-    assert len(stack) == len(tuning.C_GRID) and sum(r["best"] for r in stack) == 1
+    assert {(r["family"], r["candidate"], r["mean_auc"]) for r in top} == {(r["family"], r["candidate"], r["mean_auc"]) for r in search}
+    stack = tuning.stacking(spark, small_dir, grid=[0.1, 1.0], **BUDGET).collect()
+    assert [r["C"] for r in stack] == [0.1, 1.0] and sum(r["best"] for r in stack) == 1
+    assert all((r["test_auc"] is not None) == r["best"] and 0 <= r["cv_auc"] <= 1 for r in stack)
+
+
+def test_base_scores_meet_row_by_row(spark):
+    """Rows are named by class and number, so that repeated and null application keys neither multiply nor vanish."""
+    rows = [(family, "train", y, n, n % 2, y + n / 10 + shift) for family, shift in (("a", 0.0), ("b", 0.5)) for y in (0, 1) for n in range(4)]
+    scores = spark.createDataFrame(rows, "family string, split string, BP int, row long, fold int, score double")
+    found = {(r.BP, r.row): (r.fold, *r.base) for r in tuning.base_scores(scores, ["a", "b"]).collect()}
+    assert found == {(y, n): (n % 2, y + n / 10, y + n / 10 + 0.5) for y in (0, 1) for n in range(4)}
+
+
+def test_training_matrix_names_every_row_once(spark, small_dir):
+    from scorewright.plans import models
+
+    matrix = models.training_matrix(spark, small_dir, 3)
+    labelled = models.split_rows(spark, small_dir).where("BP is not null")
+    assert matrix.count() == labelled.count() == matrix.select(*tuning.ROW).distinct().count()
+    assert matrix.where("(split = 'train') != (fold is not null)").count() == 0
+    weights = matrix.where("split = 'train'").groupBy("BP").agg(F.sum("weight").alias("w")).collect()
+    assert weights[0].w == pytest.approx(weights[1].w)
+
+
+def test_elimination_drops_the_least_important_feature_first(spark):
+    """Feature 1 decides most labels, feature 0 some, feature 2 none."""
+    rows = [(int(i % 8 > 3 or i % 5 == 0), 1.0, Vectors.dense([float(i % 5 == 0), i % 8, i % 7])) for i in range(280)]
+    df = spark.createDataFrame(rows, ["BP", "weight", "features"])
+    forest = M.forest_classifier(numTrees=10, maxDepth=3, featureSubsetStrategy="all")
+    steps = list(tuning.elimination_steps(df, forest, 3, 1))
+    assert steps == [[0, 1, 2], [0, 1], [1]]
+
+
+def test_elimination_ranks_by_hand():
+    steps = [[0, 1, 2, 3], [0, 1, 3], [1, 3], [1]]
+    found = tuning.elimination_ranks("abcd", steps, {4: 0.7, 3: 0.8, 2: 0.8, 1: None})
+    assert found == [("a", 2, False, 2, 0.8), ("b", 1, True, 2, 0.8), ("c", 3, False, 2, 0.8), ("d", 1, True, 2, 0.8)]
 
 
 def test_early_stop_reports_the_largest_auc():
