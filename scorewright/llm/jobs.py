@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from scorewright.llm import (decontamination, exact_dedup, html_text, license_scan, line_dedup, piece_encoding, sharding,
                              shingle_join, source_mixing, token_counts, toxicity)
 from scorewright.llm.pieces import load_pieces
+from scorewright.llm.store import small_batches
 
 SHARDS = 16
 MIX_WEIGHTS, MIX_SHARE, MIX_MOST = [5, 2, 1], 1.5, 2.0  # by source in code-point order; of all words; times a source's words
@@ -19,6 +20,7 @@ TRAINING_ROWS = "crc32(cast(cast(doc_id as string) as binary)) % 5 != 0"  # the
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

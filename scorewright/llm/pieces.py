@@ -15,6 +15,7 @@ import math
 import os
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 UNIT = re.compile(" *(?:[^\\W_]+|(?:[^\\w ]|_)+)| +")
 
@@ -29,6 +30,11 @@ class PieceModel:
     longest: int
     unknown: float  # score of a character that no piece covers
 
+    @cached_property
+    def starts(self) -> dict[str, float]:
+        """The score of each piece, and minus infinity for a string that only begins longer ones: a search ends where none goes on."""
+        return {p[:k]: -math.inf for p in self.scores for k in range(1, len(p))} | self.scores
+
     def spell(self, piece: str) -> list[int]:
         """The id of a piece, or the ids of its bytes."""
         i = self.ids.get(piece)
@@ -59,16 +65,20 @@ def units(text: str | None) -> list[str]:
 
 def best_path(unit: str, model: PieceModel) -> list[int]:
     """Ids of the most probable segmentation of one unit; of equal ones, the longest last piece."""
-    score, back = [0.0], [0]
-    for end in range(1, len(unit) + 1):
-        best, start = -math.inf, end - 1
-        for i in range(max(0, end - model.longest), end):
-            s = model.scores.get(unit[i:end], model.unknown if i == end - 1 else None)
-            if s is not None and score[i] + s > best:
-                best, start = score[i] + s, i
-        score.append(best)
-        back.append(start)
-    spans, end = [], len(unit)
+    n, get = len(unit), model.starts.get
+    score, back = [0.0] + [-math.inf] * n, [0] * (n + 1)
+    for start in range(n):
+        here, end = score[start], start + 1
+        s = get(unit[start:end])
+        if s is None or s == -math.inf:  # the character is no piece
+            if here + model.unknown > score[end]:
+                score[end], back[end] = here + model.unknown, start
+        while s is not None:
+            if here + s > score[end]:  # of equal paths the earlier start stays
+                score[end], back[end] = here + s, start
+            end += 1
+            s = get(unit[start:end]) if end <= n else None
+    spans, end = [], n
     while end:
         spans.append(unit[back[end]:end])
         end = back[end]

@@ -15,6 +15,18 @@ from pyspark.sql import functions as F
 from scorewright.session import work_path
 
 ROW = "_row_key"
+TEXT_ROWS = 1000  # most rows of an Arrow batch
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let Arrow batches of the session hold at most TEXT_ROWS rows from now on.
+
+    Spark's default is made for rows of numbers. With texts, ten thousand rows take hundreds of MB, in the
+    JVM and again in its Python workers."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(spark.conf.get(name))
+    if not 0 < now <= TEXT_ROWS:
+        spark.conf.set(name, TEXT_ROWS)
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
