@@ -148,11 +148,19 @@ def seeded_hash(seed: int, *parts: str | Column) -> Column:
 
 
 def plain_number_text(c: str | Column) -> Column:
-    """Decimal text of a number without exponent or trailing zeros
-    (1500.5, 20000, -0.25)."""
-    dec = col(c).try_cast("decimal(38,12)").cast("string")
-    trimmed = F.regexp_replace(dec, r"(\.\d*?)0+$", "$1")
-    return F.regexp_replace(trimmed, r"\.$", "")
+    """Decimal text of a number without exponent or trailing zeros (1500.5, 20000, -0.25), for any size;
+    infinities are written as Infinity and -Infinity."""
+    text = col(c).cast("string")
+    trimmed = F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    # Very large and very small numbers come as d.ddE±n: the point moves n places.
+    digits = F.regexp_replace(F.regexp_replace(F.regexp_replace(text, "E.*$", ""), "[-.]", ""), "(?<=.)0+$", "")
+    places = F.regexp_extract(text, "E(-?[0-9]+)$", 1).try_cast("int")
+    whole = F.rpad(digits, places + 1, "0")  # cut to the digits before the point, or filled up
+    fraction = F.substring(digits, places + 2, F.length(digits))
+    large = F.concat(sign, whole, F.when(F.length(fraction) > 0, F.concat(F.lit("."), fraction)).otherwise(""))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -places - 1), digits)
+    return F.when(col(c) == 0, "0").when(places > 0, large).when(places < 0, small).otherwise(trimmed)
 
 
 def level_text(c: str | Column, is_floating: bool) -> Column:

@@ -119,15 +119,19 @@ def psi_table(expected: DataFrame, actual: DataFrame, value: str, by: Sequence[s
     edges = exact expected quantiles at 0, 1/q, ..., 1, equal edges merged; the
     outer edges widen to cover both samples (bins are right-closed, the first
     holding its lower edge); shares are divided by the sample size, a zero
-    share becomes eps; psi = sum of (e - a) x ln(e / a). One bin (or none)
-    gives psi 0.
+    share becomes eps; psi = sum of (e - a) x ln(e / a). One bin gives psi 0.
+    Without ``by`` there is always one row; if a sample is empty, it has no bins
+    and a null psi.
     """
     by = list(by)
     eby = list(by if expected_by is None else expected_by)
     if not by:
-        out = psi_table(expected.withColumn("_all", F.lit(0)), actual.withColumn("_all", F.lit(0)), value,
-                        ["_all"], None, n_bins, eps, clip, finite_only)
-        return out.drop("_all")
+        every = F.lit(0).alias("_all")
+        out = psi_table(expected.select("*", every), actual.select("*", every), value, ["_all"], None, n_bins, eps, clip, finite_only)
+        # Always one row, also if a sample is empty.
+        sizes = [df.agg(F.count(finite_or_null(value) if finite_only else nan_to_null(col(value).cast("double"))).alias(n)).select("*", every)
+                 for df, n in ((expected, "n_expected"), (actual, "n_actual"))]
+        return sizes[0].join(sizes[1], "_all").join(out.drop("n_expected", "n_actual"), "_all", "left").fillna(0, ["n_bins"]).drop("_all")
     if not eby:
         expected = expected.withColumn("_all", F.lit(0))
         actual = actual.withColumn("_all", F.lit(0))

@@ -139,14 +139,15 @@ def quantile_binned(df: DataFrame, variables: Sequence[str], q: int) -> tuple[Da
 def information_value_ranking(df: DataFrame, numeric: Sequence[str], text: Sequence[str], label: str,
                               q: int = 10, weight: str | None = None) -> DataFrame:
     """Information value and Gini of each candidate from quantile bins (numeric)
-    or levels (text), ranked by IV."""
+    or levels (text), ranked by IV. A candidate without values has no levels and a null IV."""
     binned, _ = quantile_binned(df, numeric, q)
     counts = risk_cardinality(binned, list(numeric) + list(text), label, weight)
     table = scorecard_from_counts(counts, numeric)
     levels = table.where(F.col("level") != "TOTAL").groupBy("variable").agg(
         F.count(F.lit(1)).cast("int").alias("n_levels"))
     totals = table.where(F.col("level") == "TOTAL").select("variable", F.col("IV").alias("iv"), F.col("P_GINI").alias("gini"))
-    out = levels.join(totals, "variable").withColumn(
+    names = df.sparkSession.createDataFrame([(v,) for v in [*numeric, *text]], "variable string")  # some may have no value at all
+    out = names.join(levels, "variable", "left").join(totals, "variable", "left").fillna(0, ["n_levels"]).withColumn(
         "kind", F.when(F.col("variable").isin(list(numeric)), "numeric").otherwise("text"))
     rank = F.row_number().over(Window.orderBy(F.col("iv").desc_nulls_last(), F.col("variable")))
     return out.select("variable", "kind", "n_levels", "iv", "gini", rank.cast("int").alias("rank"))
