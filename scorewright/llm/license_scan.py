@@ -3,7 +3,8 @@
 All wordings form one generalised suffix automaton. A text streamed through it gives, at
 every word, the longest run of words shared with any wording. Long runs of one wording
 that follow each other closely and in order are chained into a span; a span that covers
-enough of the wording carries its label. Short base phrases are found word for word.
+enough of the wording carries its label, if it holds the words that tell this licence
+from its siblings. Short base phrases are found word for word.
 """
 
 from __future__ import annotations
@@ -30,27 +31,67 @@ WORDINGS = [
      with the License. You may obtain a copy of the License at"""),
     ("bsd", """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
      following conditions are met"""),
+    ("gpl-2", """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public
+     License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version"""),
     ("gpl-3", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
      License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"""),
+    ("lgpl-2.1", """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public
+     License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version"""),
+    ("lgpl-3", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public
+     License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"""),
+    ("agpl-3", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public
+     License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"""),
+    ("gpl-2", "licensed under the GNU General Public License, version 2"),
     ("gpl-3", "licensed under the GNU General Public License, version 3"),
+    ("lgpl-2.1", "licensed under the GNU Lesser General Public License, version 2.1"),
+    ("lgpl-3", "licensed under the GNU Lesser General Public License, version 3"),
+    ("agpl-3", "licensed under the GNU Affero General Public License, version 3"),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
+    ("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("cc-by-nd", "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-nc-sa", "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    ("cc-by-nc-nd", "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
 ]
 
+#: Phrases that tell a licence from its siblings: a span without all of them does not get the label.
+TELLING = {
+    "gpl-2": ["GNU General Public License", "version 2"],
+    "gpl-3": ["GNU General Public License", "version 3"],
+    "lgpl-2.1": ["Lesser General Public License", "version 2.1"],
+    "lgpl-3": ["Lesser General Public License", "version 3"],
+    "agpl-3": ["Affero General Public License", "version 3"],
+    "cc-by": ["Attribution 4.0"],
+    "cc-by-sa": ["Attribution-ShareAlike 4.0"],
+    "cc-by-nd": ["Attribution-NoDerivatives 4.0"],
+    "cc-by-nc": ["Attribution-NonCommercial 4.0"],
+    "cc-by-nc-sa": ["NonCommercial-ShareAlike 4.0"],
+    "cc-by-nc-nd": ["NonCommercial-NoDerivatives 4.0"],
+}
+
 
 class LicenseMatcher:
     """Finds base phrases and spans of wordings in word sequences."""
 
     def __init__(self, base: dict[str, str], wordings: list[tuple[str, str]], least_run: int = 4,
-                 most_gap: int = 6, least_share: float = 0.8):
+                 most_gap: int = 6, least_share: float = 0.8, telling: dict[str, list[str]] = TELLING):
+        self.telling = {label: [self._line(words_of(t.encode())) for t in phrases] for label, phrases in telling.items()}
         self.labels = [*base.values(), *(label for label, _ in wordings)]
         self.phrases = [words_of(t.encode()) for t in (*base, *(text for _, text in wordings))]
         self.n_base, self.least_run, self.most_gap, self.least_share = len(base), least_run, most_gap, least_share
         self.automaton = PhraseAutomaton(self.phrases)
         self.least = min([least_run, *(len(p) for p in self.phrases[: len(base)])])
 
+    @staticmethod
+    def _line(words: list[bytes]) -> bytes:
+        return b" " + b" ".join(words) + b" "
+
+    def earns_label(self, span: tuple[str, int, int, float], words: list[bytes]) -> bool:
+        """True if a span covers enough of its wording and holds the phrases that tell its licence from others."""
+        label, start, end, share = span
+        return share >= self.least_share and all(t in self._line(words[start:end]) for t in self.telling.get(label, ()))
+
     def scan(self, words: list[bytes]) -> tuple[list[tuple[int, str]], list[tuple[str, int, int, float]]]:
         """Places of base phrases (start, label), and spans of wordings (label, start, end, share covered)."""
         places: list[tuple[int, str]] = []
@@ -106,7 +147,7 @@ def scan_licenses(df: DataFrame, key: str = "doc_id", text: str = "text", base:
             for t in b.column("text"):
                 words = words_of(t.as_py())
                 places, spans = m.scan(words)
-                full = [s for s in spans if s[3] >= m.least_share]
+                full = [s for s in spans if m.earns_label(s, words)]
                 named = {label for _, label in places}
                 row = (len(words), len(places), places[0][0] if places else None, places[-1][0] if places else None,
                        ",".join(sorted(named)), ",".join(sorted(named | {s[0] for s in full})),

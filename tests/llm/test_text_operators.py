@@ -161,6 +161,27 @@ def test_license_places_and_spans(documents):
     assert found[4].spans[0].start == 1 and found[4].score < 1
 
 
+def test_sibling_licenses_are_told_apart(documents):
+    """Every notice gets its own label and no other; a version without a wording gets none."""
+    texts = [f"Copyright 2020.\n{text}." for _, text in license_scan.WORDINGS]
+    texts += ["licensed under the GNU General Public License, version 1", license_scan.WORDINGS[4][1].replace("version 3", "version 7")]
+    found = sorted(license_scan.scan_licenses(documents(texts)).collect(), key=lambda r: r.doc_id)
+    assert [r.labels for r in found] == [label for label, _ in license_scan.WORDINGS] + ["", ""]
+
+
+def test_base_phrases_match_brute_force(documents):
+    rng = random.Random(4)
+    vocabulary = ["under", "the", "MIT", "license", "apache", "version", "2", "cc", "by", "nc", "-", "é"]
+    texts = [" ".join(rng.choices(vocabulary, k=rng.randrange(60))) for _ in range(80)]
+    texts += ["under the MIT-License, cc by nc; Under The mit LICENSE"] * 2
+    for r in license_scan.scan_licenses(documents(texts)).collect():
+        words = re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", re.sub("[A-Z]", lambda m: m[0].lower(), texts[r.doc_id]))
+        places = [(i, label) for phrase, label in license_scan.BASE_PHRASES.items() for i in range(len(words))
+                  if words[i:i + len(phrase.split())] == phrase.split()]
+        assert (r.n_words, r.n_base, r.base_labels) == (len(words), len(places), ",".join(sorted({label for _, label in places})))
+        assert (r.first_word, r.last_word) == ((min(places)[0], max(places)[0]) if places else (None, None))
+
+
 @pytest.mark.parametrize("part_bytes", [decontamination.PART_BYTES, 12])
 def test_overlap_matches_comparing_all_windows(documents, spark, odd_texts, monkeypatch, part_bytes):
     monkeypatch.setattr(decontamination, "PART_BYTES", part_bytes)  # small parts take several passes and cut long items
