@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -30,6 +31,8 @@ IMPLIED_ENDS = {
     **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"})), "body": ({"head"}, set()),
 }
 SCOPES = frozenset("table td th caption button object".split())
+TABLE_PARTS = frozenset("table tr thead tbody tfoot body html".split())  # their end tags close open cells too
+MOST_COLUMNS = 1000  # of one cell, as in browsers
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)", re.S)
 ATTRIBUTE = re.compile(r"([^\s=/\"']+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s]+))?")
 UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
@@ -51,6 +54,7 @@ class Node:
     tag: str
     hidden: bool = False
     start: int = 1  # number of an ordered list's first item
+    span: int = 1  # columns that a table cell takes
     children: list = field(default_factory=list)
 
 
@@ -58,50 +62,58 @@ def parse(page: str) -> Node:
     """Build the element tree; end tags that were left out are implied, stray ones ignored."""
     root = Node("html")
     stack, at = [root], 0
+    places: dict[str, list[int]] = defaultdict(list)  # where in the stack the open elements of each tag stand
+    last_tag_end = page.rfind(">")
+
+    def innermost(tags: Iterable[str]) -> int:
+        return max((places[t][-1] for t in tags if places[t]), default=0)
+
+    def cut(i: int) -> None:
+        while len(stack) > i:
+            places[stack.pop().tag].pop()
 
     def close(names: set[str], stops: frozenset[str] | set[str]) -> None:
-        for i in range(len(stack) - 1, 0, -1):
-            if stack[i].tag in names:
-                del stack[i:]
-                close(names, stops)  # a cell closes before its row
-                return
-            if stack[i].tag in stops:
-                return
-
-    while m := TOKEN.match(page, at):
+        while (i := innermost(names)) > innermost(stops):  # a cell closes before its row
+            cut(i)
+
+    def add_text(text: str) -> None:
+        text = html.unescape(text)
+        if stack[-1].tag == "head" and text.strip(" \t\n\r\f"):
+            cut(len(stack) - 1)
+        stack[-1].children.append(text)
+
+    while at <= last_tag_end and (m := TOKEN.match(page, at)):
         at = m.end()
         ends, name, attributes, text = m.groups()
         if text:
-            text = html.unescape(text)
-            if stack[-1].tag == "head" and text.strip(" \t\n\r\f"):
-                stack.pop()
-            stack[-1].children.append(text)
+            add_text(text)
         if not name:
             continue
         name = name.lower()
         if ends:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag == name:
-                    del stack[i:]
-                    break
-                if stack[i].tag in SCOPES and name not in ("table", "tr", "thead", "tbody", "tfoot", "body", "html"):
-                    break
+            i = innermost([name])
+            if i and (name in TABLE_PARTS or i >= innermost(SCOPES)):
+                cut(i)
             continue
         if stack[-1].tag == "head" and name not in IN_HEAD:
-            stack.pop()
+            cut(len(stack) - 1)
         if name in IMPLIED_ENDS:
             close(*IMPLIED_ENDS[name])
         if name in BLOCKS and name not in ("html", "body"):
             close({"p"}, SCOPES)
         number = re.search(r"\bstart\s*=\s*[\"']?(\d{1,9})", attributes) if name == "ol" else None
-        node = Node(name, name in HIDDEN or _unseen(attributes), int(number[1]) if number else 1)
+        span = re.search(r"\bcolspan\s*=\s*[\"']?(\d{1,4})", attributes, re.I) if name in ("td", "th") else None
+        node = Node(name, name in HIDDEN or _unseen(attributes), int(number[1]) if number else 1, min(int(span[1]), MOST_COLUMNS) if span else 1)
         stack[-1].children.append(node)
         if name in RAW:
             end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
             node.children.append(html.unescape(page[at: end.start() if end else len(page)]) if name == "textarea" else "")
             at = end.end() if end else len(page)
         elif name not in VOID:
+            places[name].append(len(stack))
             stack.append(node)
+    if rest := page[at:].partition("<!--")[0]:  # no tag can end here any more
+        add_text(rest)
     return root
 
 
@@ -212,7 +224,7 @@ def render(root: Node) -> str:
         elif tag in ("td", "th") and in_table:
             cell = boxes.pop().done()
             tables[-1] = tables[-1] or [[]]
-            tables[-1][-1].append(cell)
+            tables[-1][-1] += [cell, *[[]] * (node.span - 1)]
             continue
         elif tag == "table":
             lines = _table(tables.pop())

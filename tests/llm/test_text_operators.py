@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -161,6 +162,21 @@ def test_license_places_and_spans(documents):
     assert found[4].spans[0].start == 1 and found[4].score < 1
 
 
+def test_pages_take_time_in_proportion_to_their_length():
+    began = time.perf_counter()
+    read = lambda page: html_text.render(html_text.parse(page))
+    assert read("<div>" * 100_000 + "deep") == "deep"
+    assert read("<p>" + "<b>" * 50_000 + "</i>" * 50_000 + "x") == "x"
+    assert read("<table><tr><td>" + "<b>" * 50_000 + "<div>" * 50_000 + "y") == "y"
+    assert read("a" + "<a " * 350_000).startswith("a<a <a")
+    assert time.perf_counter() - began < 30
+
+
+def test_cells_over_several_columns(documents):
+    page = "<table><tr><td colspan=2>ab<td>c<tr><td>1<td>2<td>3</table>"
+    assert html_text.render(html_text.parse(page)).split("\n") == ["ab     c", "1   2  3"]
+
+
 def test_sibling_licenses_are_told_apart(documents):
     """Every notice gets its own label and no other; a version without a wording gets none."""
     texts = [f"Copyright 2020.\n{text}." for _, text in license_scan.WORDINGS]
