@@ -102,6 +102,25 @@ def threshold_report(df: DataFrame, score: str, label: str, cutoffs: Sequence[fl
     return out.withColumns({"auc_hard": auc_hard, "gini_hard": 2 * auc_hard - 1})
 
 
+def lowest_cutoff(df: DataFrame, score: str, bad: str, limit: float, by: Sequence[str] = ()) -> DataFrame:
+    """The smallest score per group at which bad rows (``bad`` = 1) are at most ``limit`` of the approved ones.
+
+    A cut-off approves the rows that score at least as much; candidates are the scores themselves. Returns ``n``,
+    ``n_bad``, ``cutoff``, ``n_approved``, ``bad_rate`` and the refused shares of good and bad rows. If no candidate
+    keeps the limit, nothing is approved and the cut-off is null."""
+    r = ranked_counts(score_counts(df, score, bad, by), by)
+    approved = F.col("pos_total") + F.col("neg_total") - F.col("pos_below") - F.col("neg_below")
+    keeps = (F.col("pos_total") - F.col("pos_below")) / approved <= limit
+    best = r.groupBy(*by).agg(F.max("pos_total").alias("n_bad"), F.max("neg_total").alias("_good"),
+                              F.min(F.when(keeps, F.struct("score", "pos_below", "neg_below"))).alias("_at"))
+    bad_refused, good_refused = F.coalesce("_at.pos_below", "n_bad"), F.coalesce("_at.neg_below", "_good")
+    n = F.col("n_bad") + F.col("_good")
+    n_approved = n - bad_refused - good_refused
+    return best.select(*by, n.alias("n"), "n_bad", F.col("_at.score").alias("cutoff"), n_approved.alias("n_approved"),
+                       F.try_divide(F.col("n_bad") - bad_refused, n_approved).alias("bad_rate"),
+                       F.try_divide(good_refused, F.col("_good")).alias("good_refused"), F.try_divide(bad_refused, F.col("n_bad")).alias("bad_refused"))
+
+
 # ---------------------------------------------------------------- population stability
 
 def _psi_probs(n_bins: int) -> list[float]:

@@ -144,6 +144,13 @@ def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.join(counts, grid.columns, "left").fillna(0).withColumn("bad_rate", F.try_divide("n_bad", "n_financed"))
 
 
+def choose_cutoff(spark: SparkSession, data_dir: str, risk_limit: float = P.RISK_LIMIT) -> DataFrame:
+    """Decision threshold of each model version: the lowest that keeps bad payers among approved loans within the limit."""
+    log = read_table(spark, data_dir, "score_log").where(nan_to_null("score").isNotNull())
+    rows = log.join(financed_loans(spark, data_dir), ["TDPRNCONT", "TDPRNDT"])
+    return E.lowest_cutoff(rows, "score", "bad", risk_limit, by=["model_version"])
+
+
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against observed repayment of financed loans in ten equal-frequency score bands
     per model version, and the share of bad payers found in each band and those below it."""

@@ -113,6 +113,7 @@ EVAL_THRESHOLD = 0.5
 RELEASE_AUC = 0.70  # least AUC of a model that may be released
 RELEASE_PSI = 0.2  # its score stability must stay below this
 SERVING_THRESHOLD = 0.915
+RISK_LIMIT = 0.03  # largest share of bad payers among approved loans
 PSI_BINS = 10
 PSI_EPS = 1e-6
 
