@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright import presets as P
+from scorewright.functions.bins import bin_of_array
 from scorewright.functions.expr import col, finite_or_null, nan_to_null
 from scorewright.functions.quantiles import quantile_table
 from scorewright.functions.ranks import totals_below
@@ -164,37 +165,49 @@ def psi_table(expected: DataFrame, actual: DataFrame, value: str, by: Sequence[s
         return df.select(*[col(k) for k in keys], v.alias("_v")).where(F.col("_v").isNotNull())
 
     e, a = prep(expected, eby), prep(actual, by)
+    reference = reference_bins(e, "_v", eby, n_bins)
+    counts = (a.join(F.broadcast(reference.select(*eby, "edges")), eby)
+              .groupBy(*by, bin_of_array("_v", "edges").alias("bin")).agg(F.count(F.lit(1)).alias("n")))
+    return stability_of_counts(reference, counts, by, eby, eps)
+
+
+def reference_bins(df: DataFrame, value: str, by: Sequence[str], n_bins: int = P.PSI_BINS) -> DataFrame:
+    """The bins that :func:`psi_table` compares samples in: per group ``n_expected``, the ``edges`` and the rows of
+    ``df`` in each bin, ``expected``. A few numbers per group."""
     probs = _psi_probs(n_bins)
-    qs = quantile_table(e, ["_v"], probs, by=eby)
-    distinct = e.groupBy(*eby).agg(F.count_distinct("_v").alias("d"))
-    edges = qs.join(distinct, eby).select(
-        *eby, "n", F.least(F.lit(n_bins), F.greatest(F.lit(2), F.col("d"))).alias("q"), F.col("q").alias("qs"))
+    qs = quantile_table(df, [value], probs, by=by)
+    distinct = df.groupBy(*by).agg(F.count_distinct(value).alias("d"))
+    edges = qs.join(distinct, list(by)).select(
+        *by, "n", F.least(F.lit(n_bins), F.greatest(F.lit(2), F.col("d"))).alias("q"), F.col("q").alias("qs"))
     # Pick the quantiles at i / q out of the shared probability list.
     pos = F.create_map(*[x for i, p in enumerate(probs) for x in (F.lit(round(p, 12)), F.lit(i))])
     picked = F.transform(F.sequence(F.lit(0), F.col("q")),
                          lambda i: F.element_at(F.col("qs"), F.element_at(pos, F.round(i / F.col("q"), 12)) + 1))
-    edges = edges.select(*eby, F.col("n").alias("n_expected"), F.array_sort(F.array_distinct(picked)).alias("edges"))
-    inner = F.slice(F.col("edges"), 2, F.greatest(F.size("edges") - 2, F.lit(0)))
-
-    def binned(df, keys):
-        return (df.join(F.broadcast(edges.select(*eby, "edges")), eby)
-                .select(*keys, F.size(F.filter(inner, lambda x: x < F.col("_v"))).alias("bin")))
-
-    e_counts = binned(e, eby).groupBy(*eby, "bin").agg(F.count(F.lit(1)).alias("ce"))
-    a_counts = binned(a, by).groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("ca"))
-    a_sizes = a.groupBy(*by).agg(F.count(F.lit(1)).alias("n_actual"))
-    groups = a_sizes.join(F.broadcast(edges), eby)
-    groups = groups.withColumn("n_bins", F.greatest(F.size("edges") - 1, F.lit(1)))
-    cells = groups.select(*by, "n_expected", "n_actual", "n_bins",
-                          F.explode(F.sequence(F.lit(0), F.col("n_bins") - 1)).alias("bin"))
-    cells = (cells.join(e_counts, [*eby, "bin"], "left").join(a_counts, [*by, "bin"], "left")
-             .fillna(0, ["ce", "ca"]))
-    es = F.col("ce") / F.col("n_expected")
-    as_ = F.col("ca") / F.col("n_actual")
-    es = F.when(es == 0, F.lit(eps)).otherwise(es)
-    as_ = F.when(as_ == 0, F.lit(eps)).otherwise(as_)
-    cells = cells.withColumn("_t", (es - as_) * F.log(es / as_))
-    out = cells.groupBy(*by, "n_expected", "n_actual", "n_bins").agg(F.sum("_t").alias("psi"))
-    return out.select(*by, F.col("n_expected").cast("bigint"), F.col("n_actual").cast("bigint"),
-                      F.col("n_bins").cast("int"),
-                      F.when(F.col("n_bins") <= 1, F.lit(0.0)).otherwise(F.col("psi")).alias("psi"))
+    edges = edges.select(*by, F.col("n").alias("n_expected"), F.array_sort(F.array_distinct(picked)).alias("edges"))
+    counts = (df.join(F.broadcast(edges.select(*by, "edges")), list(by))
+              .groupBy(*by, bin_of_array(value, "edges").alias("bin")).agg(F.count(F.lit(1)).alias("n")))
+    return edges.join(_bins_in_a_row(counts, by, "expected"), list(by)).select(*by, "n_expected", "edges", "expected")
+
+
+def _bins_in_a_row(counts: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    """Counts per bin as one map per group."""
+    return counts.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias(name), F.sum("n").alias("_n"))
+
+
+def stability_of_counts(reference: DataFrame, counts: DataFrame, by: Sequence[str], expected_by: Sequence[str],
+                        eps: float = P.PSI_EPS) -> DataFrame:
+    """The result of :func:`psi_table` from counts (``by``..., ``bin``, ``n``) of a sample in the bins of ``reference``."""
+    both = _bins_in_a_row(counts, by, "actual").join(F.broadcast(reference), list(expected_by))
+    n_bins = F.greatest(F.size("edges") - 1, F.lit(1))
+
+    def share(bins: str, total: str, b: Column) -> Column:
+        n = F.coalesce(F.try_element_at(F.col(bins), b), F.lit(0))
+        return F.when(n == 0, F.lit(eps)).otherwise(n / F.col(total))
+
+    def term(b: Column) -> Column:
+        e, a = share("expected", "n_expected", b), share("actual", "_n", b)
+        return (e - a) * F.log(e / a)
+
+    psi = F.aggregate(F.transform(F.sequence(F.lit(0), n_bins - 1), term), F.lit(0.0), lambda total, t: total + t)
+    return both.select(*by, F.col("n_expected").cast("bigint"), F.col("_n").cast("bigint").alias("n_actual"),
+                       n_bins.cast("int").alias("n_bins"), F.when(n_bins <= 1, F.lit(0.0)).otherwise(psi).alias("psi"))

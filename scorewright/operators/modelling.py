@@ -1,9 +1,9 @@
 """Tree models on Spark ML, the versioned model bundle, and scoring.
 
-A bundle is a folder holding the fitted ``PipelineModel`` (feature assembly
-and trees), the preprocessing state, and a one-row metadata table: ordered
-features, input types, fill values, threshold and metrics. Scoring is one
-shuffle-free projection: fill, assemble, predict, threshold.
+A bundle is a folder holding one fitted ``PipelineModel``, from the raw application
+to the decision, and a one-row metadata table: ordered features, input types, fill
+values, threshold and metrics. Scoring is one shuffle-free projection: fill,
+assemble, predict, threshold.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,11 +25,8 @@ from scorewright import presets as P
 from scorewright.functions.expr import col, finite_or_null
 from scorewright.functions.quantiles import exact_quantiles
 from scorewright.operators.cleaning import PreprocessorModel, PreprocessorState
-
-
-def safe_name(feature: str) -> str:
-    """Internal column name of a feature (Spark ML vector slots need plain names)."""
-    return "f_" + "".join(ch if ch.isalnum() or ch == "_" else "_" for ch in feature)
+from scorewright.operators.stages import (DecideCredit, EncodeApplicationsModel, EngineerFeatures, FillFeatures, model_inputs,
+                                          probability_good, safe_name)
 
 
 def fill_values(train: DataFrame, features: Sequence[str]) -> dict[str, float]:
@@ -41,12 +37,6 @@ def fill_values(train: DataFrame, features: Sequence[str]) -> dict[str, float]:
     return {f: (qs[safe_name(f)][0] if qs[safe_name(f)][0] is not None else 0.0) for f in features}
 
 
-def model_inputs(df: DataFrame, features: Sequence[str], fills: dict[str, float]) -> DataFrame:
-    """Append the filled, internally named feature columns."""
-    return df.withColumns({
-        safe_name(f): F.coalesce(finite_or_null(col(f).cast("double")), F.lit(float(fills[f]))) for f in features})
-
-
 def assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=[safe_name(f) for f in features], outputCol="features", handleInvalid="error")
 
@@ -70,13 +60,6 @@ def forest_classifier(label: str = P.LABEL, **params) -> RandomForestClassifier:
     return RandomForestClassifier(**{"featuresCol": "features", "labelCol": label, **P.FOREST, **params})
 
 
-def probability_good(df: DataFrame, model: PipelineModel, out: str = "probability_good_payer") -> DataFrame:
-    """Apply a fitted pipeline; P(label = 1) as a double column."""
-    scored = model.transform(df)
-    return scored.withColumn(out, vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability",
-                                                                          "prediction")
-
-
 @dataclass
 class BundleMeta:
     model_version: str
@@ -100,11 +83,15 @@ class Bundle:
     def features(self) -> list[str]:
         return list(self.meta.var_model)
 
+    def pipeline(self) -> PipelineModel:
+        """All stages from the raw application to the decision; without a preprocessor, from the encoded one."""
+        prepare = [EngineerFeatures(), EncodeApplicationsModel(self.preprocessor.state.to_json())] if self.preprocessor else []
+        fills = {f: self.meta.fills[f] for f in self.features}
+        return PipelineModel([*prepare, FillFeatures(fills), *self.model.stages, DecideCredit(float(self.meta.threshold), self.meta.model_version)])
+
     def save(self, spark: SparkSession, path: str) -> None:
         self.meta.has_preprocessor = self.preprocessor is not None
-        self.model.write().overwrite().save(f"{path}/model")
-        if self.preprocessor is not None:
-            self.preprocessor.save(spark, f"{path}/preprocessor")
+        self.pipeline().write().overwrite().save(f"{path}/pipeline")
         spark.createDataFrame([(json.dumps(asdict(self.meta)),)], "meta string").coalesce(1) \
             .write.mode("overwrite").json(f"{path}/meta")
 
@@ -118,8 +105,9 @@ class Bundle:
                 raise
             raise FileNotFoundError(f"no model bundle at {path}") from e
         meta = BundleMeta(**json.loads(stored.first()["meta"]))
-        pre = PreprocessorModel.load(spark, f"{path}/preprocessor") if meta.has_preprocessor else None
-        return cls(meta, PipelineModel.load(f"{path}/model"), pre)
+        stages = PipelineModel.load(f"{path}/pipeline").stages
+        pre = stages[1].preprocessor() if meta.has_preprocessor else None
+        return cls(meta, PipelineModel(stages[3 if pre else 1:-1]), pre)
 
     def score(self, df: DataFrame, threshold: float | None = None, keep: Sequence[str] = ()) -> DataFrame:
         """Probability of a good payer, the decision at the threshold (score >=

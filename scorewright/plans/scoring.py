@@ -13,10 +13,8 @@ from scorewright.functions.expr import col, finite_or_null, may_fall_in_months,
 from scorewright.functions.ranks import global_position
 from scorewright.operators import evaluation as E
 from scorewright.operators import modelling as M
-from scorewright.operators.cleaning import CleaningState, apply_business_cleaning
-from scorewright.operators.filters import eligible
 from scorewright.plans import models as MD
-from scorewright.plans.common import engineered
+from scorewright.plans.common import applications
 from scorewright.sources.requests import absent_features, validate_score_requests
 from scorewright.sources.tables import SNAPSHOT_FEATURES, read_table
 
@@ -43,15 +41,12 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_raw_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw applications from 2016 on, end to end: features, stored cleaning and
+    """Raw applications from 2016 on, end to end by the stored pipeline: features, cleaning and
     encoding (never refitted on this batch), model; ineligible rows are flagged."""
-    bundle = MD.scoring_bundle(spark, data_dir)
-    pre = bundle.preprocessor
-    recent = may_fall_in_months(P.APPLICATION_DATE, RAW_SCORING_FROM) & (col("Gen_Demande") >= F.lit(RAW_SCORING_FROM))
-    df = engineered(spark, data_dir).where(recent)
-    df = apply_business_cleaning(df, CleaningState(**pre.state.cleaning))
-    enc = pre.transform(df, flag_only=True)
-    return bundle.score(enc, keep=[*P.KEY, "eligible"])
+    scored = MD.scoring_bundle(spark, data_dir).pipeline().transform(
+        applications(spark, data_dir).where(may_fall_in_months(P.APPLICATION_DATE, RAW_SCORING_FROM)))
+    return scored.where(col("Gen_Demande") >= F.lit(RAW_SCORING_FROM)).select(
+        *P.KEY, "eligible", "probability_good_payer", "prediction", "threshold", "model_version")
 
 
 def model_registry(spark: SparkSession, data_dir: str) -> list[dict]:

@@ -1,6 +1,6 @@
 """Structured Streaming over the append-only scoring requests.
 
-Both jobs take every delivery as it arrives and append what they make of it, rejected ones
+A job takes every delivery as it arrives and appends what it makes of it, rejected ones
 too, to a log that also holds the delivery's times. A request counts as its earliest delivery
 says. Which one that is can change while deliveries still arrive late, so it is settled when
 the log is read: the result equals a batch run over the same requests, whatever the arrival
@@ -17,19 +17,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright import presets as P
-from scorewright.operators import evaluation as E
 from scorewright.plans import models as MD
 from scorewright.plans.common import output_path
-from scorewright.plans.scoring import _long_features, _snapshot
 from scorewright.sources.requests import delivery_order, first_delivery, validate_score_requests
-from scorewright.sources.tables import SCORE_REQUESTS, SNAPSHOT_FEATURES
+from scorewright.sources.tables import SCORE_REQUESTS
 
 DELIVERY = "delivery struct<received_at: timestamp_ntz, sent_at: timestamp_ntz, body_hash: bigint>"
 REJECTED = f"request_id bigint, {DELIVERY}, channel string, reason string"
 SCORED = (f"request_id bigint, record_index int, {DELIVERY}, probability_good_payer double, prediction int, "
           "threshold double, model_version string")
-FEATURES = f"request_id bigint, {DELIVERY}, " + ", ".join(f"`{f}` double" for f in P.VAR_MODEL)
 
 
 def request_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1000) -> DataFrame:
@@ -79,13 +75,3 @@ def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
                              lambda records: bundle.score(records, keep=["request_id", "record_index", "delivery"]))
     return scored.select("request_id", "record_index", "delivery.received_at", "probability_good_payer", "prediction",
                          "threshold", "model_version")
-
-
-def stream_request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stability of every model feature over all requests read so far, against
-    the stored snapshot."""
-    expected = _long_features(_snapshot(spark, data_dir), list(zip(P.VAR_MODEL, SNAPSHOT_FEATURES)), [])
-    records = follow_requests(request_stream(spark, data_dir), output_path(spark, data_dir, "stream_drift"), FEATURES,
-                              lambda records: records.drop("record_index"))
-    actual = _long_features(records, [(f, f) for f in P.VAR_MODEL], [])
-    return E.psi_table(expected, actual, "value", by=["feature"], clip=False)
