@@ -33,18 +33,49 @@ IMPLIED_ENDS = {
 SCOPES = frozenset("table td th caption button object".split())
 TABLE_PARTS = frozenset("table tr thead tbody tfoot body html".split())  # their end tags close open cells too
 MOST_COLUMNS = 1000  # of one cell, as in browsers
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)", re.S)
+NO_TAG = r"<[!?/][^>]*>|([^<]+|<)"
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>\"']*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|" + NO_TAG, re.S)
+OPEN_TAG = re.compile(rf"()()(){NO_TAG}", re.S)  # a tag that never ends, with the groups of TOKEN
+TAG_START = re.compile("</?[a-zA-Z]")
+QUOTE_OR_END = re.compile("[>\"']")
 ATTRIBUTE = re.compile(r"([^\s=/\"']+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s]+))?")
-UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+NOT_DISPLAYED = re.compile(r"display\s*:\s*none")
+VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)")
 BLANK = re.compile(r"[ \t\n\r\f]+")
 
 
-def _unseen(attributes: str) -> bool:
-    """Whether an element's attributes hide it."""
+def _seen(attributes: str) -> tuple[bool, bool | None]:
+    """Whether an element's attributes remove it with all it holds, and whether they make its text visible (None: like its parent's)."""
     lower = attributes.lower()
-    if "hidden" not in lower and "style" not in lower:
+    removed, visible = False, None
+    if "hidden" in lower or "style" in lower:
+        for name, value in ATTRIBUTE.findall(lower):
+            removed |= name == "hidden" or name == "style" and bool(NOT_DISPLAYED.search(value))
+            if name == "style" and (found := VISIBILITY.findall(value)):
+                visible = found[-1] == "visible"
+    return removed, visible
+
+
+class TagEnds:
+    """Tells whether the tag that starts at a place ends anywhere. Places must rise from call to call.
+
+    A quote counts once for all tags whose ends are looked for beyond it, so the time is linear in the page."""
+
+    def __init__(self, page: str) -> None:
+        self.page, self.near, self.lost = page, 0, set()  # lost: quotes from which no end is reached
+
+    def exists(self, at: int) -> bool:
+        m = QUOTE_OR_END.search(self.page, max(at, self.near))
+        self.near = m.start() if m else len(self.page)
+        passed = []
+        while m and m[0] != ">" and m.start() not in self.lost:
+            passed.append(m.start())
+            closing = self.page.find(m[0], m.end())
+            m = QUOTE_OR_END.search(self.page, closing + 1) if closing >= 0 else None
+        if m and m[0] == ">":
+            return True
+        self.lost.update(passed)
         return False
-    return any(name == "hidden" or name == "style" and UNSEEN_STYLE.search(value) for name, value in ATTRIBUTE.findall(lower))
 
 
 @dataclass
@@ -52,7 +83,8 @@ class Node:
     """An element; children are elements and strings."""
 
     tag: str
-    hidden: bool = False
+    hidden: bool = False  # with all it holds
+    visible: bool | None = None  # its text; None: like the parent's
     start: int = 1  # number of an ordered list's first item
     span: int = 1  # columns that a table cell takes
     children: list = field(default_factory=list)
@@ -64,6 +96,7 @@ def parse(page: str) -> Node:
     stack, at = [root], 0
     places: dict[str, list[int]] = defaultdict(list)  # where in the stack the open elements of each tag stand
     last_tag_end = page.rfind(">")
+    ends_ahead: TagEnds | None = None  # asked once a tag was found that never ends
 
     def innermost(tags: Iterable[str]) -> int:
         return max((places[t][-1] for t in tags if places[t]), default=0)
@@ -82,9 +115,13 @@ def parse(page: str) -> Node:
             cut(len(stack) - 1)
         stack[-1].children.append(text)
 
-    while at <= last_tag_end and (m := TOKEN.match(page, at)):
-        at = m.end()
+    while at <= last_tag_end:
+        is_open = ends_ahead is not None and TAG_START.match(page, at) and not ends_ahead.exists(at)
+        m = (OPEN_TAG if is_open else TOKEN).match(page, at)
         ends, name, attributes, text = m.groups()
+        if not name and ends_ahead is None and TAG_START.match(page, at):
+            ends_ahead = TagEnds(page)
+        at = m.end()
         if text:
             add_text(text)
         if not name:
@@ -103,7 +140,8 @@ def parse(page: str) -> Node:
             close({"p"}, SCOPES)
         number = re.search(r"\bstart\s*=\s*[\"']?(\d{1,9})", attributes) if name == "ol" else None
         span = re.search(r"\bcolspan\s*=\s*[\"']?(\d{1,4})", attributes, re.I) if name in ("td", "th") else None
-        node = Node(name, name in HIDDEN or _unseen(attributes), int(number[1]) if number else 1, min(int(span[1]), MOST_COLUMNS) if span else 1)
+        removed, visible = _seen(attributes)
+        node = Node(name, name in HIDDEN or removed, visible, int(number[1]) if number else 1, min(int(span[1]), MOST_COLUMNS) if span else 1)
         stack[-1].children.append(node)
         if name in RAW:
             end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
@@ -185,19 +223,21 @@ def render(root: Node) -> str:
     """All visible text of a tree. Walks with its own stack, so depth is no limit."""
     boxes, tables, lists = [Layout()], [], []
     preserved = 0
-    todo: list[tuple[object, bool]] = [(root, False)]
+    todo: list[tuple[object, bool, bool]] = [(root, False, True)]
     while todo:
-        node, leaving = todo.pop()
+        node, leaving, visible = todo.pop()
         box = boxes[-1]
         if isinstance(node, str):
-            box.text(node, preserved > 0, "  " * (len(lists) - 1))
+            if visible:
+                box.text(node, preserved > 0, "  " * (len(lists) - 1))
             continue
         if node.hidden:
             continue
         tag, in_table = node.tag, bool(tables)
         if not leaving:
-            todo.append((node, True))
-            todo += [(c, False) for c in reversed(node.children)]
+            visible = visible if node.visible is None else node.visible
+            todo.append((node, True, visible))
+            todo += [(c, False, visible) for c in reversed(node.children)]
             if tag == "br":
                 box.line = box.line or [""]
                 box.block()
@@ -206,7 +246,8 @@ def render(root: Node) -> str:
             if tag in ("ul", "ol", "menu"):
                 lists.append([tag, node.start])
             elif tag == "li" and lists:
-                box.lead = f"{lists[-1][1]}. " if lists[-1][0] == "ol" else "- "
+                marker = f"{lists[-1][1]}. " if lists[-1][0] == "ol" else "- "
+                box.lead = marker if visible else ""
                 lists[-1][1] += 1
             elif tag == "pre":
                 preserved += 1

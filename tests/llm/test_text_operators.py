@@ -169,6 +169,9 @@ def test_pages_take_time_in_proportion_to_their_length():
     assert read("<p>" + "<b>" * 50_000 + "</i>" * 50_000 + "x") == "x"
     assert read("<table><tr><td>" + "<b>" * 50_000 + "<div>" * 50_000 + "y") == "y"
     assert read("a" + "<a " * 350_000).startswith("a<a <a")
+    for cut_off in ('<a ">"', "<a \"'>'\" ", '<a ">" \'', "<a <b "):  # tags whose quotes or ends are missing
+        assert read(cut_off * 100_000 + '">').startswith("<a ")
+    assert read("<" + "a" * 1_000_000 + ' ">').startswith("<aa")
     assert time.perf_counter() - began < 30
 
 
@@ -225,6 +228,9 @@ def test_overlap_matches_comparing_all_windows(documents, spark, odd_texts, monk
     ("<ul><li>a<li>b<ol start=3><li>x</ol></ul>", "- a\n- b\n  3. x"),
     ("<table><tr><th>Name<th>N<tr><td>Ann<td>12</table>", "Name  N\nAnn   12"),
     ("a<script>b</script><i style='display: none'>c</i><i hidden>d</i><i class='x hidden y'>e</i>", "ae"),
+    ("<div style='visibility: hidden'>a<b style='visibility: visible'>b</b>c</div>d", "b\nd"),
+    ("<ul style='visibility:hidden'><li>a<li style='visibility:visible'>b</ul>", "- b"),
+    ("<div style='display:none'>a<b style='visibility:visible'>b</b></div>d", "d"),
     ("<pre>a\n  b</pre>1 &lt; 2 < 3", "a\n  b\n\n1 < 2 < 3"),
     ("<html><head><title>T</title><p>Hello", "Hello"), ("<head> <meta charset=x>\n<style>b</style>Plain</head> text", "Plain text"),
     ("", ""), ("<div>" * 5000 + "deep", "deep"), ("<p title=\"cut off", "<p title=\"cut off"),
