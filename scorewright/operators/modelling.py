@@ -99,13 +99,12 @@ class Bundle:
     def load(cls, spark: SparkSession, path: str) -> Bundle:
         """Read a stored bundle; FileNotFoundError when the folder holds none."""
         try:
-            stored = spark.read.json(f"{path}/meta")  # written last
+            meta = BundleMeta(**json.loads(spark.read.json(f"{path}/meta").first()["meta"]))  # written last
+            stages = PipelineModel.load(f"{path}/pipeline").stages
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
             raise FileNotFoundError(f"no model bundle at {path}") from e
-        meta = BundleMeta(**json.loads(stored.first()["meta"]))
-        stages = PipelineModel.load(f"{path}/pipeline").stages
         pre = stages[1].preprocessor() if meta.has_preprocessor else None
         return cls(meta, PipelineModel(stages[3 if pre else 1:-1]), pre)
 
