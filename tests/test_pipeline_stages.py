@@ -1,12 +1,15 @@
 """Raw applications scored by one stored pipeline."""
 
 import json
+from dataclasses import asdict
 
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from scorewright import presets as P
 from scorewright.operators.cleaning import CleaningState, apply_business_cleaning
+from scorewright.operators.modelling import Bundle, BundleMeta
 from scorewright.operators.stages import EncodeApplications, EngineerFeatures
 from scorewright.plans import cleaning, models, scoring
 from scorewright.plans.common import applications, engineered
@@ -33,3 +36,10 @@ def test_encoding_learns_from_the_window_and_is_stored(spark, small_dir, tmp_pat
     assert json.loads(fitted.getOrDefault("state")) == json.loads(cleaning.preprocessor(spark, small_dir).state.to_json())
     other = EncodeApplications(first="1900-01-01", last="1900-12-31").fit(rows).preprocessor().state
     assert other.cleaning == fitted.preprocessor().state.cleaning and not any(other.kept.values())
+
+
+def test_a_folder_without_the_pipeline_holds_no_bundle(spark, tmp_path):
+    meta = BundleMeta("1.0.0", "spark_gbt", ["Age_Tit"], {"Age_Tit": "float"}, 0.5, {"Age_Tit": 40.0})
+    spark.createDataFrame([(json.dumps(asdict(meta)),)], "meta string").write.json(f"{tmp_path}/meta")
+    with pytest.raises(FileNotFoundError):
+        Bundle.load(spark, str(tmp_path))

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from scorewright import presets as P
-from scorewright.plans import cleaning, cohorts, explanations, models, monitoring, scorecards, scoring
+from scorewright.plans import cleaning, cohorts, explanations, models, monitoring, profiling, scorecards, scoring
 from scorewright.plans.common import engineered
 from scorewright.sources.tables import SNAPSHOT_FEATURES, read_table
 
@@ -270,3 +270,21 @@ def test_contributions_explain_the_scores(spark, small_dir):
     assert all(len(r.pairs) == len(test) and r.mean_abs == pytest.approx(np.mean([abs(p.contribution) for p in r.pairs])) for r in summary)
     assert sum(p.contribution for r in summary for p in r.pairs) == pytest.approx(sum(map(log_odds, test)) - len(test) * base[0], abs=1e-4)
     assert [(r.rank, r.feature) for r in summary] == [(i + 1, r.feature) for i, r in enumerate(sorted(summary, key=lambda r: (-r.mean_abs, r.feature)))]
+
+
+def test_approximate_profiles_stay_within_their_error(spark, small_dir):
+    rows = engineered(spark, small_dir).select(P.NUMERIC_FEATURES).toPandas()
+    for r in profiling.approx_quantile_fences(spark, small_dir).collect():
+        values = sorted(rows[r.column].dropna())
+        assert r.n == len(values) and (r.lower, r.upper) == pytest.approx((r.q1 - 2 * (r.q3 - r.q1), r.q3 + 2 * (r.q3 - r.q1)))
+        for found, p in ((r.q1, 0.25), (r.median, 0.5), (r.q3, 0.75)):
+            first, last = np.searchsorted(values, found, "left") + 1, np.searchsorted(values, found, "right")  # ranks of the value
+            slack = max(1, 0.001 * len(values))
+            assert first <= last and first - slack <= p * len(values) <= last + slack, (r.column, p)
+    raw = read_table(spark, small_dir, "applications").toArrow().to_pydict()  # pandas would round long card numbers
+    held = {c: [x for x in values if plain(x) is not None] for c, values in raw.items()}
+    found = profiling.approx_column_profile(spark, small_dir).collect()
+    assert {r.column: (r.n_rows, r.n_null) for r in found} == {c: (len(v), len(v) - len(held[c])) for c, v in raw.items()}
+    for r in found:
+        distinct = len(set(held[r.column]))
+        assert abs(r.n_distinct_approx - distinct) <= (1 if distinct < 20 else 0.05 * distinct), r
