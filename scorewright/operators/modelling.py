@@ -28,6 +28,8 @@ from scorewright.operators.cleaning import PreprocessorModel, PreprocessorState
 from scorewright.operators.stages import (DecideCredit, EncodeApplicationsModel, EngineerFeatures, FillFeatures, model_inputs,
                                           probability_good, safe_name)
 
+PART_ROWS = 100_000  # a forest keeps about a KB per row
+
 
 def fill_values(train: DataFrame, features: Sequence[str]) -> dict[str, float]:
     """Median of the finite training values of each feature (0 when none):
@@ -37,6 +39,21 @@ def fill_values(train: DataFrame, features: Sequence[str]) -> dict[str, float]:
     return {f: (qs[safe_name(f)][0] if qs[safe_name(f)][0] is not None else 0.0) for f in features}
 
 
+def learner_inputs(df: DataFrame, features: Sequence[str], fills: dict[str, float], label: str = P.LABEL) -> DataFrame:
+    """The columns of :func:`model_inputs` that a learner reads, and the label."""
+    return model_inputs(df, features, fills).select(label, *[safe_name(f) for f in features])
+
+
+def in_even_parts(df: DataFrame, rows: int, part_rows: int = PART_ROWS) -> DataFrame:
+    """``df``, which holds about ``rows`` rows, dealt out evenly for a learner that passes over it hundreds of times.
+
+    Each pass has a fixed cost per partition, and its shuffle one per pair of partitions, so there are no more than the
+    rows need and the cluster runs at once. None holds much more than ``part_rows`` rows. Partitions that fit stay."""
+    slots, now = df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions()
+    wanted = max(slots, math.ceil(rows / part_rows))
+    return df if now <= 2 * wanted and rows <= part_rows / 10 * now else df.repartition(wanted)
+
+
 def assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=[safe_name(f) for f in features], outputCol="features", handleInvalid="error")
 

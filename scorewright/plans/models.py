@@ -189,7 +189,7 @@ def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         train = split.where(col("split") == "train")
         fills = M.fill_values(train, P.VAR_MODEL)
-        model = M.random_forest(P.VAR_MODEL, "BP").fit(M.model_inputs(train, P.VAR_MODEL, fills))
+        model = M.random_forest(P.VAR_MODEL, "BP").fit(M.in_even_parts(M.learner_inputs(train, P.VAR_MODEL, fills), train.count()))
         scored = M.probability_good(M.model_inputs(split, P.VAR_MODEL, fills), model)
         auc = E.auc_table(scored, "probability_good_payer", "BP", by=["split"]).collect()
         a = {r["split"]: r["auc"] for r in auc}
@@ -284,7 +284,7 @@ def impurity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     modelling rows, ranked."""
     enc = PC.encoded(spark, data_dir)
     fills = M.fill_values(enc, P.VAR_MODEL)
-    model = M.random_forest(P.VAR_MODEL, "BP").fit(M.model_inputs(enc, P.VAR_MODEL, fills))
+    model = M.random_forest(P.VAR_MODEL, "BP").fit(M.in_even_parts(M.learner_inputs(enc, P.VAR_MODEL, fills), enc.count()))
     imp = model.stages[-1].featureImportances.toArray().tolist()
     rows = sorted(zip(P.VAR_MODEL, imp), key=lambda x: (-x[1], x[0]))
     return spark.createDataFrame([(f, float(v), i + 1) for i, (f, v) in enumerate(rows)],

@@ -101,3 +101,11 @@ def test_early_stop_reports_the_largest_auc():
     aucs = {1: 0.7, 2: 0.8, 3: 0.8004, 4: 0.8002, 5: 0.79}
     assert best_prefix(aucs, 5, patience=3, tol=0.001) == (3, 0.8004, 5)
     assert best_prefix(aucs, 3, patience=3, tol=0.001) == (3, 0.8004, None)
+
+
+def test_learners_get_even_parts_that_fit_a_task(spark):
+    one = spark.range(1000).coalesce(1)
+    parts = M.in_even_parts(one, 1000, part_rows=100)
+    assert parts.rdd.getNumPartitions() == 10 and max(parts.rdd.glom().map(len).collect()) <= 110
+    assert M.in_even_parts(spark.range(1000).repartition(200), 1000).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert M.in_even_parts(one, 1000, part_rows=10_000).rdd.getNumPartitions() == 1
