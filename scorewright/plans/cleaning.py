@@ -26,8 +26,21 @@ def _memo(spark: SparkSession, data_dir: str, name: str, make):
     return _STATE[k]
 
 
+def modelling_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every application with the engineered columns that cleaning, preprocessing and models learn from.
+
+    Written once per session: each of them passes over these columns several times, and deriving
+    them costs far more than reading them."""
+    def write() -> str:
+        path = output_path(spark, data_dir, f"modelling_columns-{uuid.uuid4().hex}")
+        write_table(engineered(spark, data_dir).select(*P.KEY, P.APPLICATION_DATE, "BP", *P.MODEL_DATES, *P.MODEL_NUMERIC, *P.CATEGORICAL), path)
+        return path
+
+    return spark.read.parquet(_memo(spark, data_dir, "modelling_columns", write))
+
+
 def cleaning_state(spark: SparkSession, data_dir: str) -> C.CleaningState:
-    return _memo(spark, data_dir, "cleaning", lambda: C.fit_business_cleaning(engineered(spark, data_dir)))
+    return _memo(spark, data_dir, "cleaning", lambda: C.fit_business_cleaning(modelling_columns(spark, data_dir)))
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,14 +54,23 @@ def windows() -> list[tuple[str, object, object]]:
 
 def model_rows(spark: SparkSession, data_dir: str, window: str = "model") -> DataFrame:
     """Eligible cleaned rows of one window (bounds inclusive on Gen_Demande)."""
+    return _in_window(cleaned(spark, data_dir), window)
+
+
+def _in_window(df: DataFrame, window: str) -> DataFrame:
     lo, hi = dict((n, (s, e)) for n, s, e in windows())[window]
-    df = cleaned(spark, data_dir).where(may_fall_in_months(P.APPLICATION_DATE, lo, hi))
+    df = df.where(may_fall_in_months(P.APPLICATION_DATE, lo, hi))
     return df.where(eligible(df) & col("Gen_Demande").between(F.lit(lo), F.lit(hi)))
 
 
+def modelling_rows(spark: SparkSession, data_dir: str, window: str = "model") -> DataFrame:
+    """The rows of :func:`model_rows` with the modelling columns only."""
+    return _in_window(C.apply_business_cleaning(modelling_columns(spark, data_dir), cleaning_state(spark, data_dir)), window)
+
+
 def preprocessor(spark: SparkSession, data_dir: str) -> C.PreprocessorModel:
     return _memo(spark, data_dir, "preprocessor", lambda: C.Preprocessor().fit(
-        model_rows(spark, data_dir), cleaning=cleaning_state(spark, data_dir)))
+        modelling_rows(spark, data_dir), cleaning=cleaning_state(spark, data_dir)))
 
 
 def encoded(spark: SparkSession, data_dir: str, window: str = "model") -> DataFrame:
@@ -64,7 +86,7 @@ def _write_encoded(spark: SparkSession, data_dir: str, window: str) -> str:
     (features, cleaning, encoding) that would otherwise be re-planned and
     recomputed by every fit and scoring pass."""
     pre = preprocessor(spark, data_dir)
-    rows = model_rows(spark, data_dir, window).select(
+    rows = modelling_rows(spark, data_dir, window).select(
         *P.KEY, "BP", *P.MODEL_DATES, *P.MODEL_NUMERIC, *P.CATEGORICAL)
     out = pre.transform(rows).select(*P.KEY, "BP", *P.MODEL_DATES, *P.MODEL_NUMERIC,
                                      *[col(d) for _, _, d in pre.state.dummies()])

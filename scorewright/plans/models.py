@@ -99,20 +99,21 @@ def _fit_scoring_model(spark: SparkSession, data_dir: str, version: str = VERSIO
     split = S.stratified_split(enc, "BP", P.TEST_SHARE, P.SEED, _hash_columns()).select(
         *P.KEY, "BP", *[col(f) for f in P.VAR_MODEL], "split").persist()
     try:
+        n = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
         train = split.where(col("split") == "train")
         test = split.where(col("split") == "test")
         fills = M.fill_values(train, features)
-        model = M.boosted_trees(features, "BP", **params).fit(M.model_inputs(train, features, fills))
+        model = M.boosted_trees(features, "BP", **params).fit(
+            M.in_even_parts(M.learner_inputs(train, features, fills), n.get("train", 0)))
         meta = M.BundleMeta(model_version=version, model_type="spark_gbt", var_model=features,
                             dtypes={f: "float" for f in features}, threshold=P.EVAL_THRESHOLD, fills=fills)
         bundle = M.Bundle(meta, model, PC.preprocessor(spark, data_dir))
-        s_test = bundle.score(test, keep=["BP"])
-        s_train = bundle.score(train, keep=["BP"])
+        # Scored once; the evaluations below each read the scores several times.
+        scores = materialize(bundle.score(split, keep=["BP", "split"]).select("BP", "split", "probability_good_payer"))
+        s_test, s_train = (scores.where(col("split") == side) for side in ("test", "train"))
         auc = E.auc_table(s_test, "probability_good_payer", "BP").first()
         q = E.threshold_report(s_test, "probability_good_payer", "BP", [P.EVAL_THRESHOLD]).first()
         psi = E.psi_table(s_train, s_test, "probability_good_payer").first()
-        counts = split.groupBy("split").count().collect()
-        n = {r["split"]: r["count"] for r in counts}
         meta.metrics = dict(n_train=n.get("train", 0), n_test=n.get("test", 0), auc=auc["auc"], gini=auc["gini"],
                             precision=q["precision"], recall=q["recall"], psi=psi["psi"] if psi else None,
                             threshold=P.EVAL_THRESHOLD)

@@ -48,3 +48,13 @@ def test_model_table_is_checked_while_written(spark, small_dir):
     found = cleaning.check_model_table(spark, small_dir).collect()
     assert len(found) == 20 and {r.n_rows for r in found} == {cleaning.model_rows(spark, small_dir).count()}
     assert [r.rule for r in found].count("positive_weight") == 1
+
+
+def test_models_learn_from_stored_columns_of_the_same_rows(spark, small_dir):
+    from scorewright import presets as P
+    from scorewright.plans import cleaning
+
+    columns = [*P.KEY, "BP", *P.MODEL_DATES, *P.MODEL_NUMERIC, *P.CATEGORICAL]
+    stored, derived = (rows(spark, small_dir).select(columns) for rows in (cleaning.modelling_rows, cleaning.model_rows))
+    assert stored.count() > 0 and stored.exceptAll(derived).count() == derived.exceptAll(stored).count() == 0
+    assert all("modelling_columns-" in f for f in stored.inputFiles())
