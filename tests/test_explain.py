@@ -69,3 +69,17 @@ def test_partial_dependence_and_ale_laws(spark):
         rows = [r for r in ale if r["feature"] == f]
         assert abs(sum(r["count"] * r["effect"] for r in rows)) < 1e-9
     assert all(abs(r["effect"]) < 1e-12 for r in ale if r["feature"] == "b")
+
+
+def test_packed_scores_give_the_auc_of_counted_ones(spark):
+    """Groups with a null key, a single class and tied, missing and unlabelled scores, compared in ranges."""
+    from scorewright.operators import evaluation as E
+
+    rnd = random.Random(5)
+    rows = [(g, i % 3, rnd.choice([None, float("nan"), 0.5, *[rnd.gauss(0, 1) for _ in range(5)]]), rnd.choice([0, 1, 1, None]))
+            for g in ("a", None, "b") for i in range(200)] + [("one class", 0, 0.3, 1)]
+    df = spark.createDataFrame(rows, "g string, rep int, s double, y int")
+    expected = {(r.g, r.rep): r.auc for r in E.auc_table(df, "s", "y", by=["g", "rep"]).collect()}
+    for edges in ([], [-0.4, 0.5, 0.9]):
+        assert {(r.g, r.rep): r.auc for r in E.auc_of_groups(df, "s", "y", ["g", "rep"], edges).collect()} == expected
+    assert len(expected) == 10 and expected["one class", 0] is None
