@@ -4,7 +4,10 @@ bundle, baseline forests, early-stopped boosting and importances."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -207,23 +210,22 @@ def _gbt(n_trees: int):
                            featureSubsetStrategy="all", minInstancesPerNode=1, minInfoGain=0.0)
 
 
-def _prefix_aucs(valid_in: DataFrame, model) -> dict[int, float | None]:
-    """Validation AUC of every prefix of the fitted ensemble (first n trees,
-    n = 1..all), from one pass: each tree scores the rows once and the
-    weighted predictions are summed into prefix margins. AUC is rank-based, so
-    margins order rows exactly as the probabilities would."""
-    gbt = model.stages[-1]
-    trees, weights = gbt.trees, gbt.treeWeights
-    rows = model.stages[0].transform(valid_in).select("BP", "features")
-    for i, t in enumerate(trees):
+def _prefix_aucs(rows: DataFrame, model, sizes: Sequence[int]) -> dict[int, float | None]:
+    """AUC of the first n trees of the fitted ensemble for each n in ``sizes``, from one pass: each tree scores
+    the rows once and the weighted predictions are summed up. AUC is rank-based, so these margins order rows
+    exactly as the probabilities would."""
+    gbt, last = model.stages[-1], max(sizes)
+    rows = model.stages[0].transform(rows).select("BP", "features")
+    for i, t in enumerate(gbt.trees[:last]):
         rows = t.setPredictionCol(f"_t{i}").transform(rows)
-    margin = F.lit(0.0)
-    prefixes = []
-    for i in range(len(trees)):
-        margin = margin + F.col(f"_t{i}") * float(weights[i])
-        prefixes.append(F.struct(F.lit(i + 1).alias("_trees"), margin.alias("_margin")))
-    long = rows.select("BP", F.inline(F.array(*prefixes)))
-    return {r["_trees"]: r["auc"] for r in E.auc_table(long, "_margin", "BP", by=["_trees"]).collect()}
+
+    @F.pandas_udf("array<double>")
+    def running_sums(values: pd.Series) -> pd.Series:
+        return values.map(np.cumsum)
+
+    sums = rows.select("BP", running_sums(F.array(*[F.col(f"_t{i}") * float(w) for i, w in enumerate(gbt.treeWeights[:last])])).alias("_sums"))
+    long = sums.withColumn("_trees", F.explode(F.array(*map(F.lit, sizes)))).select("BP", "_trees", F.element_at("_sums", F.col("_trees")).alias("_margin"))
+    return {r["_trees"]: r["auc"] for r in E.auc_of_groups(long, "_margin", "BP", ["_trees"]).collect()}
 
 
 def best_prefix(aucs: dict[int, float], budget: int, patience: int, tol: float) -> tuple[int, float, int | None]:
@@ -250,29 +252,28 @@ def train_boosted_early_stop(spark: SparkSession, data_dir: str, max_trees: int
 
     A stratified 15% slice of the train rows is held out for validation; the
     test rows are never used for stopping. The ensemble is refitted with a
-    doubling tree budget (a seeded fit reproduces its first trees), and the
-    AUC of every prefix is read in one pass per fit."""
+    doubling tree budget. A seeded fit reproduces its first trees, so each pass
+    over the validation rows reads the AUC of the new ones only, and the kept
+    trees are the first ones of the last fit."""
     split = split_rows(spark, data_dir)
     train = split.where(col("split") == "train").drop("split")
     test = split.where(col("split") == "test")
     tv = S.stratified_split(train, "BP", 0.15, P.SEED, _hash_columns())
     fits = tv.where(col("split") == "train")
     fills = M.fill_values(fits, P.VAR_MODEL)
-    fit_in = M.model_inputs(fits, P.VAR_MODEL, fills).persist()
+    fit_in = M.in_even_parts(M.learner_inputs(fits, P.VAR_MODEL, fills), fits.count()).persist()
     valid_in = M.model_inputs(tv.where(col("split") == "test"), P.VAR_MODEL, fills).persist()
     try:
-        budget = patience
+        budget, aucs = patience, {}
         while True:
             model = _gbt(budget).fit(fit_in)
-            aucs = _prefix_aucs(valid_in, model)
+            aucs |= _prefix_aucs(valid_in, model, range(len(aucs) + 1, budget + 1))
             best_n, best_auc, stop = best_prefix(aucs, budget, patience, tol)
             if stop is not None or budget >= max_trees:
                 break
             budget = min(max_trees, budget * 2)
         best_n = max(best_n, 1)
-        final = _gbt(best_n).fit(fit_in)
-        s_test = M.probability_good(M.model_inputs(test, P.VAR_MODEL, fills), final)
-        test_auc = E.auc_table(s_test, "probability_good_payer", "BP").first()["auc"]
+        test_auc = _prefix_aucs(M.model_inputs(test, P.VAR_MODEL, fills), model, [best_n]).get(best_n)
     finally:
         fit_in.unpersist()
         valid_in.unpersist()
