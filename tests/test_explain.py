@@ -57,6 +57,20 @@ def test_cross_validated_importance(spark, small_dir):
     assert max(r["mean"] for r in rows if r.metric == "auc_drop") > 0
 
 
+def test_partial_dependence_scores_each_step_of_a_model_once(spark):
+    """A scorer that parts a at 0 and 0.5 gives the same effects from one score per step as from one per grid value."""
+    seen = []
+
+    def steps(df, keep):
+        seen.append(df.count())
+        return df.select(*keep, (F.when(F.col("a") <= 0, 0.1).when(F.col("a") <= 0.5, 0.4).otherwise(0.8) + F.col("b") / 100).alias(X.SCORE))
+
+    df = _rows(spark)
+    whole, short = (sorted((r.feature, r.point, r.x, round(r.effect, 12)) for r in X.partial_dependence(df, steps, ["a", "b"], ["a"], 20, splits).collect())
+                    for splits in (None, {"a": [0.0, 0.5]}))
+    assert whole == short and len(short) == 20 and seen == [20 * 300, 3 * 300]
+
+
 def test_partial_dependence_and_ale_laws(spark):
     df = _rows(spark)
     pdp = X.partial_dependence(df, _scorer, ["a", "b"], ["a", "b"], points=10).collect()
