@@ -57,6 +57,29 @@ def test_cross_validated_importance(spark, small_dir):
     assert max(r["mean"] for r in rows if r.metric == "auc_drop") > 0
 
 
+def test_forest_scores_are_looked_up_for_every_permutation(spark, tmp_path, monkeypatch):
+    """The same scores as when each permuted row goes through the forest."""
+    from pyspark.ml.feature import VectorAssembler
+
+    from scorewright.operators import modelling as M
+    from scorewright.operators import shap
+
+    monkeypatch.setattr(X, "BLOCK_ROWS", 40)
+    to_vector = VectorAssembler(inputCols=["a", "b"], outputCol="features")
+    df = _rows(spark)
+    forest = M.forest_classifier("y", numTrees=7).fit(to_vector.transform(df))
+    forest.write().save(f"{tmp_path}/forest")
+
+    def score(rows, keep):
+        return M.probability_good(to_vector.transform(rows), forest).select(*keep, X.SCORE)
+
+    scored = score(df, ["id", "set", "a", "b", "y"])
+    args = ["a", "b"], "y", ["id"], "set", 3, 42
+    found, expected = (sorted((r["_g"], r["_rep"], r["_feature"], r["_y"], round(r[X.SCORE], 9)) for r in rows.collect()) for rows in (
+        X.permuted_forest_scores(scored, shap.forest_leaves(spark, f"{tmp_path}/forest"), *args), X.permuted_scores(scored, score, *args)))
+    assert found == expected and len(found) == 300 * 2 * 3
+
+
 def test_partial_dependence_scores_each_step_of_a_model_once(spark):
     """A scorer that parts a at 0 and 0.5 gives the same effects from one score per step as from one per grid value."""
     seen = []
