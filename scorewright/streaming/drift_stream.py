@@ -7,14 +7,18 @@ micro-batch stores only the sums of these changes, so the report reads a few num
 and never a request again.
 
 The state holds a few dozen numbers per request, spread over the shuffle partitions. It is kept
-for good, because a delivery may come at any time.
+for good, because a delivery may come at any time. Requests share a fixed number of states, since
+handing a state to Python and back costs far more than settling a request in it.
 """
 
 from __future__ import annotations
 
 import hashlib
+import pickle
+from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +36,8 @@ from scorewright.streaming.score_stream import request_stream
 
 REFERENCE = "feature string, n_expected bigint, edges array<double>, expected map<int,bigint>"
 CHANGES = "feature string, bin int, n bigint"
-STATE = "received_at string, sent_at string, body_hash bigint, cells array<int>"
+STATE = "requests binary"  # a dictionary: what orders the delivery that counts, and its cells, by request
+STATES = 8192  # fixed for the life of a stream
 
 
 def binned_deliveries(requests: DataFrame, edges: dict[str, list[float]]) -> DataFrame:
@@ -56,20 +61,27 @@ def changed_cells(deliveries: DataFrame) -> DataFrame:
     """Stream of (cell, change): what the deliveries of each request add to the counts and take back."""
 
     def settle(_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = tuple(state.get) if state.exists else None
-        first = before
+        held = pickle.loads(state.get[0]) if state.exists else {}
+        changes, settled = Counter(), False
         for frame in frames:
-            rows = frame[["received_at", "sent_at", "body_hash", "cells"]].itertuples(index=False, name=None)
-            first = min(rows if first is None else (first, *rows), key=lambda delivery: delivery[:3], default=first)
-        if first is before:
-            return
-        received, sent, body_hash, cells = first
-        cells = [int(c) for c in cells]
-        state.update((received, sent, int(body_hash), cells))
-        gone = list(before[3]) if before else []
-        yield pd.DataFrame({"cell": pd.Series(gone + cells, dtype="int32"), "change": pd.Series([-1] * len(gone) + [1] * len(cells), dtype="int64")})
-
-    return deliveries.groupBy("request_id").applyInPandasWithState(
+            for request, *order, cells in frame[["request", "received_at", "sent_at", "body_hash", "cells"]].itertuples(index=False, name=None):
+                before = held.get(request)
+                if before and before[0] <= order:
+                    continue
+                if before:
+                    changes.subtract(np.frombuffer(before[1], "i4").tolist())
+                cells = np.asarray(cells, "i4")
+                changes.update(cells.tolist())
+                held[request], settled = (order, cells.tobytes()), True
+        if settled:
+            state.update((pickle.dumps(held),))
+        moved = [(cell, n) for cell, n in changes.items() if n]
+        if moved:
+            yield pd.DataFrame({"cell": pd.Series([c for c, _ in moved], dtype="int32"), "change": pd.Series([n for _, n in moved], dtype="int64")})
+
+    # As text, a null id among others leaves large ids exact.
+    named = deliveries.withColumns({"request": F.col("request_id").cast("string"), "state": F.pmod(F.xxhash64("request_id"), F.lit(STATES))})
+    return named.drop("request_id").groupBy("state").applyInPandasWithState(
         settle, "cell int, change bigint", STATE, "append", GroupStateTimeout.NoTimeout)
 
 
@@ -82,7 +94,7 @@ def follow_drift(requests: DataFrame, folder: str, reference: DataFrame) -> Data
     bins = reference.select("feature", "n_expected", "edges", "expected").orderBy("feature").collect()  # a few numbers per feature
     edges = {r.feature: list(r.edges) for r in bins}
     names = list(edges)
-    folder = f"{folder}/{hashlib.sha256(repr(edges).encode()).hexdigest()[:16]}"
+    folder = f"{folder}/{hashlib.sha256(repr((STATES, edges)).encode()).hexdigest()[:16]}"
 
     def process(changes: DataFrame, batch_id: int) -> None:
         sums = changes.groupBy("cell").agg(F.sum("change").alias("n")).where("n <> 0")

@@ -57,6 +57,14 @@ def test_drift_over_all_requests_counts_the_accepted_values(spark, small_dir):
     assert got == {r.feature: r["count"] for r in values.groupBy("feature").count().collect()}
 
 
+def test_requests_share_the_states_of_the_drift_stream(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(drift_stream, "STATES", 4)
+    reference = evaluation.reference_bins(spark.createDataFrame([("Age_Tit", float(a)) for a in range(20, 70)], "feature string, value double"), "value", ["feature"])
+    drift_stream.follow_drift(score_stream.request_stream(spark, small_dir), str(tmp_path), reference)
+    progress, = tmp_path.glob("*/progress")
+    assert spark.read.format("statestore").load(str(progress)).count() == 4
+
+
 def test_late_deliveries_correct_the_drift_counts(spark, tmp_path):
     # Made-up requests: (id, day received, ages of its records); None stands for an unreadable body.
     files = [[(1, 9, None), (2, 9, [20, 41]), (3, 9, [30]), (3, 9, [30]), (6, 3, ["n/a", 38, None])],
