@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright import presets as P
-from scorewright.functions.expr import col, text_date
+from scorewright.functions.expr import col, month_from_yyyymmdd, text_date
+from scorewright.operators import features
 from scorewright.operators.filters import period_filter
 from scorewright.plans.common import engineered, output_path
 from scorewright.session import materialize
@@ -52,9 +53,13 @@ def applications_in_period(spark: SparkSession, data_dir: str, date_column: str
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive every engineered column of the raw applications and write the
     engineered table (Parquet, partitioned by application month so that
-    period filters prune files); returns the written table."""
+    period filters prune files); returns the written table.
+
+    A writer sorts its rows by month. The raw rows are therefore dealt out by month first, in parts
+    of even size, so that no task sorts more than one part, and a month has few files."""
     path = output_path(spark, data_dir, "engineered")
-    write_table(engineered(spark, data_dir), path, partition_by=["Gen_Demande"])
+    raw = read_table(spark, data_dir, "applications").withColumn("Gen_Demande", month_from_yyyymmdd(P.APPLICATION_DATE))
+    write_table(features.engineer_features(raw.hint("rebalance", "Gen_Demande")), path, partition_by=["Gen_Demande"])
     return spark.read.parquet(path)
 
 

@@ -97,3 +97,9 @@ def test_out_of_time_months_sum_to_the_total(spark, small_dir):
         assert math.isclose(total.auc, wins / len(good) / len(bad))
     assert total.passed == (total.auc is not None and total.auc >= 0.7 and total.psi is not None and total.psi < 0.2)
     assert all(r.passed is None for r in months)
+
+
+def test_engineered_months_are_written_by_few_tasks(spark, small_dir):
+    table = applications.engineer_features(spark, small_dir)
+    assert table.count() == read_table(spark, small_dir, "applications").count()
+    assert len(table.inputFiles()) == table.select("Gen_Demande").distinct().count()
