@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from scorewright.functions import quantiles
 from scorewright.functions.quantiles import exact_quantiles
 from scorewright.operators import evaluation as E
 from scorewright.operators import sampling as S
@@ -36,6 +37,22 @@ def test_quantiles_of_many_distinct_values(spark):
     assert exact_quantiles(df, ["x"], [0.0, 0.1, 0.5, 1.0])["x"] == pytest.approx([0, 209_999.9, 1_049_999.5, 2_099_999])
 
 
+def test_quantiles_count_only_values_near_them(spark, monkeypatch):
+    counted = []
+    totals_below = quantiles.totals_below
+    monkeypatch.setattr(quantiles, "totals_below", lambda df, *args: counted.append(df.count()) or totals_below(df, *args))
+    df = spark.range(100_000).select((F.col("id") * 7_919 % 100_003).cast("double").alias("x"))
+    want = np.quantile(np.array([r.x for r in df.collect()]), [0.25, 0.5])
+    assert exact_quantiles(df, ["x"], [0.25, 0.5])["x"] == pytest.approx(want)
+    assert len(counted) == 1 and counted[0] < 1_000
+
+
+def test_quantiles_stay_exact_if_the_sketch_misses_them(spark, monkeypatch):
+    df = spark.range(1_000).select(F.col("id").cast("double").alias("x"))
+    monkeypatch.setattr(quantiles, "_brackets", lambda *args: {"x": [(100.0, 200.0)]})
+    assert exact_quantiles(df, ["x"], [0.05, 0.15, 0.5])["x"] == pytest.approx([49.95, 149.85, 499.5])
+
+
 def test_auc_of_crowded_and_unbounded_scores(spark):
     rnd = random.Random(11)
     data = [(5 + rnd.random() * 1e-9 if i % 2 else -rnd.random(), int(rnd.random() < 0.5)) for i in range(300)]
