@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorewright.llm import decontamination, exact_dedup, jobs, piece_encoding, shingle_join, toxicity
 from scorewright.llm.pieces import load_pieces
-from scorewright.llm.store import saved
+from scorewright.llm.store import drop_spent, noted_tables, saved
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +49,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder; returns key and token ids of those kept."""
+    """Apply all stages to the documents of a folder; returns key and token ids of those kept.
+
+    What a stage read and wrote on its way is removed once its result is written."""
     docs = jobs.table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    with noted_tables() as written:
+        for name, stage in STAGES:
+            docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+            drop_spent(spark, written)
     return docs

@@ -6,6 +6,8 @@ import hashlib
 import pickle
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,6 +18,7 @@ from scorewright.session import work_path
 
 ROW = "_row_key"
 TEXT_ROWS = 1000  # most rows of an Arrow batch
+_NOTED: ContextVar[list[str] | None] = ContextVar("noted_tables", default=None)
 
 
 def small_batches(spark: SparkSession) -> None:
@@ -29,6 +32,24 @@ def small_batches(spark: SparkSession) -> None:
         spark.conf.set(name, TEXT_ROWS)
 
 
+@contextmanager
+def noted_tables() -> Iterator[list[str]]:
+    """The folders that :func:`saved` writes within the block, in order; :func:`drop_spent` takes them."""
+    token = _NOTED.set([])
+    try:
+        yield _NOTED.get()
+    finally:
+        _NOTED.reset(token)
+
+
+def drop_spent(spark: SparkSession, folders: list[str]) -> None:
+    """Remove all but the last of the tables that :func:`noted_tables` has listed, once nothing reads them any more."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path
+    while len(folders) > 1:
+        path = hadoop(folders.pop(0))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and return the table read back.
 
@@ -37,6 +58,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     path = work_path(df.sparkSession, "text", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
+    if _NOTED.get() is not None:
+        _NOTED.get().append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
