@@ -53,9 +53,11 @@ def absent_features(requests: DataFrame, features: Sequence[str]) -> list[str]:
 
 def records(requests: DataFrame, features: Sequence[str] = tuple(P.VAR_MODEL), keep: Sequence[str] = ()) -> DataFrame:
     """Explode accepted bodies into (request_id, record_index, features...)."""
-    parsed = requests.select("request_id", *keep, F.posexplode(F.from_json("body", RECORDS)).alias("record_index", "r"))
-    feats = [F.col("r").getItem(f).try_cast("double").alias(f) for f in features]
-    return parsed.select("request_id", *keep, F.col("record_index").cast("int"), *feats)
+    # Numbers are read before the records become rows: copying maps into rows and searching them there takes three times as long.
+    numbers = F.transform(F.from_json("body", RECORDS), lambda r: F.struct(
+        *[r.getItem(f).try_cast("double").alias(f"v{i}") for i, f in enumerate(features)]))
+    parsed = requests.select("request_id", *keep, F.posexplode(numbers).alias("record_index", "r"))
+    return parsed.select("request_id", *keep, F.col("record_index").cast("int"), *[F.col("r")[f"v{i}"].alias(f) for i, f in enumerate(features)])
 
 
 def validate_score_requests(requests: DataFrame, features: Sequence[str] = tuple(P.VAR_MODEL),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorewright.functions.quantiles import quantile_table
-from scorewright.sources.requests import validate_score_requests
+from scorewright.sources.requests import records, validate_score_requests
 from scorewright.sources.tables import read_csv, write_csv
 
 
@@ -74,3 +74,14 @@ def test_grouped_quantiles(spark):
     for g in range(3):
         want = np.quantile([v for gg, v in data if gg == g], [0.1, 0.5, 0.9])
         assert np.allclose(got[g], want)
+
+
+def test_request_records_become_rows_of_numbers(spark, capsys):
+    # Bodies made up for the test.
+    bodies = ['[{"Age_Tit": 41, "Ressource": "n/a", "CSP_Tit_Managerial position": "1"}, null, {"Age_Tit": "-Infinity"}]', '[{"other": 1}]', "null"]
+    found = records(spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "request_id long, body string"))
+    found.explain()
+    assert "posexplode(transform(from_json(" in capsys.readouterr().out  # maps are not copied into rows
+    rows = found.select("request_id", "record_index", "Age_Tit", "Ressource", "`CSP_Tit_Managerial position`").collect()
+    assert sorted(map(tuple, rows), key=lambda r: r[:2]) == [
+        (0, 0, 41.0, None, 1.0), (0, 1, None, None, None), (0, 2, float("-inf"), None, None), (1, 0, None, None, None)]
