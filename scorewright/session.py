@@ -14,6 +14,7 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+METHOD_BYTES = 8000
 _LOCAL_DIRS: dict[str, str] = {}
 
 
@@ -37,6 +38,16 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
     return spark
 
 
+def compiled_methods(spark: SparkSession) -> None:
+    """Let the session's queries run in methods that the JVM compiles, from now on.
+
+    HotSpot interprets methods of more than METHOD_BYTES for good. Spark's default lets a step with hundreds of
+    expressions become one such method; with this limit it evaluates the step in several smaller ones."""
+    name = "spark.sql.codegen.hugeMethodLimit"
+    if int(spark.conf.get(name)) > METHOD_BYTES:
+        spark.conf.set(name, METHOD_BYTES)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

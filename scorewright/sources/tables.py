@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorewright import presets
+from scorewright.session import compiled_methods
 
 _D, _L, _I, _S = T.DoubleType(), T.LongType(), T.IntegerType(), T.StringType()
 
@@ -73,6 +74,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of a data folder with its declared schema."""
+    compiled_methods(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorewright.functions.quantiles import quantile_table
+from scorewright.session import METHOD_BYTES
 from scorewright.sources.requests import records, validate_score_requests
-from scorewright.sources.tables import read_csv, write_csv
+from scorewright.sources.tables import read_csv, read_table, write_csv
 
 
 def test_csv_round_trip_maps_missing_tokens(spark):
@@ -85,3 +86,11 @@ def test_request_records_become_rows_of_numbers(spark, capsys):
     rows = found.select("request_id", "record_index", "Age_Tit", "Ressource", "`CSP_Tit_Managerial position`").collect()
     assert sorted(map(tuple, rows), key=lambda r: r[:2]) == [
         (0, 0, 41.0, None, 1.0), (0, 1, None, None, None), (0, 2, float("-inf"), None, None), (1, 0, None, None, None)]
+
+
+def test_tables_are_read_with_methods_that_the_jvm_compiles(spark, tmp_path):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    spark.range(1).write.parquet(f"{tmp_path}/numbers.parquet")
+    spark.conf.unset(name)
+    assert read_table(spark, str(tmp_path), "numbers").count() == 1
+    assert int(spark.conf.get(name)) == METHOD_BYTES
